@@ -93,6 +93,22 @@ def to_date(c: str | Column) -> Column:
     return F.try_to_date(col(c), "yyyyMMdd")
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def before_day_start_utc(ts: str | Column, day: Column, plus_days: int = 0) -> Column:
+    """Whether ``ts`` lies before 00:00 UTC of ``day + plus_days`` (``day`` a date)."""
+    start = (F.datediff(day, F.lit("1970-01-01").cast("date")) + F.lit(plus_days)).cast("bigint") \
+        * F.lit(MICROS_PER_DAY)
+    return F.unix_micros(col(ts)) < start
+
+
 def date_text(c: Column) -> Column:
     return F.date_format(c, "yyyyMMdd")
 

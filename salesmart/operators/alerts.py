@@ -167,6 +167,6 @@ def alert_month_series(rf: ReportFrame) -> DataFrame:
     if rf.end is None:
         return rf.F.where(F.lit(False)).select("exec_dt", F.col("sales_cnt").alias("total"))
     ym = rf.end[:6]
-    return (rf.F.where((F.col("exec_ym") == F.lit(ym)) & F.col("exec_dt").startswith(ym))
+    return (rf.F.where(F.col("exec_dt").startswith(ym))
                 .groupBy("exec_dt").agg(F.sum("sales_cnt").cast("bigint").alias("total"))
                 .join(rf.kept_days, "exec_dt", "left_semi"))

@@ -43,8 +43,15 @@ def selector_condition(sel: Selectors, rules: HqRules) -> Column:
     return cond
 
 
-def in_period(start: str, end: str, dt_col: str = "exec_dt", ym_col: str | None = "exec_ym") -> Column:
-    """Inclusive day range; also bounds the month column so partitioned scans prune."""
+def in_period(start: str, end: str, dt_col: str = "exec_dt", ym_col: str | None = None) -> Column:
+    """Inclusive day range on the day column.
+
+    The day column alone decides membership (a stored month key may disagree
+    with its day).  On month-partitioned storage, pass ``ym_col`` only where
+    the month key is known to match the day, to add partition pruning; the
+    day predicate is pushed to Parquet either way, so row groups outside the
+    range are skipped by their statistics.
+    """
     cond = F.col(dt_col).between(F.lit(start), F.lit(end))
     if ym_col is not None:
         cond = cond & F.col(ym_col).between(F.lit(start[:6]), F.lit(end[:6]))

@@ -14,7 +14,8 @@ from ..config import ALL, SCRB_ORDER, SIM_ONLY_GROUP
 from ..functions.expr import canonical_rank, delta_pct, pct
 from .context import ReportFrame, attach_row, group_rank, in_period
 
-_TOTAL = Window.partitionBy()
+def _total() -> Window:
+    return Window.partitionBy()
 
 
 def kpi_total(rf: ReportFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def by_group(rf: ReportFrame) -> DataFrame:
     order = Window.orderBy(F.col("sales").desc(), group_rank(), F.col("device_group"))
     return rows.select(
         "device_group", "sales",
-        pct("sales", F.sum("sales").over(_TOTAL)).alias("share"),
+        pct("sales", F.sum("sales").over(_total())).alias("share"),
         (F.col("device_group") == F.lit(SIM_ONLY_GROUP)).alias("is_sim_only"),
         F.row_number().over(order).cast("int").alias("rank"))
 
@@ -55,7 +56,7 @@ def by_subscription(rf: ReportFrame) -> DataFrame:
     order = Window.orderBy(F.col("sales").desc(), canonical_rank("scrb_type", SCRB_ORDER), F.col("scrb_type"))
     return agg.select(
         "scrb_type", "sales",
-        pct("sales", F.sum("sales").over(_TOTAL)).alias("share"),
+        pct("sales", F.sum("sales").over(_total())).alias("share"),
         F.row_number().over(order).cast("int").alias("rank"))
 
 

@@ -15,7 +15,8 @@ from ..functions.expr import pct
 from .context import ReportFrame, attach_row, group_rank, in_period
 from .overview import compare_cells
 
-_TOTAL = Window.partitionBy()
+def _total() -> Window:
+    return Window.partitionBy()
 
 
 def _shares(rf: ReportFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def _shares(rf: ReportFrame) -> DataFrame:
     return (rf.cells
             .withColumn("hq_total", F.sum("sales").over(by_hq).cast("bigint"))
             .withColumn("group_total", F.sum("sales").over(by_group).cast("bigint"))
-            .withColumn("p_total", F.sum("sales").over(_TOTAL).cast("bigint")))
+            .withColumn("p_total", F.sum("sales").over(_total()).cast("bigint")))
 
 
 def hq_portfolio(rf: ReportFrame) -> DataFrame:

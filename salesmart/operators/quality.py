@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AGREE_TYPES, CHANNELS, FALLBACK_GROUP
-from ..functions.expr import any_of, date_text, pct, to_date
+from ..functions.expr import any_of, date_text, pct, to_date, utc_date
 from ..functions.joins import broadcast_if_small
 from ..functions.rules import DeviceRules
 from ..schemas import COUNT_COLUMNS, ELIGIBILITY_FLAGS, MART_SCHEMA, REQUIRED_MART_COLUMNS
@@ -152,9 +152,10 @@ def _month_index_ym(ym: Column) -> Column:
 
 def late_corrections_missed(fact: DataFrame) -> DataFrame:
     """Eligible rows that arrive after the two-month refresh window has left their month."""
-    load_month = F.year("load_dtm") * 12 + F.month("load_dtm")
+    arrival = utc_date("load_dtm")
+    load_month = F.year(arrival) * 12 + F.month(arrival)
     missed = (load_month - _month_index_ym(F.col("proc_ym"))) >= 2
-    lag_days = F.datediff(F.to_date("load_dtm"), to_date("proc_dt"))
+    lag_days = F.datediff(arrival, to_date("proc_dt"))
     return (fact.where(eligibility())
                 .groupBy("proc_ym")
                 .agg(F.count(F.lit(1)).alias("n_rows"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_SINCE_YM
-from ..functions.expr import to_date
+from ..functions.expr import before_day_start_utc, to_date
 from ..functions.rules import DeviceRules
 from ..operators.build import (
     UNPIVOT_COLUMNS, BuildInputs, activation_unpivot, eligible_fact, mart_rows, model_dimension,
@@ -97,9 +97,9 @@ def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: Part
     keys = ["proc_dt", "scrb_type"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        deadline = F.to_timestamp(F.date_add(to_date("proc_dt"), 2))
+        on_time = before_day_start_utc("load_dtm", to_date("proc_dt"), 2)
         delta = (_unpivot_with_load(batch, since_ym)
-                 .withColumn("on", F.coalesce(F.col("load_dtm") < deadline, F.lit(False)))
+                 .withColumn("on", F.coalesce(on_time, F.lit(False)))
                  .groupBy("proc_dt", "scrb_type")
                  .agg(F.sum("cnt").cast("bigint").alias("total"),
                       F.sum(F.when(F.col("on"), F.col("cnt")).otherwise(0)).cast("bigint").alias("ontime"))
