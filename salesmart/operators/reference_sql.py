@@ -589,7 +589,7 @@ FROM v"""
 
 SHARED_DAILY_NET_SALES = """
 WITH q AS (
-  SELECT strftime(l_shipdate AT TIME ZONE 'UTC', '%Y%m%d') AS exec_dt,
+  SELECT strftime(l_shipdate, '%Y%m%d') AS exec_dt,
     CASE WHEN l_quantity IS NULL OR isnan(l_quantity) OR isinf(l_quantity) THEN 0
          ELSE CAST(trunc(l_quantity) AS BIGINT) END
     * CASE WHEN l_linestatus = 'F' AND l_linenumber = 7 THEN -1 ELSE 1 END AS q
