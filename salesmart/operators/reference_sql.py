@@ -606,3 +606,225 @@ SELECT proc_dt, scrb_type, CAST(SUM(cnt) AS BIGINT) AS total,
   CAST(SUM(cnt) - SUM(CASE WHEN (load_dtm AT TIME ZONE 'UTC') < TRY_STRPTIME(proc_dt, '%Y%m%d') + INTERVAL 2 DAY
                            THEN cnt ELSE 0 END) AS BIGINT) AS late
 FROM u2 GROUP BY 1, 2"""
+
+# --- comparison window, daily decompositions, movers, alerts ------------------------------------
+
+_CMP = """,
+od AS (SELECT exec_dt, SUM(sales_cnt) >= 10 AS operating FROM norm GROUP BY 1),
+kept AS (SELECT exec_dt FROM od WHERE operating OR NOT (SELECT bool_or(operating) FROM od)),
+cw AS (SELECT CASE WHEN date_diff('day', strptime(ps, '%Y%m%d'), strptime(pe, '%Y%m%d')) < 2
+                   THEN strftime(strptime(pe, '%Y%m%d') - INTERVAL 29 DAY, '%Y%m%d') ELSE ps END AS ws,
+              pe AS we FROM per),
+ce AS (SELECT ps, pe, COALESCE((SELECT max(exec_dt) FROM od WHERE operating AND exec_dt < per.pe),
+                              strftime(strptime(pe, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d')) AS ce FROM per),
+win AS (SELECT ps, pe, ce,
+               strftime(strptime(ce, '%Y%m%d')
+                        - to_days(CAST(date_diff('day', strptime(ps, '%Y%m%d'), strptime(pe, '%Y%m%d')) AS INTEGER)),
+                        '%Y%m%d') AS cs FROM ce),
+cmp AS (SELECT n.* FROM norm n, win WHERE n.exec_dt BETWEEN win.cs AND win.ce),
+hqs AS (SELECT DISTINCT hq FROM norm),
+grps AS (SELECT DISTINCT device_group FROM norm),
+hqr AS (SELECT hq, min(hq_rank) AS r FROM hq_rules GROUP BY 1)"""
+
+_REPORT_CMP = _REPORT + _CMP
+
+
+def _delta(c: str, m: str) -> str:
+    return f"CASE WHEN {m} = 0 THEN NULL ELSE round_even(CAST({c} - {m} AS DOUBLE) / {m} * 100, 1) END"
+
+
+OVERVIEW_COMPARE = _REPORT_CMP + f""",
+pg AS (SELECT device_group, SUM(sales_cnt) AS s FROM p GROUP BY 1),
+cg AS (SELECT device_group, SUM(sales_cnt) AS s FROM cmp GROUP BY 1),
+ph AS (SELECT hq, SUM(sales_cnt) AS s FROM p GROUP BY 1),
+ch AS (SELECT hq, SUM(sales_cnt) AS s FROM cmp GROUP BY 1),
+ps_ AS (SELECT scrb_type, SUM(sales_cnt) AS s FROM p GROUP BY 1),
+cs_ AS (SELECT scrb_type, SUM(sales_cnt) AS s FROM cmp GROUP BY 1),
+u AS (
+  SELECT 'total' AS dim, '__ALL__' AS value, COALESCE((SELECT SUM(sales_cnt) FROM p), 0) AS c,
+         COALESCE((SELECT SUM(sales_cnt) FROM cmp), 0) AS m
+  UNION ALL SELECT 'group', g.device_group, COALESCE(pg.s, 0), COALESCE(cg.s, 0)
+    FROM grps g LEFT JOIN pg ON g.device_group = pg.device_group LEFT JOIN cg ON g.device_group = cg.device_group
+  UNION ALL SELECT 'hq', h.hq, COALESCE(ph.s, 0), COALESCE(ch.s, 0)
+    FROM hqs h LEFT JOIN ph ON h.hq = ph.hq LEFT JOIN ch ON h.hq = ch.hq
+  UNION ALL SELECT 'scrb', ps_.scrb_type, ps_.s, COALESCE(cs_.s, 0)
+    FROM ps_ LEFT JOIN cs_ ON ps_.scrb_type = cs_.scrb_type)
+SELECT dim, value, CAST(c AS BIGINT) AS cur_sales, CAST(m AS BIGINT) AS cmp_sales,
+       CAST(c - m AS BIGINT) AS delta_abs, {_delta('c', 'm')} AS delta_pct
+FROM u"""
+
+_CHART_DAYS = """,
+days AS (SELECT DISTINCT n.exec_dt FROM norm n, cw
+         WHERE n.exec_dt BETWEEN cw.ws AND cw.we AND n.exec_dt IN (SELECT exec_dt FROM kept)),
+dg AS (SELECT exec_dt, hq, device_group, SUM(sales_cnt) AS s FROM norm
+       WHERE exec_dt IN (SELECT exec_dt FROM days) GROUP BY 1, 2, 3)"""
+
+DAILY_GROUP_SERIES = _REPORT_CMP + _CHART_DAYS + """,
+scopes AS (SELECT '__ALL__' AS scope UNION SELECT hq FROM hqs),
+allg AS (SELECT exec_dt, device_group, SUM(s) AS s FROM dg GROUP BY 1, 2)
+SELECT sc.scope, d.exec_dt, g.device_group,
+       CAST(COALESCE(CASE WHEN sc.scope = '__ALL__' THEN a.s ELSE x.s END, 0) AS BIGINT) AS sales
+FROM scopes sc CROSS JOIN days d CROSS JOIN grps g
+LEFT JOIN dg x ON x.exec_dt = d.exec_dt AND x.device_group = g.device_group AND x.hq = sc.scope
+LEFT JOIN allg a ON a.exec_dt = d.exec_dt AND a.device_group = g.device_group"""
+
+GROUP_BY_HQ_DAILY = _REPORT_CMP + _CHART_DAYS + f""",
+gg AS (SELECT device_group FROM grps UNION SELECT '__ALL__'),
+hqday AS (SELECT exec_dt, hq, SUM(s) AS s FROM dg GROUP BY 1, 2),
+grid AS (
+  SELECT g.device_group, h.hq, d.exec_dt,
+         CAST(COALESCE(CASE WHEN g.device_group = '__ALL__' THEN hd.s ELSE x.s END, 0) AS BIGINT) AS sales
+  FROM gg g CROSS JOIN hqs h CROSS JOIN days d
+  LEFT JOIN dg x ON x.exec_dt = d.exec_dt AND x.hq = h.hq AND x.device_group = g.device_group
+  LEFT JOIN hqday hd ON hd.exec_dt = d.exec_dt AND hd.hq = h.hq),
+t AS (SELECT *, SUM(CASE WHEN device_group <> '__ALL__' THEN sales ELSE 0 END)
+                  OVER (PARTITION BY exec_dt, hq) AS hq_day,
+             SUM(sales) OVER (PARTITION BY exec_dt, device_group) AS g_day FROM grid)
+SELECT device_group, hq, exec_dt, sales,
+       CASE WHEN device_group = '__ALL__' THEN CASE WHEN sales > 0 THEN 100.0 ELSE 0.0 END
+            ELSE {_pct('sales', 'hq_day')} END AS share_in_hq,
+       {_pct('sales', 'g_day')} AS share_of_group
+FROM t"""
+
+MOVERS = _REPORT_CMP + f""",
+pc AS (SELECT hq, device_group, SUM(sales_cnt) AS s FROM p GROUP BY 1, 2),
+cc AS (SELECT hq, device_group, SUM(sales_cnt) AS s FROM cmp GROUP BY 1, 2),
+d AS (SELECT h.hq, g.device_group, COALESCE(pc.s, 0) AS cur, COALESCE(pc.s, 0) - COALESCE(cc.s, 0) AS diff
+      FROM hqs h CROSS JOIN grps g
+      LEFT JOIN pc ON pc.hq = h.hq AND pc.device_group = g.device_group
+      LEFT JOIN cc ON cc.hq = h.hq AND cc.device_group = g.device_group),
+dd AS (SELECT d.*, {_GROUP_POS.format(c='d.device_group')} AS gpos, hqr.r AS hpos FROM d LEFT JOIN hqr ON d.hq = hqr.hq),
+t AS (SELECT hq, SUM(diff) AS diff, min(hpos) AS hpos FROM dd GROUP BY 1),
+picks AS (
+  SELECT 'hq' AS scope, hq AS subject, 'up' AS direction, device_group AS mover, diff,
+         row_number() OVER (PARTITION BY hq ORDER BY diff DESC, cur DESC, gpos, device_group) AS rn FROM dd
+  UNION ALL
+  SELECT 'hq', hq, 'down', device_group, diff,
+         row_number() OVER (PARTITION BY hq ORDER BY diff ASC, cur DESC, gpos, device_group) FROM dd
+  UNION ALL
+  SELECT 'group', device_group, 'up', hq, diff,
+         row_number() OVER (PARTITION BY device_group ORDER BY diff DESC, cur DESC, hpos, hq) FROM dd
+  UNION ALL
+  SELECT 'group', device_group, 'down', hq, diff,
+         row_number() OVER (PARTITION BY device_group ORDER BY diff ASC, cur DESC, hpos, hq) FROM dd
+  UNION ALL
+  SELECT 'all', '__ALL__', 'up', hq, diff, row_number() OVER (ORDER BY diff DESC, hpos, hq) FROM t
+  UNION ALL
+  SELECT 'all', '__ALL__', 'down', hq, diff, row_number() OVER (ORDER BY diff ASC, hpos, hq) FROM t)
+SELECT scope, subject, direction, mover, CAST(diff AS BIGINT) AS diff FROM picks WHERE rn = 1"""
+
+_PAIRS = """,
+daily AS (SELECT exec_dt, SUM(sales_cnt) AS total FROM p WHERE exec_dt IN (SELECT exec_dt FROM kept) GROUP BY 1),
+pairs AS (SELECT * FROM (
+            SELECT exec_dt, lag(exec_dt) OVER (ORDER BY exec_dt) AS prev_dt, total AS cur_total,
+                   lag(total) OVER (ORDER BY exec_dt) AS prev_total FROM daily) WHERE prev_dt IS NOT NULL),
+hd AS (SELECT hq, exec_dt, SUM(sales_cnt) AS s FROM p GROUP BY 1, 2),
+phq AS (SELECT DISTINCT p.hq, hqr.r FROM p LEFT JOIN hqr ON p.hq = hqr.hq),
+contrib AS (
+  SELECT pr.exec_dt, pr.prev_dt, h.hq,
+         COALESCE(a.s, 0) - COALESCE(b.s, 0) AS change,
+         row_number() OVER (PARTITION BY pr.exec_dt ORDER BY
+           CASE WHEN pr.cur_total > pr.prev_total THEN COALESCE(a.s, 0) - COALESCE(b.s, 0)
+                ELSE COALESCE(b.s, 0) - COALESCE(a.s, 0) END DESC, h.r, h.hq) AS pos
+  FROM pairs pr CROSS JOIN phq h
+  LEFT JOIN hd a ON a.hq = h.hq AND a.exec_dt = pr.exec_dt
+  LEFT JOIN hd b ON b.hq = h.hq AND b.exec_dt = pr.prev_dt)"""
+
+TOP_CONTRIBUTORS = _REPORT_CMP + _PAIRS + """
+SELECT exec_dt, prev_dt, CAST(pos AS INTEGER) AS pos, hq, CAST(change AS BIGINT) AS change
+FROM contrib WHERE pos <= 2"""
+
+ALERT_SALES_JUMP = _REPORT_CMP + _PAIRS + """,
+j AS (SELECT *, CAST(cur_total - prev_total AS DOUBLE) / prev_total * 100 AS raw FROM pairs WHERE prev_total > 0),
+lv AS (SELECT *, CASE WHEN abs(raw) >= 15 THEN 'urgent' WHEN abs(raw) >= 8 THEN 'warn'
+                      WHEN abs(raw) >= 5 THEN 'info' END AS level FROM j),
+k AS (SELECT *, row_number() OVER (ORDER BY abs(raw) DESC, exec_dt) AS keep FROM lv WHERE level IS NOT NULL)
+SELECT k.exec_dt, k.prev_dt, CAST(k.cur_total AS BIGINT) AS cur_total, CAST(k.prev_total AS BIGINT) AS prev_total,
+       round_even(k.raw, 1) AS pct, k.level,
+       COALESCE((SELECT list(c.hq ORDER BY c.pos) FROM contrib c WHERE c.exec_dt = k.exec_dt AND c.pos <= 2),
+                []) AS contributors
+FROM k WHERE keep <= 6"""
+
+ALERT_HQ_SKEW = f"""WITH port AS ({HQ_PORTFOLIO}),
+hqr AS (SELECT hq, min(hq_rank) AS r FROM hq_rules GROUP BY 1),
+lv AS (SELECT port.*, CASE WHEN abs(over_index) >= 5 THEN 'urgent' WHEN abs(over_index) >= 3 THEN 'warn'
+                           WHEN abs(over_index) >= 1.5 THEN 'info' END AS level, hqr.r
+       FROM port LEFT JOIN hqr ON port.hq = hqr.hq),
+k AS (SELECT *, row_number() OVER (ORDER BY abs(over_index) DESC, r, rank_in_hq) AS keep
+      FROM lv WHERE level IS NOT NULL)
+SELECT hq, device_group, share_in_hq, company_share, over_index, level FROM k WHERE keep <= 4"""
+
+ALERT_TOP_GROUP = f"""WITH bg AS ({BY_GROUP})
+SELECT device_group, share AS company_share, 'info' AS level FROM (
+  SELECT *, row_number() OVER (ORDER BY share DESC, {_GROUP_POS.format(c='device_group')}, device_group) AS rn
+  FROM bg WHERE device_group <> 'SIMonly') WHERE rn = 1"""
+
+
+def _sku_top(group: str) -> str:
+    return (_SKU_SUMMARY_TMPL.format(group=group)
+            + f"""
+SELECT '{group}' AS device_group, sku, sales, share,
+       CASE WHEN share >= 45 THEN 'warn' ELSE 'info' END AS level
+FROM summ WHERE rank = 1 AND share >= 35""")
+
+
+_SKU_SUMMARY_TMPL = (_SKU_ROWS + """,
+s AS (SELECT series, variant, CAST(SUM(sales_cnt) AS BIGINT) AS sales FROM y GROUP BY 1, 2),
+summ AS (
+  SELECT series, variant,
+         CASE WHEN series = '' AND variant = '' THEN '{group}'
+              ELSE concat_ws(' ', NULLIF(series, ''), NULLIF(variant, '')) END AS sku,
+         sales, """ + _pct("sales", "SUM(sales) OVER ()").replace("{", "{{").replace("}", "}}") + """ AS share,
+         row_number() OVER (ORDER BY sales DESC, series, variant) AS rank
+  FROM s)""")
+
+ALERT_SKU_CONCENTRATION = f"SELECT * FROM ({_sku_top('Nova26')}) UNION ALL SELECT * FROM ({_sku_top('Orbit17')})"
+
+SKU_TOP_HQ = _SKU_SUMMARY_TMPL.format(group="Nova26") + """
+SELECT CAST(COALESCE((SELECT SUM(sales_cnt) FROM y), 0) AS BIGINT) AS total,
+       (SELECT sku FROM summ WHERE rank = 1) AS top_sku,
+       (SELECT hq FROM (SELECT hq, SUM(sales_cnt) AS s FROM y GROUP BY 1) ORDER BY s DESC, hq LIMIT 1) AS top_hq"""
+
+MODEL_DAILY = "WITH " + _norm() + """,
+od AS (SELECT exec_dt, SUM(sales_cnt) >= 10 AS operating FROM norm GROUP BY 1),
+kept AS (SELECT exec_dt FROM od WHERE operating OR NOT (SELECT bool_or(operating) FROM od)),
+""" + _SKU_BODY.format(group="Fold8") + """,
+m AS (SELECT * FROM y WHERE model IS NOT NULL),
+cells AS (SELECT exec_dt, model, SUM(sales_cnt) AS s FROM m WHERE exec_dt IN (SELECT exec_dt FROM kept) GROUP BY 1, 2),
+days AS (SELECT DISTINCT exec_dt FROM cells),
+models AS (SELECT DISTINCT model FROM m)
+SELECT d.exec_dt, ms.model, CAST(COALESCE(c.s, 0) AS BIGINT) AS sales
+FROM days d CROSS JOIN models ms LEFT JOIN cells c ON c.exec_dt = d.exec_dt AND c.model = ms.model"""
+
+COLOUR_DETAIL = _NORM_HQS + """,
+k AS (SELECT model, variant, colour, hq, SUM(sales_cnt) AS s FROM y
+      WHERE model IS NOT NULL AND colour IS NOT NULL GROUP BY 1, 2, 3, 4),
+lines AS (SELECT DISTINCT model, variant, colour FROM k),
+g AS (SELECT l.model, l.variant, l.colour, ax.hq, CAST(COALESCE(k.s, 0) AS BIGINT) AS sales
+      FROM lines l CROSS JOIN ax
+      LEFT JOIN k ON k.model = l.model AND k.variant = l.variant AND k.colour = l.colour AND k.hq = ax.hq),
+t AS (SELECT *, CAST(SUM(sales) OVER (PARTITION BY model, variant, colour) AS BIGINT) AS total FROM g)
+SELECT * FROM t WHERE total <> 0"""
+
+SKU_COMPARE = "WITH " + _norm() + """,
+od AS (SELECT exec_dt, SUM(sales_cnt) >= 10 AS operating FROM norm GROUP BY 1),
+ce AS (SELECT COALESCE((SELECT max(exec_dt) FROM od WHERE operating AND exec_dt < '20260831'), '20260830') AS ce),
+win AS (SELECT strftime(strptime(ce, '%Y%m%d') - INTERVAL 30 DAY, '%Y%m%d') AS cs, ce FROM ce),
+rr AS (
+  SELECT d.exec_dt, COALESCE(d.sales_cnt, 0) AS s,
+         CASE WHEN contains(x, 'Ultra') THEN 'Ultra' WHEN contains(x, 'Flip') THEN 'Flip'
+              WHEN contains(x, 'Fold') THEN 'Fold' END AS model
+  FROM (SELECT *, COALESCE(regexp_replace(raw_series_nm, '^\\s+|\\s+$', '', 'g'), '') AS x FROM device_mart) d
+  JOIN hq_map m ON d.mkt_div_org_nm = m.mkt_div_org_nm
+  WHERE m.hq IS NOT NULL AND d.device_group = 'Fold8'),
+cur AS (SELECT model, SUM(s) AS s, count(*) AS n FROM rr WHERE exec_dt BETWEEN '20260801' AND '20260831' GROUP BY 1),
+cmp AS (SELECT model, SUM(s) AS s FROM rr, win WHERE exec_dt BETWEEN win.cs AND win.ce GROUP BY 1),
+base AS (SELECT COALESCE(SUM(s), 0) AS b FROM cmp),
+u AS (
+  SELECT cur.model, cur.s AS c, COALESCE(cmp.s, 0) AS m FROM cur LEFT JOIN cmp ON cur.model = cmp.model
+  WHERE cur.model IS NOT NULL AND cur.n > 0
+  UNION ALL
+  SELECT '__TOTAL__', COALESCE((SELECT SUM(s) FROM cur), 0), (SELECT b FROM base))
+SELECT model, CAST(c AS BIGINT) AS cur_sales, CAST(m AS BIGINT) AS cmp_sales, CAST(c - m AS BIGINT) AS delta_abs,
+       """ + _delta("c", "m") + """ AS delta_pct, (SELECT b FROM base) = 0 AS base_zero
+FROM u"""
