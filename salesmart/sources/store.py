@@ -143,10 +143,13 @@ class PartitionedTable:
         """Write ``df`` partitioned by the partition column into a fresh run folder.
 
         Returns the partition values written (found by listing the folder, not by
-        scanning the data).
+        scanning the data).  Several files of one month come only from large months.
         """
         cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("errorifexists").partitionBy(self.part_col).parquet(f"{self.root}/{run}")
+        # REBALANCE lets AQE cut each partition value into advisory-sized tasks: small months
+        # become one file, a month holding a large share of the rows is split over many tasks.
+        (df.select(*cols).hint("rebalance", self.part_col)
+           .write.mode("errorifexists").partitionBy(self.part_col).parquet(f"{self.root}/{run}"))
         prefix = f"{self.part_col}="
         return sorted(n[len(prefix):] for n in self.fs.list_names(f"{self.root}/{run}") if n.startswith(prefix))
 
