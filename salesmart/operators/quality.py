@@ -211,3 +211,46 @@ def mart_schema_check(spark: SparkSession, actual) -> DataFrame:
     return spark.createDataFrame(
         rows, "column_name string, expected_type string, actual_type string, col_position int, status string")
 
+
+
+def fact_month_profile(fact: DataFrame, storage_codes: DataFrame, launch_ym: str = "202608") -> DataFrame:
+    """Per processing month, every raw-fact check that needs no key shuffle, in one scan.
+
+    Reconciliation totals, missed late corrections, shape violations and early use
+    of reserved codes are conditional counts over the same rows, so a quality run
+    reads the (largest) table once for all of them.
+    """
+    reserved = broadcast_if_small(storage_codes.select("eqp_mdl_cd").distinct()
+                                  .withColumn("reserved", F.lit(True)))
+    ok = eligibility()
+    arrival = utc_date("load_dtm")
+    missed = ok & (((F.year(arrival) * 12 + F.month(arrival)) - _month_index_ym(F.col("proc_ym"))) >= 2)
+    filled = [F.col(c).isNotNull().cast("int") for c in COUNT_COLUMNS]
+    n_filled = filled[0] + filled[1] + filled[2]
+    flag_bad = F.coalesce(any_of(F.col(f).isNull() | ~F.col(f).isin("1", "2") for f in ELIGIBILITY_FLAGS),
+                          F.lit(True))
+    d = to_date("proc_dt")
+    bad_date = F.coalesce(~(F.col("proc_dt").rlike(r"^[0-9]{8}$") & d.isNotNull()
+                            & (date_text(d) == F.col("proc_dt"))), F.lit(True))
+    early = F.coalesce(F.col("reserved"), F.lit(False)) & (F.col("proc_ym") < F.lit(launch_ym))
+    s = source_totals(fact)
+    return (fact.join(reserved, "eqp_mdl_cd", "left")
+                .groupBy("proc_ym")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count_if(ok).alias("eligible_rows"),
+                     F.sum(F.when(ok, s).otherwise(0)).cast("bigint").alias("eligible_total"),
+                     F.count_if(missed).alias("late_rows"),
+                     F.count_if(n_filled == 0).alias("counts_none"),
+                     F.count_if(n_filled >= 2).alias("counts_many"),
+                     F.count_if(flag_bad).alias("flag_value"),
+                     F.count_if(~F.col("proc_ym").eqNullSafe(F.substring("proc_dt", 1, 6))).alias("month_mismatch"),
+                     F.count_if(bad_date).alias("bad_date"),
+                     F.count_if(early).alias("early_rows")))
+
+
+def repeated_deliveries(fact: DataFrame) -> DataFrame:
+    """Rows delivered more than once (every copy after the first), per processing month."""
+    return (fact.groupBy("rslt_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("proc_ym").alias("proc_ym"))
+                .where(F.col("n") > 1)
+                .groupBy("proc_ym").agg(F.sum(F.col("n") - 1).cast("bigint").alias("repeats")))

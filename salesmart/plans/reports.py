@@ -83,61 +83,87 @@ def report_sku(sf: sk.SkuFrame) -> dict[str, DataFrame]:
     }
 
 
-def _check(name: str, df: DataFrame, measured, status, detail) -> DataFrame:
-    """One status row from an ungrouped aggregate over ``df``."""
-    return df.agg(measured.cast("bigint").alias("measured")).select(
-        F.lit(name).alias("check"), status(F.col("measured")).alias("status"), "measured",
-        F.lit(detail).alias("detail"))
+def _checks(df: DataFrame, specs) -> DataFrame:
+    """Status rows for several checks measured by one ungrouped aggregate over ``df``.
+
+    ``specs`` holds (check name, aggregate expression, status function, detail).
+    One aggregate per source keeps each source to a single pass.
+    """
+    measured = df.agg(*[expr.cast("bigint").alias(f"m{i}") for i, (_, expr, _, _) in enumerate(specs)])
+    rows = [F.struct(F.lit(name).alias("check"), status(F.col(f"m{i}")).alias("status"),
+                     F.col(f"m{i}").alias("measured"), F.lit(detail).alias("detail"))
+            for i, (name, _, status, detail) in enumerate(specs)]
+    return measured.select(F.inline(F.array(*rows)))
 
 
 def _zero_or(level: str):
     return lambda m: F.when(m == 0, F.lit("pass")).otherwise(F.lit(level))
 
 
+def _info(m):
+    return F.lit("info")
+
+
+def total(c: str):
+    """Sum with an empty input counting as 0."""
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
 def quality_report(spark: SparkSession, src: Sources) -> DataFrame:
-    """All post-load checks on the mart and its sources, one status row per check."""
+    """All post-load checks on the mart and its sources, one status row per check.
+
+    Checks are grouped by the table they measure and each group is one
+    aggregate, so the raw fact is read twice in all: once for every per-month
+    check and once for repeated deliveries (a shuffle on the delivery id).
+    """
     fact, mart = src.fact(spark), src.mart(spark)
     mm, cm, cc = (src.read(spark, n) for n in ("model_master", "color_master", "color_codes"))
     probe = qa.smoke_probe(spark, {n: src.path(n) for n in (
         "line_results", "model_master", "color_master", "color_codes", "storage_codes",
         "device_rules", "device_mart", "hq_rules")}, read_table)
     schema = qa.mart_schema_check(spark, spark.read.parquet(src.path("device_mart")).schema)
-    profile = qa.mart_profile(mart)
     dups = qa.duplicate_keys(mm, cm, cc)
-    recon = qa.reconcile_totals(fact, mart)
-    fill = qa.fill_rate(mart)
-    rows = [
-        _check("sources_readable", probe, F.count_if(~F.col("ok")), _zero_or("fail"),
-               "sources that are missing, unreadable or empty"),
-        _check("mart_schema", schema, F.count_if(F.col("status") != "ok"), _zero_or("fail"),
-               "columns differing from the 56-column layout"),
-        _check("mart_rows", profile, F.first("n_rows"),
-               lambda m: F.when(m > 0, F.lit("pass")).otherwise(F.lit("fail")), "rows in the stored mart"),
-        _check("required_columns", profile, F.first(F.size("missing_columns")), _zero_or("fail"),
-               "required report columns missing"),
-        _check("latest_model_unique", dups.where(F.col("check_name") == "model_latest"),
-               F.count(F.lit(1)), _zero_or("fail"), "model codes with several current names"),
-        _check("dimension_duplicates", dups.where(F.col("check_name") != "model_latest"),
-               F.count(F.lit(1)), _zero_or("warn"), "repeated join keys the build deduplicates"),
-        _check("reconcile_months", recon, F.count_if(F.col("diff") != 0), _zero_or("warn"),
-               "months whose mart total differs from the eligible source total"),
-        _check("storage_fill_pct", fill,
-               F.coalesce(F.round(F.sum("storage_filled") * 100 / F.sum("rows_total")), F.lit(0)),
-               lambda m: F.lit("info"), "percent of mart rows with storage"),
-        _check("unknown_values", qa.unknown_values(mart, device_rules(spark, src)), F.count(F.lit(1)),
-               _zero_or("warn"), "values outside the canonical lists"),
-        _check("early_code_usage", qa.early_code_usage(fact, src.read(spark, "storage_codes")),
-               F.coalesce(F.sum("c"), F.lit(0)), _zero_or("warn"), "reserved codes used before launch"),
-        _check("dropped_org_rows", dropped_orgs(mart, hq_rules(spark, src)),
-               F.coalesce(F.sum("n_rows"), F.lit(0)), lambda m: F.lit("info"),
-               "mart rows of organisations outside the HQ list"),
-        _check("late_corrections_missed", qa.late_corrections_missed(fact),
-               F.coalesce(F.sum("late_rows"), F.lit(0)), _zero_or("warn"),
-               "rows only a full rebuild or backfill reaches"),
-        _check("fact_violations", qa.fact_validation(fact), F.coalesce(F.sum("n_rows"), F.lit(0)),
-               _zero_or("warn"), "raw rows violating the documented shape"),
+    fact_months = qa.fact_month_profile(fact, src.read(spark, "storage_codes"))
+    mart_months = mart.groupBy(F.col("exec_ym").alias("proc_ym")).agg(
+        F.coalesce(F.sum("sales_cnt"), F.lit(0)).cast("bigint").alias("mart_total"),
+        F.count(F.lit(1)).alias("mart_rows"),
+        F.count_if(F.col("storage").isNotNull() & (F.col("storage") != "")).alias("storage_filled"))
+    months = fact_months.join(mart_months, "proc_ym", "full")
+    diff = F.coalesce(F.col("mart_total"), F.lit(0)) - F.coalesce(F.col("eligible_total"), F.lit(0))
+    violations = sum((F.coalesce(F.col(c), F.lit(0)) for c in (
+        "counts_none", "counts_many", "flag_value", "month_mismatch", "bad_date")), F.lit(0))
+    parts = [
+        _checks(probe, [("sources_readable", F.count_if(~F.col("ok")), _zero_or("fail"),
+                         "sources that are missing, unreadable or empty")]),
+        _checks(schema, [("mart_schema", F.count_if(F.col("status") != "ok"), _zero_or("fail"),
+                          "columns differing from the 56-column layout")]),
+        _checks(dups, [
+            ("latest_model_unique", F.count_if(F.col("check_name") == "model_latest"), _zero_or("fail"),
+             "model codes with several current names"),
+            ("dimension_duplicates", F.count_if(F.col("check_name") != "model_latest"), _zero_or("warn"),
+             "repeated join keys the build deduplicates")]),
+        _checks(months, [
+            ("mart_rows", total("mart_rows"), lambda m: F.when(m > 0, F.lit("pass")).otherwise(F.lit("fail")),
+             "rows in the stored mart"),
+            ("reconcile_months", F.count_if(diff != 0), _zero_or("warn"),
+             "months whose mart total differs from the eligible source total"),
+            ("storage_fill_pct", F.coalesce(F.round(total("storage_filled") * 100 / total("mart_rows")), F.lit(0)),
+             _info, "percent of mart rows with storage"),
+            ("early_code_usage", total("early_rows"), _zero_or("warn"), "reserved codes used before launch"),
+            ("late_corrections_missed", total("late_rows"), _zero_or("warn"),
+             "rows only a full rebuild or backfill reaches"),
+            ("fact_violations", F.sum(violations), _zero_or("warn"), "raw rows violating the documented shape")]),
+        _checks(qa.mart_profile(mart), [
+            ("required_columns", F.first(F.size("missing_columns")), _zero_or("fail"),
+             "required report columns missing")]),
+        _checks(qa.unknown_values(mart, device_rules(spark, src)), [
+            ("unknown_values", F.count(F.lit(1)), _zero_or("warn"), "values outside the canonical lists")]),
+        _checks(dropped_orgs(mart, hq_rules(spark, src)), [
+            ("dropped_org_rows", total("n_rows"), _info, "mart rows of organisations outside the HQ list")]),
+        _checks(qa.repeated_deliveries(fact), [
+            ("repeated_deliveries", total("repeats"), _zero_or("warn"), "raw rows delivered more than once")]),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
