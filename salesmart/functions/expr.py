@@ -82,6 +82,14 @@ def canonical_rank(c: str | Column, order: Sequence[str]) -> Column:
     return F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)).cast("int")
 
 
+def label(c: str | Column, labels: dict[str, str]) -> Column:
+    """Display label of a code; codes without a label show as themselves."""
+    if not labels:
+        return col(c)
+    mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
+    return F.coalesce(mapping[col(c)], col(c))
+
+
 def null_safe_join_condition(left, right, keys: Sequence[str]) -> Column:
     return all_of(left[k].eqNullSafe(right[k]) for k in keys)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import LOAD_FLOOR_YM, LOAD_MONTHS, OPERATING_DAY_THRESHOLD
-from ..functions.expr import date_text, days_between, shift_days, shift_months, to_date
+from ..functions.expr import date_text, days_between, shift_days, shift_months, shift_ym, to_date
 
 
 def operating_days(norm: DataFrame, threshold: int = OPERATING_DAY_THRESHOLD) -> DataFrame:
@@ -104,6 +104,17 @@ def compare_window(op_days: DataFrame, mode: str, start: str, end: str,
     return shifted
 
 
+def load_window_start(ref_ym: str, n: int = LOAD_MONTHS, floor: str = LOAD_FLOOR_YM) -> str:
+    """First month a rolling load covers: the earlier of (ref - n + 1) and the fixed floor."""
+    return min(shift_ym(ref_ym, -(n - 1)), floor)
+
+
+def within_load_window(mart: DataFrame, ref_ym: str, n: int = LOAD_MONTHS,
+                       floor: str = LOAD_FLOOR_YM) -> DataFrame:
+    """Mart rows of the months a rolling load covers (month filter, prunes month partitions)."""
+    return mart.where(F.col("exec_ym").between(F.lit(load_window_start(ref_ym, n, floor)), F.lit(ref_ym)))
+
+
 def month_spine(mart: DataFrame, ref_ym: str | None = None, n: int = LOAD_MONTHS,
                 floor: str = LOAD_FLOOR_YM) -> DataFrame:
     """Every month a load covers, from the earlier of (ref - n + 1) and the floor, up to ref."""

@@ -28,12 +28,39 @@ def sales(col: str = "sales_cnt"):
     return F.coalesce(F.col(col), F.lit(0)).cast("bigint")
 
 
+METRIC_COLUMNS = ("sales_cnt", "subscriber_cnt", "agency_cnt")
+
+
+def coerce_metric(df: DataFrame, c: str):
+    """A count column as bigint: NULL or unparsable text is 0, fractions truncate toward zero."""
+    dtype = df.schema[c].dataType.simpleString()
+    if dtype in ("string", "varchar", "char"):
+        parsed = F.col(c).try_cast("double")
+        finite = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
+        return F.when(finite, parsed.try_cast("bigint")).otherwise(F.lit(0)).cast("bigint")
+    return F.coalesce(F.col(c).try_cast("bigint"), F.lit(0)).cast("bigint")
+
+
+def prepare_mart(mart: DataFrame) -> DataFrame:
+    """Make a loaded mart report-ready: month key derived when absent, counts coerced to bigint.
+
+    Exports from other engines may lack ``exec_ym`` or carry counts as text.
+    """
+    if "exec_ym" not in mart.columns and "exec_dt" in mart.columns:
+        mart = mart.withColumn("exec_ym", F.substring("exec_dt", 1, 6))
+    for c in METRIC_COLUMNS:
+        if c in mart.columns:
+            mart = mart.withColumn(c, coerce_metric(mart, c))
+    return mart
+
+
 def with_hq(mart: DataFrame, rules: HqRules) -> DataFrame:
     return mart.withColumn("hq", rules.hq_expr("mkt_div_org_nm"))
 
 
 def mart_normalise(mart: DataFrame, rules: HqRules) -> DataFrame:
     """Canonical HQ, non-sales units dropped, counts coerced, summed to the reporting grain."""
+    mart = prepare_mart(mart)
     check_required_columns(mart)
     return (with_hq(mart, rules)
             .where(F.col("hq").isNotNull())

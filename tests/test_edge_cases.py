@@ -188,3 +188,21 @@ def test_typed_result_cells(spark):
     assert got[(3, 1)] == (None, None, None, "99999999999999999999")
     assert got[(3, 2)] == (None, float("-inf"), None, None)
     assert got[(3, 3)] == (None, None, None, None)
+
+
+def test_prepare_mart_coerces_text_counts(spark):
+    from salesmart.operators.normalise import prepare_mart
+    df = spark.createDataFrame([("20260105", "12"), ("20260106", "1.9"), ("20260107", "N/A"), ("20260108", None),
+                                ("20260109", "-3")], "exec_dt string, sales_cnt string")
+    got = [(r.exec_ym, r.sales_cnt) for r in prepare_mart(df).orderBy("exec_dt").collect()]
+    assert got == [("202601", 12), ("202601", 1), ("202601", 0), ("202601", 0), ("202601", -3)]
+
+
+def test_load_window_and_labels(spark):
+    from salesmart.functions.expr import label
+    assert cal.load_window_start("202608") == "202501"
+    assert cal.load_window_start("202712") == "202501"
+    assert cal.load_window_start("202412", floor="202501") == "202312"
+    df = one_col(spark, ["MNO_PORT", "X", None])
+    got = [r.l for r in df.select(label("v", {"MNO_PORT": "Port-in (network)"}).alias("l")).collect()]
+    assert got == ["Port-in (network)", "X", None]
