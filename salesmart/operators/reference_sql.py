@@ -575,7 +575,7 @@ v AS (
       AND regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL AS int_ok,
     NOT empty AND t IN ('double', 'float', 'real', 'decimal')
       AND (regexp_full_match(x, '[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)')
-           OR regexp_full_match(lower(x), '[+-]?(nan|inf|infinity)')) AS float_ok,
+           OR regexp_full_match(lower(x), '[+-]?(nan|inf)')) AS float_ok,
     NOT empty AND t IN ('boolean', 'bool') AS bool_ok
   FROM k)
 SELECT exec_id, row_no, ordinal, col_name, col_type,

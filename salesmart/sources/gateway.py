@@ -19,7 +19,7 @@ BOOL_TYPES = ("boolean", "bool")
 TRUE_TOKENS = ("true", "t", "1", "yes")
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
-_FLOAT_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+_FLOAT_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf))$"
 
 
 def typed_result(columns: DataFrame, rows: DataFrame) -> DataFrame:

@@ -80,9 +80,6 @@ class _Fs:
     def file_count(self, p: str) -> int:
         return sum(1 for n in self.list_names(p) if n.endswith(".parquet"))
 
-    def delete_tree(self, p: str) -> None:
-        self.fs.delete(self.path(p), True)
-
 
 class PartitionedTable:
     """A table partitioned by one string column, committed by snapshot."""
