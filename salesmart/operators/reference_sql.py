@@ -734,7 +734,7 @@ TOP_CONTRIBUTORS = _REPORT_CMP + _PAIRS + """
 SELECT exec_dt, prev_dt, CAST(pos AS INTEGER) AS pos, hq, CAST(change AS BIGINT) AS change
 FROM contrib WHERE pos <= 2"""
 
-ALERT_SALES_JUMP = _REPORT_CMP + _PAIRS + """,
+_JUMPS_KEPT = _REPORT_CMP + _PAIRS + """,
 j AS (SELECT *, CAST(cur_total - prev_total AS DOUBLE) / prev_total * 100 AS raw FROM pairs WHERE prev_total > 0),
 lv AS (SELECT *, CASE WHEN abs(raw) >= 15 THEN 'urgent' WHEN abs(raw) >= 8 THEN 'warn'
                       WHEN abs(raw) >= 5 THEN 'info' END AS level FROM j),
@@ -742,17 +742,17 @@ k AS (SELECT *, row_number() OVER (ORDER BY abs(raw) DESC, exec_dt) AS keep FROM
 SELECT k.exec_dt, k.prev_dt, CAST(k.cur_total AS BIGINT) AS cur_total, CAST(k.prev_total AS BIGINT) AS prev_total,
        round_even(k.raw, 1) AS pct, k.level,
        COALESCE((SELECT list(c.hq ORDER BY c.pos) FROM contrib c WHERE c.exec_dt = k.exec_dt AND c.pos <= 2),
-                []) AS contributors
+                []) AS contributors, keep
 FROM k WHERE keep <= 6"""
 
-ALERT_HQ_SKEW = f"""WITH port AS ({HQ_PORTFOLIO}),
+_SKEWS_KEPT = f"""WITH port AS ({HQ_PORTFOLIO}),
 hqr AS (SELECT hq, min(hq_rank) AS r FROM hq_rules GROUP BY 1),
 lv AS (SELECT port.*, CASE WHEN abs(over_index) >= 5 THEN 'urgent' WHEN abs(over_index) >= 3 THEN 'warn'
                            WHEN abs(over_index) >= 1.5 THEN 'info' END AS level, hqr.r
        FROM port LEFT JOIN hqr ON port.hq = hqr.hq),
 k AS (SELECT *, row_number() OVER (ORDER BY abs(over_index) DESC, r, rank_in_hq) AS keep
       FROM lv WHERE level IS NOT NULL)
-SELECT hq, device_group, share_in_hq, company_share, over_index, level FROM k WHERE keep <= 4"""
+SELECT hq, device_group, share_in_hq, company_share, over_index, level, keep FROM k WHERE keep <= 4"""
 
 ALERT_TOP_GROUP = f"""WITH bg AS ({BY_GROUP})
 SELECT device_group, share AS company_share, 'info' AS level FROM (
@@ -760,11 +760,11 @@ SELECT device_group, share AS company_share, 'info' AS level FROM (
   FROM bg WHERE device_group <> 'SIMonly') WHERE rn = 1"""
 
 
-def _sku_top(group: str) -> str:
+def _sku_top(group: str, keep: int) -> str:
     return (_SKU_SUMMARY_TMPL.format(group=group)
             + f"""
 SELECT '{group}' AS device_group, sku, sales, share,
-       CASE WHEN share >= 45 THEN 'warn' ELSE 'info' END AS level
+       CASE WHEN share >= 45 THEN 'warn' ELSE 'info' END AS level, {keep} AS keep
 FROM summ WHERE rank = 1 AND share >= 35""")
 
 
@@ -778,7 +778,8 @@ summ AS (
          row_number() OVER (ORDER BY sales DESC, series, variant) AS rank
   FROM s)""")
 
-ALERT_SKU_CONCENTRATION = f"SELECT * FROM ({_sku_top('Nova26')}) UNION ALL SELECT * FROM ({_sku_top('Orbit17')})"
+_SKU_KEPT = f"SELECT * FROM ({_sku_top('Nova26', 1)}) UNION ALL SELECT * FROM ({_sku_top('Orbit17', 2)})"
+ALERT_SKU_CONCENTRATION = f"SELECT device_group, sku, sales, share, level FROM ({_SKU_KEPT})"
 
 SKU_TOP_HQ = _SKU_SUMMARY_TMPL.format(group="Nova26") + """
 SELECT CAST(COALESCE((SELECT SUM(sales_cnt) FROM y), 0) AS BIGINT) AS total,
@@ -828,3 +829,49 @@ u AS (
 SELECT model, CAST(c AS BIGINT) AS cur_sales, CAST(m AS BIGINT) AS cmp_sales, CAST(c - m AS BIGINT) AS delta_abs,
        """ + _delta("c", "m") + """ AS delta_pct, (SELECT b FROM base) = 0 AS base_zero
 FROM u"""
+
+ALERT_SALES_JUMP = (f"SELECT exec_dt, prev_dt, cur_total, prev_total, pct, level, contributors "
+                    f"FROM ({_JUMPS_KEPT})")
+
+ALERT_HQ_SKEW = f"SELECT hq, device_group, share_in_hq, company_share, over_index, level FROM ({_SKEWS_KEPT})"
+
+_LAST_DAY = _REPORT + "\nSELECT COALESCE((SELECT max(exec_dt) FROM p), (SELECT pe FROM per)) AS d"
+
+ALERT_FEED = f"""
+WITH ld AS ({_LAST_DAY}),
+u AS (
+  SELECT level, 'sales' AS category, CAST(NULL AS VARCHAR) AS hq, CAST(NULL AS VARCHAR) AS device_group,
+         pct AS metric, exec_dt AS alert_dt, keep FROM ({_JUMPS_KEPT})
+  UNION ALL
+  SELECT level, 'hq', hq, device_group, over_index, (SELECT d FROM ld), keep FROM ({_SKEWS_KEPT})
+  UNION ALL
+  SELECT level, 'sku', NULL, device_group, share, (SELECT d FROM ld), keep FROM ({_SKU_KEPT})
+  UNION ALL
+  SELECT level, 'group', NULL, device_group, company_share, (SELECT d FROM ld), 1 FROM ({ALERT_TOP_GROUP}))
+SELECT CAST(row_number() OVER (ORDER BY list_position(['urgent', 'warn', 'info'], level), alert_dt DESC,
+                                        list_position(['sales', 'hq', 'sku', 'group'], category), keep) AS INTEGER)
+         AS ord,
+       level, category, hq, device_group, CAST(metric AS DOUBLE) AS metric, alert_dt
+FROM u"""
+
+
+def _expected_mart_columns() -> str:
+    from ..schemas import MART_SCHEMA
+    return ", ".join(f"('{f.name}', '{f.dataType.simpleString()}')" for f in MART_SCHEMA.fields)
+
+
+MART_SCHEMA_CHECK = f"""
+WITH expected(column_name, expected_type) AS (VALUES {_expected_mart_columns()}),
+actual AS (
+  SELECT column_name,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+              WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'BOOLEAN' THEN 'boolean'
+              WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'DATE' THEN 'date'
+              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+              ELSE lower(data_type) END AS actual_type,
+         CAST(ordinal_position AS INTEGER) AS col_position
+  FROM information_schema.columns WHERE table_name = 'device_mart')
+SELECT COALESCE(e.column_name, a.column_name) AS column_name, e.expected_type, a.actual_type, a.col_position,
+       CASE WHEN a.column_name IS NULL THEN 'missing' WHEN e.column_name IS NULL THEN 'extra'
+            WHEN e.expected_type = a.actual_type THEN 'ok' ELSE 'type' END AS status
+FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name"""
