@@ -8,8 +8,6 @@ aggregation of the period rows.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +15,13 @@ from ..config import (
     CATEGORY_ORDER, JUMP_KEEP, JUMP_LEVELS, LEVEL_ORDER, SIM_ONLY_GROUP, SKEW_KEEP, SKEW_LEVELS,
     SKU_CONCENTRATION_INFO, SKU_CONCENTRATION_WARN, SkuParams,
 )
-from ..functions.expr import canonical_rank
+from ..functions.expr import canonical_rank, pct
 from ..functions.rules import HqRules
-from .context import ReportFrame, attach_row, group_rank
+from .context import ReportFrame, attach_row, group_rank, in_period
+from .normalise import sales, with_hq
 from .overview import by_group
 from .portfolio import hq_portfolio
-from .sku import SkuFrame, sku_summary
+from .sku import scan_condition, series_expr, sku_expr, variant_expr
 
 
 def _level(value: Column, levels) -> Column:
@@ -94,18 +93,24 @@ def _hq_skews(rf: ReportFrame) -> DataFrame:
 
 def _sku_concentration(mart: DataFrame, norm: DataFrame, rules: HqRules, base: SkuParams,
                        groups=("Nova26", "Orbit17")) -> DataFrame:
-    """Rank-1 SKU of each watched group when its share reaches the concentration threshold."""
-    out = None
-    for i, g in enumerate(groups):
-        sf = SkuFrame(mart, norm, rules, replace(base, group=g))
-        top = (sku_summary(sf).where(F.col("rank") == 1)
-               .where(F.col("share") >= SKU_CONCENTRATION_INFO)
-               .select(F.lit(g).alias("device_group"), "sku", "sales", "share",
-                       F.when(F.col("share") >= SKU_CONCENTRATION_WARN, F.lit("warn"))
-                        .otherwise(F.lit("info")).alias("level"),
-                       F.lit(i + 1).alias("keep")))
-        out = top if out is None else out.unionByName(top)
-    return out
+    """Rank-1 SKU of each watched group when its share reaches the concentration threshold.
+
+    All watched groups come from one scan of the stored mart; SKUs are ranked
+    within their group.
+    """
+    rows = mart.where(F.col("device_group").isin(*groups) & in_period(base.start, base.end))
+    rows = with_hq(rows, rules).where(scan_condition(rules, base))
+    skus = (rows.groupBy("device_group", series_expr().alias("series"), variant_expr().alias("variant"))
+                .agg(F.sum(sales()).cast("bigint").alias("sales")))
+    in_group = Window.partitionBy("device_group")
+    rank = in_group.orderBy(F.col("sales").desc(), F.col("series"), F.col("variant"))
+    ranked = (skus.withColumn("share", pct("sales", F.sum("sales").over(in_group)))
+                  .withColumn("rank", F.row_number().over(rank)))
+    return (ranked.where((F.col("rank") == 1) & (F.col("share") >= SKU_CONCENTRATION_INFO))
+                  .select("device_group", sku_expr(F.col("device_group")).alias("sku"), "sales", "share",
+                          F.when(F.col("share") >= SKU_CONCENTRATION_WARN, F.lit("warn"))
+                           .otherwise(F.lit("info")).alias("level"),
+                          canonical_rank("device_group", groups).alias("keep")))
 
 
 def _top_group(rf: ReportFrame) -> DataFrame:

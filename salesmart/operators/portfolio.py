@@ -102,13 +102,15 @@ def movers(rf: ReportFrame) -> DataFrame:
     hq_rank = rf.hq_rank("hq")
 
     def pick(df: DataFrame, scope: str, subject: str, mover: str, ties) -> DataFrame:
-        out = []
-        for direction, key in (("up", F.col("diff").desc()), ("down", F.col("diff").asc())):
-            w = Window.partitionBy("subject").orderBy(key, *ties)
-            out.append(df.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
-                         .select(F.lit(scope).alias("scope"), F.col("subject"),
-                                 F.lit(direction).alias("direction"), F.col(mover).alias("mover"), "diff"))
-        return out[0].unionByName(out[1])
+        """Rise and fall mover per subject: two orderings over one partitioning (one shuffle)."""
+        w = Window.partitionBy("subject")
+        ranked = (df.withColumn("up", F.row_number().over(w.orderBy(F.col("diff").desc(), *ties)))
+                    .withColumn("down", F.row_number().over(w.orderBy(F.col("diff").asc(), *ties))))
+        directions = F.array(F.when(F.col("up") == 1, F.lit("up")), F.when(F.col("down") == 1, F.lit("down")))
+        return (ranked.where((F.col("up") == 1) | (F.col("down") == 1))
+                      .select(F.lit(scope).alias("scope"), F.col("subject"),
+                              F.explode(directions).alias("direction"), F.col(mover).alias("mover"), "diff")
+                      .where(F.col("direction").isNotNull()))
 
     per_hq = pick(diffs.withColumn("subject", F.col("hq")), "hq", "hq", "device_group",
                   [F.col("cur").desc(), group_rank(), F.col("device_group")])

@@ -38,9 +38,11 @@ def variant_expr() -> Column:
     return F.concat_ws(" ", _clean_part("sub_model"), _clean_part("storage"))
 
 
-def sku_expr(group: str) -> Column:
+def sku_expr(group: str | Column) -> Column:
+    """SKU label: series and variant joined by a space, or the group when both are empty."""
     s, v = F.col("series"), F.col("variant")
-    return F.when((s == "") & (v == ""), F.lit(group)).otherwise(
+    g = F.lit(group) if isinstance(group, str) else group
+    return F.when((s == "") & (v == ""), g).otherwise(
         F.concat_ws(" ", F.nullif(s, F.lit("")), F.nullif(v, F.lit(""))))
 
 
