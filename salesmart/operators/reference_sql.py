@@ -864,3 +864,9 @@ SELECT COALESCE(e.column_name, a.column_name) AS column_name, e.expected_type, a
        CASE WHEN a.column_name IS NULL THEN 'missing' WHEN e.column_name IS NULL THEN 'extra'
             WHEN e.expected_type = a.actual_type THEN 'ok' ELSE 'type' END AS status
 FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name"""
+
+MART_WINDOW = "WITH " + _norm() + """
+SELECT * FROM norm
+WHERE exec_ym BETWEEN least(strftime(strptime((SELECT max(exec_ym) FROM norm) || '01', '%Y%m%d')
+                                     - INTERVAL 12 MONTH, '%Y%m'), '202501')
+                  AND (SELECT max(exec_ym) FROM norm)"""

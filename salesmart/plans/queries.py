@@ -9,6 +9,7 @@ operator modules take every parameter explicitly for other uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import ReportParams, SkuParams
 from ..operators import alerts as al
@@ -169,6 +170,13 @@ def month_spine(spark: SparkSession, root: str) -> DataFrame:
     return cal.month_spine(_src(root).mart(spark))
 
 
+def mart_window(spark: SparkSession, root: str) -> DataFrame:
+    """The normalised mart limited to the rolling load window ending at its latest month."""
+    norm = normalised_mart(spark, _src(root))
+    ref = norm.agg(F.max("exec_ym")).first()[0]
+    return norm.where(F.lit(False)) if ref is None else cal.within_load_window(norm, ref)
+
+
 # --- calendar and overview ---------------------------------------------------------------------
 
 def mart_slice(spark: SparkSession, root: str) -> DataFrame:
