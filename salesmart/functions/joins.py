@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are shipped to every task; above it the
-# join is left to a shuffle join, where AQE splits skewed fact partitions.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension sides up to this many rows (a few narrow columns each) are shipped to every
+# task; above it the join is left to a shuffle join, where AQE splits skewed fact partitions.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows."""
+    """Mark ``df`` for broadcast only after counting it (at most ``max_rows`` + 1 rows are read)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -133,12 +133,30 @@ def code_storage(storage_codes: DataFrame) -> DataFrame:
 
 
 def model_dimension(inputs: BuildInputs) -> DataFrame:
-    """Everything the build needs per model code, one row per code."""
-    names = model_latest(inputs.model_master).select("eqp_mdl_cd", "eqp_mdl_nm")
-    colours = colour_lookup(inputs.color_master, inputs.color_codes).select("eqp_mdl_cd", "color_nm")
-    storage = code_storage(inputs.storage_codes)
-    return (names.join(colours, "eqp_mdl_cd", "full")
-                 .join(storage, "eqp_mdl_cd", "full"))
+    """Everything the build needs per model code, one row per code.
+
+    The three masters are stacked and reduced by one aggregation on the model
+    code (latest valid name, greatest valid colour code, listed capacity); only
+    the colour decode is a second, tiny join on the colour code.
+    """
+    no_name = F.lit(None).cast("struct<audit_dtm:timestamp,eqp_mdl_nm:string>")
+    no_text = F.lit(None).cast("string")
+    valid = F.col("del_flag") == F.lit("N")
+    models = inputs.model_master.where(valid).select(
+        "eqp_mdl_cd", F.struct("audit_dtm", "eqp_mdl_nm").alias("latest"),
+        no_text.alias("color_cd"), no_text.alias("storage"))
+    colours = inputs.color_master.where(valid).select(
+        "eqp_mdl_cd", no_name.alias("latest"), "color_cd", no_text.alias("storage"))
+    listed = inputs.storage_codes.select(
+        "eqp_mdl_cd", no_name.alias("latest"), no_text.alias("color_cd"), "storage")
+    per_code = (models.unionByName(colours).unionByName(listed)
+                .groupBy("eqp_mdl_cd")
+                .agg(F.max("latest").alias("latest"), F.max("color_cd").alias("color_cd"),
+                     F.max("storage").alias("code_storage")))
+    names = inputs.color_codes.groupBy("color_cd").agg(F.max("color_nm").alias("color_nm"))
+    return (per_code.join(names, "color_cd", "left")
+                    .select("eqp_mdl_cd", F.col("latest.eqp_mdl_nm").alias("eqp_mdl_nm"), "color_nm",
+                            "code_storage"))
 
 
 # --- rule expressions --------------------------------------------------------------------------

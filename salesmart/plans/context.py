@@ -8,12 +8,14 @@ recompute their blocks from the lineage (one scan and one aggregation).
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import DeviceRules, HqRules
 from ..operators.normalise import mart_normalise
-from ..sources.tables import Sources
+from ..sources.tables import Sources, stored_bytes
 
 _NORMALISED: dict[tuple, DataFrame] = {}
 _RULES: dict[tuple, object] = {}
@@ -37,12 +39,23 @@ def device_rules(spark: SparkSession, src: Sources) -> DeviceRules:
     return _RULES[key]
 
 
+# Stored (compressed) mart bytes per cached partition of the normalised mart.  The
+# reporting grain is coarser than the stored grain, so cached partitions stay small.
+STORED_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
 def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
-    """The normalised mart of ``src``, loaded once and kept persisted."""
+    """The normalised mart of ``src``, loaded once and kept persisted.
+
+    The cached partition count follows the stored size of the mart, so report
+    blocks scan a handful of partitions on small marts and stay parallel on
+    large ones.
+    """
     key = _key(spark, src.path("device_mart"), src.path("hq_rules"))
     if key not in _NORMALISED:
         norm = mart_normalise(src.mart(spark), hq_rules(spark, src))
-        _NORMALISED[key] = norm.persist(StorageLevel.MEMORY_AND_DISK)
+        parts = max(1, math.ceil(stored_bytes(spark, src.path("device_mart")) / STORED_BYTES_PER_PARTITION))
+        _NORMALISED[key] = norm.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     return _NORMALISED[key]
 
 

@@ -39,3 +39,12 @@ def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataF
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes a table occupies on its file system (a metadata call; no data is read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
