@@ -71,8 +71,14 @@ def merge_add(table: PartitionedTable, delta: DataFrame, keys: Sequence[str], su
         delta.unpersist()
 
 
+def _trigger(writer, trigger: dict | None):
+    """Default: process what has arrived, then stop (scheduled runs); pass e.g.
+    ``{"processingTime": "5 minutes"}`` to keep the query running."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
 def mart_from_stream(spark: SparkSession, stream: DataFrame, inputs: BuildInputs, table: PartitionedTable,
-                     checkpoint: str, since_ym: str = DEFAULT_SINCE_YM):
+                     checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None):
     """Start a query that keeps ``table`` equal to the batch mart build of everything consumed."""
     rules = DeviceRules.from_df(inputs.device_rules)
     dim = model_dimension(inputs).persist()
@@ -86,13 +92,12 @@ def mart_from_stream(spark: SparkSession, stream: DataFrame, inputs: BuildInputs
         delta = built.select(*keys, "exec_ym", "sales_cnt")
         merge_add(table, delta, keys, ["sales_cnt"], batch_id, finish)
 
-    return (stream.writeStream.foreachBatch(on_batch)
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: PartitionedTable,
-                             checkpoint: str, since_ym: str = DEFAULT_SINCE_YM):
+                             checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None):
     """Start a query keeping net sales per processing day and subscription type, on-time vs late."""
     keys = ["proc_dt", "scrb_type"]
 
@@ -111,9 +116,8 @@ def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: Part
 
         merge_add(table, delta, keys, ["total", "ontime"], batch_id, finish)
 
-    return (stream.writeStream.foreachBatch(on_batch)
-                  .option("checkpointLocation", checkpoint)
-                  .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def _unpivot_with_load(batch: DataFrame, since_ym: str) -> DataFrame:
