@@ -90,10 +90,6 @@ def label(c: str | Column, labels: dict[str, str]) -> Column:
     return F.coalesce(mapping[col(c)], col(c))
 
 
-def null_safe_join_condition(left, right, keys: Sequence[str]) -> Column:
-    return all_of(left[k].eqNullSafe(right[k]) for k in keys)
-
-
 # --- dates kept as 'YYYYMMDD' text ---------------------------------------------------------
 
 def to_date(c: str | Column) -> Column:
