@@ -32,10 +32,6 @@ def delta_pct(cur: str | Column, base: str | Column) -> Column:
     return F.when(b != 0, F.bround(F.try_divide(c - b, b) * F.lit(100.0), 1)).cast("double")
 
 
-def round1(c: str | Column) -> Column:
-    return F.bround(col(c), 1)
-
-
 def strip_ws(c: str | Column) -> Column:
     """Remove outer white space (blanks, tabs, line breaks)."""
     return F.regexp_replace(col(c), r"^\s+|\s+$", "")
