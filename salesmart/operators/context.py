@@ -14,8 +14,10 @@ day.  Both become literals so later scans prune on them.
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,23 @@ from ..functions.rules import HqRules
 from .calendar import chart_window, compare_window, kept_days, operating_days
 
 
+# Small intermediates shared by many report blocks are persisted once per report.  They are
+# bounded by the report axes or the calendar (one row per day); the registry keeps the most
+# recent ones and releases older ones, so a long-running service does not accumulate them.
+SHARED_INTERMEDIATES_KEPT = 64
+_SHARED: OrderedDict[int, DataFrame] = OrderedDict()
+
+
+def shared_small(df: DataFrame) -> DataFrame:
+    """Persist a small intermediate reused by several blocks of one report."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED[id(df)] = df
+    while len(_SHARED) > SHARED_INTERMEDIATES_KEPT:
+        _, old = _SHARED.popitem(last=False)
+        old.unpersist()
+    return df
+
+
 def _is_all(v) -> bool:
     return v is None or v == "all"
 
@@ -100,7 +119,8 @@ class ReportFrame:
         Both are low-cardinality business dimensions (HQs come from the rule
         table; groups from the classification rules), so the sets are small.
         """
-        return self.F.agg(F.collect_set("hq").alias("hqs"), F.collect_set("device_group").alias("groups"))
+        return shared_small(
+            self.F.agg(F.collect_set("hq").alias("hqs"), F.collect_set("device_group").alias("groups")))
 
     @cached_property
     def hq_axis(self) -> DataFrame:
@@ -124,17 +144,17 @@ class ReportFrame:
     def cells(self) -> DataFrame:
         """P sales per (hq, device_group) over the zero-filled grid."""
         agg = self.P.groupBy("hq", "device_group").agg(F.sum("sales_cnt").cast("bigint").alias("sales"))
-        return (self.grid.join(agg, ["hq", "device_group"], "left")
-                         .withColumn("sales", F.coalesce("sales", F.lit(0)).cast("bigint")))
+        return shared_small(self.grid.join(agg, ["hq", "device_group"], "left")
+                                     .withColumn("sales", F.coalesce("sales", F.lit(0)).cast("bigint")))
 
     # --- calendar --------------------------------------------------------------------------
     @cached_property
     def op_days(self) -> DataFrame:
-        return operating_days(self.norm, self.params.threshold)
+        return shared_small(operating_days(self.norm, self.params.threshold))
 
     @cached_property
     def kept_days(self) -> DataFrame:
-        return kept_days(self.op_days)
+        return shared_small(kept_days(self.op_days))
 
     @cached_property
     def chart_window(self) -> tuple[str, str] | None:
@@ -147,11 +167,36 @@ class ReportFrame:
         p = self.params
         return compare_window(self.op_days, p.mode, self.start, self.end, p.custom_start, p.custom_end)
 
-    def chart_days(self) -> DataFrame:
-        """Days of the chart window with rows in F that reports keep, with F's sales."""
+    @cached_property
+    def compare_cells(self) -> DataFrame | None:
+        """Current and comparison sales per (hq, group, scrb_type) in one pass over F.
+
+        The two windows may overlap (day-over-day on a multi-day period), so each
+        row is tested against both instead of being assigned to one side.
+        """
+        win = self.compare_window
+        if win is None:
+            return None
+        in_cur, in_cmp = in_period(self.start, self.end), in_period(*win)
+        return shared_small(
+            self.F.where(in_cur | in_cmp)
+                  .groupBy("hq", "device_group", "scrb_type")
+                  .agg(F.sum(F.when(in_cur, F.col("sales_cnt")).otherwise(0)).cast("bigint").alias("cur"),
+                       F.sum(F.when(in_cmp, F.col("sales_cnt")).otherwise(0)).cast("bigint").alias("cmp"),
+                       F.count(F.when(in_cur, F.lit(1))).alias("cur_rows")))
+
+    @cached_property
+    def chart_cells(self) -> DataFrame:
+        """F's sales per (kept day of the chart window, hq, device_group)."""
         if self.chart_window is None:
-            return self.F.where(F.lit(False)).select("exec_dt", F.col("sales_cnt").alias("sales"))
+            return self.F.where(F.lit(False)).select("exec_dt", "hq", "device_group",
+                                                      F.col("sales_cnt").alias("sales"))
         ws, we = self.chart_window
-        return (self.F.where(in_period(ws, we))
-                      .groupBy("exec_dt").agg(F.sum("sales_cnt").cast("bigint").alias("sales"))
-                      .join(self.kept_days, "exec_dt", "left_semi"))
+        return shared_small(self.F.where(in_period(ws, we))
+                                  .join(self.kept_days, "exec_dt", "left_semi")
+                                  .groupBy("exec_dt", "hq", "device_group")
+                                  .agg(F.sum("sales_cnt").cast("bigint").alias("sales")))
+
+    def chart_days(self) -> DataFrame:
+        """Days of the chart window with rows in F that reports keep, with F's sales."""
+        return self.chart_cells.groupBy("exec_dt").agg(F.sum("sales").cast("bigint").alias("sales"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import ALL, SCRB_ORDER, SIM_ONLY_GROUP
 from ..functions.expr import canonical_rank, delta_pct, pct
-from .context import ReportFrame, attach_row, group_rank, in_period
+from .context import ReportFrame, attach_row, group_rank
 
 def _total() -> Window:
     return Window.partitionBy()
@@ -75,10 +75,7 @@ def daily_group_series(rf: ReportFrame) -> DataFrame:
     grid = (attach_row(days, rf.axes)
             .select("exec_dt", F.explode(scopes).alias("scope"), "groups")
             .select("scope", "exec_dt", F.explode("groups").alias("device_group")))
-    ws, we = rf.chart_window or ("", "")
-    per_hq = (rf.F.where(in_period(ws, we))
-                  .groupBy("exec_dt", "hq", "device_group")
-                  .agg(F.sum("sales_cnt").cast("bigint").alias("sales")))
+    per_hq = rf.chart_cells
     company = (per_hq.groupBy("exec_dt", "device_group")
                      .agg(F.sum("sales").cast("bigint").alias("sales"))
                      .withColumn("hq", F.lit(ALL)))
@@ -89,22 +86,8 @@ def daily_group_series(rf: ReportFrame) -> DataFrame:
 
 
 def compare_cells(rf: ReportFrame) -> DataFrame | None:
-    """Current and comparison sales per (hq, group, scrb_type) in one pass over F.
-
-    The two windows may overlap (day-over-day on a multi-day period), so each
-    row is tested against both instead of being assigned to one side.
-    """
-    win = rf.compare_window
-    if win is None:
-        return None
-    cs, ce = win
-    in_cur = in_period(rf.start, rf.end)
-    in_cmp = in_period(cs, ce)
-    return (rf.F.where(in_cur | in_cmp)
-                .groupBy("hq", "device_group", "scrb_type")
-                .agg(F.sum(F.when(in_cur, F.col("sales_cnt")).otherwise(0)).cast("bigint").alias("cur"),
-                     F.sum(F.when(in_cmp, F.col("sales_cnt")).otherwise(0)).cast("bigint").alias("cmp"),
-                     F.count(F.when(in_cur, F.lit(1))).alias("cur_rows")))
+    """Current and comparison sales per (hq, group, scrb_type); None without a comparison."""
+    return rf.compare_cells
 
 
 def _delta_rows(df: DataFrame, dim: str) -> DataFrame:

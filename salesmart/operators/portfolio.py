@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import ALL, SIM_ONLY_GROUP
 from ..functions.expr import pct
-from .context import ReportFrame, attach_row, group_rank, in_period
+from .context import ReportFrame, attach_row, group_rank
 from .overview import compare_cells
 
 def _total() -> Window:
@@ -69,10 +69,7 @@ def group_by_hq_daily(rf: ReportFrame) -> DataFrame:
     grid = (attach_row(days, rf.axes)
             .select("exec_dt", F.explode("hqs").alias("hq"), groups.alias("g"))
             .select("exec_dt", "hq", F.explode("g").alias("device_group")))
-    ws, we = rf.chart_window or ("", "")
-    cells = (rf.F.where(in_period(ws, we))
-                 .groupBy("exec_dt", "hq", "device_group")
-                 .agg(F.sum("sales_cnt").cast("bigint").alias("s")))
+    cells = rf.chart_cells.withColumnRenamed("sales", "s")
     all_cells = (cells.groupBy("exec_dt", "hq").agg(F.sum("s").cast("bigint").alias("s"))
                       .withColumn("device_group", F.lit(ALL)))
     rows = (grid.join(cells.unionByName(all_cells), ["exec_dt", "hq", "device_group"], "left")
