@@ -28,8 +28,9 @@ from .calendar import chart_window, compare_window, kept_days, operating_days
 
 
 # Small intermediates shared by many report blocks are persisted once per report.  They are
-# bounded by the report axes or the calendar (one row per day); the registry keeps the most
-# recent ones and releases older ones, so a long-running service does not accumulate them.
+# bounded by the report axes, the calendar (one row per day) or one group's period rows at SKU
+# grain; the registry keeps the most recent ones and releases older ones, so a long-running
+# service does not accumulate them.
 SHARED_INTERMEDIATES_KEPT = 64
 _SHARED: OrderedDict[int, DataFrame] = OrderedDict()
 
@@ -40,10 +41,18 @@ def shared_small(df: DataFrame) -> DataFrame:
     _SHARED[id(df)] = df
     while len(_SHARED) > SHARED_INTERMEDIATES_KEPT:
         _, old = _SHARED.popitem(last=False)
-        old.unpersist()
+        release_frame(old)
     return df
 
 
+def release_frame(df: DataFrame) -> None:
+    """Unpersist; a frame whose session has already stopped has nothing left to release."""
+    try:
+        df.unpersist()
+    except Exception:  # the owning session is gone, and its cache with it
+        pass
+
+
 def _is_all(v) -> bool:
     return v is None or v == "all"
 

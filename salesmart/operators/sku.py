@@ -18,7 +18,7 @@ from ..config import MODEL_ORDER, MODEL_RULES, SkuParams
 from ..functions.expr import canonical_rank, delta_pct, pct, strip_ws
 from ..functions.rules import HqRules
 from .calendar import compare_window, kept_days, operating_days
-from .context import attach_row, in_period, selector_condition
+from .context import attach_row, in_period, selector_condition, shared_small
 from .normalise import sales, with_hq
 
 SKU_GRAIN = ("exec_dt", "raw_series_nm", "sub_model", "storage", "hq", "scrb_type", "agree_type", "ext_dim_1")
@@ -88,21 +88,23 @@ class SkuFrame:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """R with series, variant, SKU label, model and cleaned colour."""
-        return (self.R.withColumn("series", series_expr())
-                      .withColumn("variant", variant_expr())
-                      .withColumn("model", model_expr())
-                      .withColumn("colour", colour_expr()))
+        """R with series, variant, model and cleaned colour (persisted: every SKU block reads it).
+
+        R is one group's rows of one period at SKU grain, already aggregated.
+        """
+        return shared_small(self.R.select("*", series_expr().alias("series"), variant_expr().alias("variant"))
+                                  .withColumn("model", model_expr())
+                                  .withColumn("colour", colour_expr()))
 
     @cached_property
     def hq_axis_row(self) -> DataFrame:
         """One row holding the HQs present anywhere in the normalised mart (retail ones if asked)."""
         hqs = self.norm.where(F.col("hq").isin(*self.rules.b2c_names)) if self.p.selectors.b2c else self.norm
-        return hqs.agg(F.collect_set("hq").alias("hqs"))
+        return shared_small(hqs.agg(F.collect_set("hq").alias("hqs")))
 
     @cached_property
     def op_days(self) -> DataFrame:
-        return operating_days(self.norm, self.p.threshold)
+        return shared_small(operating_days(self.norm, self.p.threshold))
 
     @cached_property
     def compare_window(self) -> tuple[str, str] | None:

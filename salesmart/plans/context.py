@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import DeviceRules, HqRules
+from ..operators.context import release_frame
 from ..operators.normalise import mart_normalise
 from ..sources.tables import Sources, stored_bytes
 
@@ -66,4 +67,4 @@ def release(spark: SparkSession | None = None) -> None:
             if spark is None or k[0] == id(spark):
                 v = cache.pop(k)
                 if isinstance(v, DataFrame):
-                    v.unpersist()
+                    release_frame(v)

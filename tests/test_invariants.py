@@ -76,3 +76,16 @@ def test_backfill_of_all_months_equals_full_rebuild(spark, folder):
                   .collect())
     want = Counter(tuple(r) for r in bd.mart_build(inputs).collect())
     assert got == want
+
+
+def test_composite_reports_hold_their_blocks(spark, folder):
+    from salesmart.plans import reports as rp
+    rf = q.report_frame(spark, folder)
+    blocks = rp.report_overview(rf)
+    counts = {r["block"]: r["count"] for r in rp.as_long(blocks).groupBy("block").count().collect()}
+    for name, df in blocks.items():
+        assert counts.get(name, 0) == df.count(), name
+    sku = rp.report_sku(q.sku_frame(spark, folder))
+    counts = {r["block"]: r["count"] for r in rp.as_long(sku).groupBy("block").count().collect()}
+    for name, df in sku.items():
+        assert counts.get(name, 0) == df.count(), name
