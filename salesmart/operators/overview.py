@@ -40,6 +40,7 @@ def by_group(rf: ReportFrame) -> DataFrame:
 
 
 def top3_groups(rf: ReportFrame) -> DataFrame:
+    """The three best-selling groups of the period (fewer when the axis is shorter)."""
     return by_group(rf).where(F.col("rank") <= 3).select("device_group", "sales", "share", "rank")
 
 

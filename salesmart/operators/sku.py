@@ -113,6 +113,7 @@ class SkuFrame:
 
 
 def sku_summary(sf: SkuFrame) -> DataFrame:
+    """Sales and share of every SKU of the group, ranked (one group's SKUs: a catalogue-sized list)."""
     agg = (sf.rows.groupBy("series", "variant").agg(F.sum("sales_cnt").cast("bigint").alias("sales"))
                   .withColumn("sku", sku_expr(sf.p.group)))
     rank = Window.orderBy(F.col("sales").desc(), F.col("series"), F.col("variant"))
@@ -132,6 +133,7 @@ def sku_top_hq(sf: SkuFrame) -> DataFrame:
 
 
 def sku_hq_detail(sf: SkuFrame) -> DataFrame:
+    """Zero-filled SKU x HQ grid with each SKU's total over the HQ axis."""
     skus = sku_summary(sf).select("series", "variant", "sku")
     grid = attach_row(skus, sf.hq_axis_row).select("series", "variant", "sku", F.explode("hqs").alias("hq"))
     cells = sf.rows.groupBy("series", "variant", "hq").agg(F.sum("sales_cnt").cast("bigint").alias("s"))
@@ -155,6 +157,7 @@ def model_summary(sf: SkuFrame) -> DataFrame:
 
 
 def model_mix(sf: SkuFrame) -> DataFrame:
+    """Foldable model sales split by subscription type and by contract type (NULL values left out)."""
     pairs = F.array(F.struct(F.lit("scrb_type").alias("dim"), F.col("scrb_type").alias("value")),
                     F.struct(F.lit("agree_type").alias("dim"), F.col("agree_type").alias("value")))
     return (sf.rows.where(F.col("model").isNotNull())
@@ -177,6 +180,7 @@ def model_daily(sf: SkuFrame) -> DataFrame:
 
 
 def model_hq_heat(sf: SkuFrame) -> DataFrame:
+    """Zero-filled foldable model x HQ sales."""
     rows = sf.rows.where(F.col("model").isNotNull())
     models = rows.select("model").distinct()
     grid = attach_row(models, sf.hq_axis_row).select("model", F.explode("hqs").alias("hq"))
@@ -190,6 +194,7 @@ def _colour_rows(sf: SkuFrame) -> DataFrame:
 
 
 def model_colours(sf: SkuFrame) -> DataFrame:
+    """Colour mix within each foldable model, ranked."""
     agg = _colour_rows(sf).groupBy("model", "colour").agg(F.sum("sales_cnt").cast("bigint").alias("sales"))
     rank = Window.partitionBy("model").orderBy(F.col("sales").desc(), F.col("colour"))
     return agg.select("model", "colour", "sales",

@@ -125,8 +125,10 @@ def _unpivot_with_load(batch: DataFrame, since_ym: str) -> DataFrame:
 
 
 def open_daily_totals(spark: SparkSession, root: str) -> PartitionedTable:
+    """Daily on-time / late totals table at ``root``, partitioned by processing month."""
     return PartitionedTable(spark, root, DAILY_TOTALS_SCHEMA, "proc_month")
 
 
 def open_stream_mart(spark: SparkSession, root: str) -> PartitionedTable:
+    """Mart table kept by the streaming job at ``root``, partitioned by month."""
     return PartitionedTable(spark, root, MART_SCHEMA, "exec_ym")
