@@ -870,3 +870,13 @@ SELECT * FROM norm
 WHERE exec_ym BETWEEN least(strftime(strptime((SELECT max(exec_ym) FROM norm) || '01', '%Y%m%d')
                                      - INTERVAL 12 MONTH, '%Y%m'), '202501')
                   AND (SELECT max(exec_ym) FROM norm)"""
+
+GROUP_SHARES_FROM_FACT = (_built() + ",\n" + _norm("built") + ",\n" + _PERIOD + f""",
+g AS (SELECT DISTINCT device_group FROM norm),
+s AS (SELECT g.device_group, CAST(COALESCE(SUM(p.sales_cnt), 0) AS BIGINT) AS sales
+      FROM g LEFT JOIN p ON g.device_group = p.device_group GROUP BY 1)
+SELECT device_group, sales, {_pct('sales', 'SUM(sales) OVER ()')} AS share,
+       device_group = 'SIMonly' AS is_sim_only,
+       CAST(row_number() OVER (ORDER BY sales DESC, {_GROUP_POS.format(c='device_group')}, device_group)
+            AS INTEGER) AS rank
+FROM s""")

@@ -49,6 +49,20 @@ def foldable_frame(spark: SparkSession, root: str) -> sk.SkuFrame:
     return sku_frame(spark, root, SkuParams(group="Fold8"))
 
 
+# --- end to end --------------------------------------------------------------------------------
+
+def group_shares_from_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Group sales and shares of the latest month computed end to end from the raw fact.
+
+    Build (eligibility, unpivot, rules, dimensions, grain sum) -> normalise (canonical HQ)
+    -> report block, as one lazy plan apart from the period lookup.
+    """
+    src = _src(root)
+    rules = hq_rules(spark, src)
+    norm = nz.mart_normalise(bd.mart_build(bd.BuildInputs.from_sources(spark, src)), rules)
+    return ov.by_group(ReportFrame(norm, rules))
+
+
 # --- build -------------------------------------------------------------------------------------
 
 def activation_unpivot(spark: SparkSession, root: str) -> DataFrame:
