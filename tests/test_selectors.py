@@ -61,3 +61,18 @@ def test_single_day_period_widens_chart(spark, root_dir):
     rows = ov.daily_series(rf).collect()
     assert rows and all(r.wstart == "20260518" and r.wend == "20260616" for r in rows)
     assert all("20260518" <= r.exec_dt <= "20260616" for r in rows)
+
+
+def test_sku_scan_with_hq_and_subscription(spark, root_dir):
+    from salesmart.config import SkuParams
+    from salesmart.operators.sku import SkuFrame
+    folder = os.path.join(root_dir, "odd")
+    src = Sources(folder)
+    params = SkuParams(group="Nova26", start="20260701", end="20260831", hq="Capital",
+                       selectors=Selectors(scrb="UPGRADE"))
+    got = SkuFrame(src.mart(spark), normalised_mart(spark, src), hq_rules(spark, src), params).R.collect()
+    sql = (R._SKU_ROWS.format(group="Nova26")
+           .replace("d.exec_dt BETWEEN '20260801' AND '20260831'", "d.exec_dt BETWEEN '20260701' AND '20260831'")
+           + "\nSELECT * FROM r WHERE hq = 'Capital' AND scrb_type IN ('UPGRADE', 'UPG')")
+    want = duck(folder).execute(sql).fetchall()
+    assert want and not diff(got, want)
