@@ -1,6 +1,6 @@
 """Business constants and report parameters.
 
-The value lists below are part of the reporting contract: reports order
+The value lists below are part of the reporting rules: reports order
 axes by them, and quality checks flag values outside them.
 """
 
