@@ -9,8 +9,8 @@ Jobs::
     refresh    --source DIR --table DIR [--ref YYYYMM]        rebuild the current and previous month
     backfill   --source DIR --table DIR [--months M ...]      rebuild months late corrections missed
     compact    --table DIR [--months M ...]                   fewer, larger files per month
-    quality    --source DIR --out DIR                         post-load checks, one row per check
-    report     --source DIR --out DIR [--kind overview|brief|sku] [--start D --end D]
+    quality    --source DIR --out DIR [--table DIR]           post-load checks, one row per check
+    report     --source DIR --out DIR [--table DIR] [--kind overview|brief|sku] [--start D --end D]
 
 Each job prints one JSON line describing what it did.
 """
@@ -54,9 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     qual = sub.add_parser("quality")
     qual.add_argument("--source", required=True)
     qual.add_argument("--out", required=True)
+    qual.add_argument("--table", help="maintained mart to check instead of <source>/device_mart.parquet")
     rep = sub.add_parser("report")
     rep.add_argument("--source", required=True)
     rep.add_argument("--out", required=True)
+    rep.add_argument("--table", help="maintained mart to report on instead of <source>/device_mart.parquet")
     rep.add_argument("--kind", choices=("overview", "brief", "sku"), default="overview")
     rep.add_argument("--start")
     rep.add_argument("--end")
@@ -80,7 +82,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         snap = table.snapshot()
         return {"job": args.job, "table": args.table, "version": snap["version"],
                 "months": len(snap["partitions"])}
-    src = Sources(args.source)
+    src = Sources(args.source, mart_table=args.table)
     if args.job == "quality":
         out = rp.quality_report(spark, src)
     else:

@@ -50,12 +50,14 @@ def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
 
     The cached partition count follows the stored size of the mart, so report
     blocks scan a handful of partitions on small marts and stay parallel on
-    large ones.
+    large ones.  For a maintained mart the cache is keyed by snapshot version,
+    so a refresh or backfill is picked up by the next report.
     """
-    key = _key(spark, src.path("device_mart"), src.path("hq_rules"))
+    key = _key(spark, src.mart_version(spark), src.path("hq_rules"))
     if key not in _NORMALISED:
         norm = mart_normalise(src.mart(spark), hq_rules(spark, src))
-        parts = max(1, math.ceil(stored_bytes(spark, src.path("device_mart")) / STORED_BYTES_PER_PARTITION))
+        stored = src.mart_table or src.path("device_mart")
+        parts = max(1, math.ceil(stored_bytes(spark, stored) / STORED_BYTES_PER_PARTITION))
         _NORMALISED[key] = norm.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     return _NORMALISED[key]
 

@@ -11,14 +11,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import TABLE_SCHEMAS
+from ..schemas import MART_SCHEMA, TABLE_SCHEMAS
+from .store import PartitionedTable
 
 
 @dataclass(frozen=True)
 class Sources:
-    """Location of the source tables of one deployment."""
+    """Location of the source tables of one deployment.
+
+    ``mart_table``, when given, is the root of a mart maintained by the upkeep jobs
+    (a snapshot-committed table); reports then read its latest snapshot instead
+    of ``<root>/device_mart.parquet``.
+    """
 
     root: str
+    mart_table: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -30,7 +37,18 @@ class Sources:
         return self.read(spark, "line_results")
 
     def mart(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "device_mart")
+        if self.mart_table is None:
+            return self.read(spark, "device_mart")
+        return self._maintained(spark).read()
+
+    def mart_version(self, spark: SparkSession) -> str:
+        """Identity of the mart contents: the path, plus the snapshot version of a maintained table."""
+        if self.mart_table is None:
+            return self.path("device_mart")
+        return f"{self.mart_table}@{self._maintained(spark).version()}"
+
+    def _maintained(self, spark: SparkSession) -> PartitionedTable:
+        return PartitionedTable(spark, self.mart_table, MART_SCHEMA, "exec_ym")
 
 
 def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
