@@ -120,8 +120,10 @@ def quality_report(spark: SparkSession, src: Sources) -> DataFrame:
     mm, cm, cc = (src.read(spark, n) for n in ("model_master", "color_master", "color_codes"))
     probe = qa.smoke_probe(spark, {n: src.path(n) for n in (
         "line_results", "model_master", "color_master", "color_codes", "storage_codes",
-        "device_rules", "device_mart", "hq_rules")}, read_table)
-    schema = qa.mart_schema_check(spark, spark.read.parquet(src.path("device_mart")).schema)
+        "device_rules", "hq_rules") + (() if src.mart_table else ("device_mart",))}, read_table)
+    stored_schema = (mart.schema if src.mart_table is not None
+                     else spark.read.parquet(src.path("device_mart")).schema)
+    schema = qa.mart_schema_check(spark, stored_schema)
     dups = qa.duplicate_keys(mm, cm, cc)
     fact_months = qa.fact_month_profile(fact, src.read(spark, "storage_codes"))
     mart_months = mart.groupBy(F.col("exec_ym").alias("proc_ym")).agg(
