@@ -55,6 +55,10 @@ def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
     """
     key = _key(spark, src.mart_version(spark), src.path("hq_rules"))
     if key not in _NORMALISED:
+        # an older snapshot of the same table is superseded: release it
+        table = src.mart_table or src.path("device_mart")
+        for old in [k for k in _NORMALISED if k[:2] == key[:2] and k[2].split("@")[0] == table and k != key]:
+            release_frame(_NORMALISED.pop(old))
         norm = mart_normalise(src.mart(spark), hq_rules(spark, src))
         stored = src.mart_table or src.path("device_mart")
         parts = max(1, math.ceil(stored_bytes(spark, stored) / STORED_BYTES_PER_PARTITION))
