@@ -145,20 +145,21 @@ def alert_top_group(rf: ReportFrame) -> DataFrame:
 def alert_feed(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams,
                groups=("Nova26", "Orbit17")) -> DataFrame:
     """All alerts of the period in one ordered feed."""
-    last_day = rf.P.agg(F.coalesce(F.max("exec_dt"), F.lit(rf.end)).cast("string").alias("alert_dt"))
+    last = rf.P.agg(F.max("exec_dt")).first()[0] or rf.end   # one scalar: latest day of the period
+    alert_dt = F.lit(last).cast("string").alias("alert_dt")
     null = F.lit(None).cast("string")
     jumps = _sales_jumps(rf).select(
         "level", F.lit("sales").alias("category"), null.alias("hq"), null.alias("device_group"),
         F.col("pct").alias("metric"), F.col("exec_dt").alias("alert_dt"), "keep")
-    skews = attach_row(_hq_skews(rf), last_day).select(
+    skews = _hq_skews(rf).select(
         "level", F.lit("hq").alias("category"), "hq", "device_group",
-        F.col("over_index").alias("metric"), "alert_dt", "keep")
-    skus = attach_row(_sku_concentration(mart, rf.norm, rf.rules, sku_base, groups), last_day).select(
+        F.col("over_index").alias("metric"), alert_dt, "keep")
+    skus = _sku_concentration(mart, rf.norm, rf.rules, sku_base, groups).select(
         "level", F.lit("sku").alias("category"), null.alias("hq"), "device_group",
-        F.col("share").alias("metric"), "alert_dt", "keep")
-    top = attach_row(_top_group(rf), last_day).select(
+        F.col("share").alias("metric"), alert_dt, "keep")
+    top = _top_group(rf).select(
         "level", F.lit("group").alias("category"), null.alias("hq"), "device_group",
-        F.col("company_share").alias("metric"), "alert_dt", "keep")
+        F.col("company_share").alias("metric"), alert_dt, "keep")
     feed = jumps.unionByName(skews).unionByName(skus).unionByName(top)
     order = Window.orderBy(canonical_rank("level", LEVEL_ORDER), F.col("alert_dt").desc(),
                            canonical_rank("category", CATEGORY_ORDER), F.col("keep"))

@@ -123,13 +123,21 @@ def sku_summary(sf: SkuFrame) -> DataFrame:
 
 
 def sku_top_hq(sf: SkuFrame) -> DataFrame:
-    """Group total, best-selling SKU and best-selling HQ (ties to the first name)."""
+    """Group total, best-selling SKU and best-selling HQ (ties to the first name).
+
+    Both headline parts are ungrouped aggregates; stacking them and taking the
+    non-NULL value of each column yields the single headline row without a join.
+    """
     per_hq = sf.rows.groupBy("hq").agg(F.sum("sales_cnt").cast("bigint").alias("s"))
     head = per_hq.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("total"),
-                      F.min(F.struct((-F.col("s")).alias("k"), F.col("hq").alias("hq"))).alias("top"))
-    top_sku = sku_summary(sf).agg(F.min(F.struct("rank", "sku")).alias("ts"))
-    return attach_row(head, top_sku).select(
-        "total", F.col("ts.sku").alias("top_sku"), F.col("top.hq").alias("top_hq"))
+                      F.min(F.struct((-F.col("s")).alias("k"), F.col("hq").alias("hq")))["hq"].alias("top_hq"),
+                      F.lit(None).cast("string").alias("top_sku"))
+    top_sku = sku_summary(sf).agg(F.lit(None).cast("bigint").alias("total"),
+                                  F.lit(None).cast("string").alias("top_hq"),
+                                  F.min(F.struct("rank", "sku"))["sku"].alias("top_sku"))
+    return (head.unionByName(top_sku)
+                .agg(F.max("total").alias("total"), F.max("top_sku").alias("top_sku"),
+                     F.max("top_hq").alias("top_hq")))
 
 
 def sku_hq_detail(sf: SkuFrame) -> DataFrame:
@@ -232,8 +240,8 @@ def sku_compare(sf: SkuFrame) -> DataFrame:
     totals = agg.agg(F.sum("cur").alias("cur"), F.sum("cmp").alias("cmp"), F.sum("n_cur").alias("n_cur")) \
                 .withColumn("model", F.lit(TOTAL))
     both = agg.where(F.col("model").isNotNull() & (F.col("n_cur") > 0)).unionByName(totals)
-    base = totals.select(F.coalesce(F.col("cmp"), F.lit(0)).alias("base_total"))
-    return (attach_row(both, base)
+    base_total = F.max(F.when(F.col("model") == F.lit(TOTAL), F.coalesce(F.col("cmp"), F.lit(0))))
+    return (both.withColumn("base_total", base_total.over(Window.partitionBy()))
             .select("model",
                     F.coalesce("cur", F.lit(0)).cast("bigint").alias("cur_sales"),
                     F.coalesce("cmp", F.lit(0)).cast("bigint").alias("cmp_sales"),
