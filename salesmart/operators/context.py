@@ -91,7 +91,12 @@ def group_rank(c: str = "device_group") -> Column:
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a single-row frame (an ungrouped aggregate) to every row of ``df``."""
+    """Add the columns of a single-row frame (an ungrouped aggregate) to every row of ``df``.
+
+    The one row (for instance the arrays of the report axes, exploded afterwards into a
+    zero-filled grid) is broadcast; rows of ``df`` are never paired with each other, so
+    the output has exactly as many rows as ``df``.
+    """
     return df.crossJoin(F.broadcast(one_row))
 
 
