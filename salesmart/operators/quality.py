@@ -100,16 +100,33 @@ def smoke_probe(spark: SparkSession, paths: dict[str, str], read) -> DataFrame:
     """Whether each source can be read and holds at least one row.
 
     ``read(spark, path, name)`` opens a table; a missing or unreadable table
-    reports ``ok = false`` instead of failing the job.
+    reports ``ok = false`` instead of failing the job.  All openable tables are
+    probed in one job (at most one row each); if that job fails, each table is
+    probed on its own to find the unreadable one.
     """
-    results = []
+    opened: dict[str, DataFrame] = {}
+    ok: dict[str, bool] = {}
     for name, path in paths.items():
         try:
-            ok = read(spark, path, name).limit(1).count() > 0
-        except Exception:  # any read failure means the source is not usable
-            ok = False
-        results.append((name, ok))
-    return spark.createDataFrame(results, "source string, ok boolean")
+            opened[name] = read(spark, path, name)
+        except Exception:  # a source that cannot even be opened is not usable
+            ok[name] = False
+    firsts = [df.limit(1).select(F.lit(name).alias("source")) for name, df in opened.items()]
+    try:
+        present = set()
+        if firsts:
+            probe = firsts[0]
+            for f in firsts[1:]:
+                probe = probe.unionByName(f)
+            present = {r["source"] for r in probe.collect()}
+        ok.update({name: name in present for name in opened})
+    except Exception:  # some source fails while being read: probe one by one
+        for name, df in opened.items():
+            try:
+                ok[name] = df.limit(1).count() > 0
+            except Exception:  # this source fails while being read
+                ok[name] = False
+    return spark.createDataFrame([(n, ok[n]) for n in paths], "source string, ok boolean")
 
 
 def attribute_combos(mart: DataFrame, group: str = "Fold8", ym: str = "202608") -> DataFrame:

@@ -206,3 +206,16 @@ def test_load_window_and_labels(spark):
     df = one_col(spark, ["MNO_PORT", "X", None])
     got = [r.l for r in df.select(label("v", {"MNO_PORT": "Port-in (network)"}).alias("l")).collect()]
     assert got == ["Port-in (network)", "X", None]
+
+
+def test_smoke_probe_reports_missing_and_empty_sources(spark, root_dir):
+    import os
+    from salesmart.operators.quality import smoke_probe
+    from salesmart.session import run_dir
+    from salesmart.sources.tables import read_table
+    empty = run_dir(spark, "probe") + "/empty.parquet"
+    spark.createDataFrame([], "a int").write.parquet(empty)
+    paths = {"model_master": os.path.join(root_dir, "sf0.001", "model_master.parquet"),
+             "missing": "/nonexistent/folder/missing.parquet", "empty": empty}
+    got = {r.source: r.ok for r in smoke_probe(spark, paths, read_table).collect()}
+    assert got == {"model_master": True, "missing": False, "empty": False}
