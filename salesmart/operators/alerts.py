@@ -82,8 +82,9 @@ def _sales_jumps(rf: ReportFrame) -> DataFrame:
                           "keep"))
 
 
-def _hq_skews(rf: ReportFrame) -> DataFrame:
-    cells = hq_portfolio(rf).withColumn("level", _level(F.col("over_index"), SKEW_LEVELS))
+def _hq_skews(rf: ReportFrame, portfolio: DataFrame | None = None) -> DataFrame:
+    cells = (hq_portfolio(rf) if portfolio is None else portfolio) \
+        .withColumn("level", _level(F.col("over_index"), SKEW_LEVELS))
     keep = Window.orderBy(F.abs("over_index").desc(), rf.hq_rank("hq"), F.col("rank_in_hq"))
     return (cells.where(F.col("level").isNotNull())
                  .withColumn("keep", F.row_number().over(keep))
@@ -113,8 +114,8 @@ def _sku_concentration(mart: DataFrame, norm: DataFrame, rules: HqRules, base: S
                           canonical_rank("device_group", groups).alias("keep")))
 
 
-def _top_group(rf: ReportFrame) -> DataFrame:
-    rows = by_group(rf).where(F.col("device_group") != F.lit(SIM_ONLY_GROUP))
+def _top_group(rf: ReportFrame, groups: DataFrame | None = None) -> DataFrame:
+    rows = (by_group(rf) if groups is None else groups).where(F.col("device_group") != F.lit(SIM_ONLY_GROUP))
     w = Window.orderBy(F.col("share").desc(), group_rank(), F.col("device_group"))
     return (rows.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
                 .select("device_group", F.col("share").alias("company_share"),
@@ -143,21 +144,26 @@ def alert_top_group(rf: ReportFrame) -> DataFrame:
 
 
 def alert_feed(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams,
-               groups=("Nova26", "Orbit17")) -> DataFrame:
-    """All alerts of the period in one ordered feed."""
+               groups=("Nova26", "Orbit17"), portfolio: DataFrame | None = None,
+               group_shares: DataFrame | None = None) -> DataFrame:
+    """All alerts of the period in one ordered feed.
+
+    ``portfolio`` and ``group_shares`` (hq_portfolio and by_group of the same report)
+    may be passed when a composite report has built them already.
+    """
     last = rf.P.agg(F.max("exec_dt")).first()[0] or rf.end   # one scalar: latest day of the period
     alert_dt = F.lit(last).cast("string").alias("alert_dt")
     null = F.lit(None).cast("string")
     jumps = _sales_jumps(rf).select(
         "level", F.lit("sales").alias("category"), null.alias("hq"), null.alias("device_group"),
         F.col("pct").alias("metric"), F.col("exec_dt").alias("alert_dt"), "keep")
-    skews = _hq_skews(rf).select(
+    skews = _hq_skews(rf, portfolio).select(
         "level", F.lit("hq").alias("category"), "hq", "device_group",
         F.col("over_index").alias("metric"), alert_dt, "keep")
     skus = _sku_concentration(mart, rf.norm, rf.rules, sku_base, groups).select(
         "level", F.lit("sku").alias("category"), null.alias("hq"), "device_group",
         F.col("share").alias("metric"), alert_dt, "keep")
-    top = _top_group(rf).select(
+    top = _top_group(rf, group_shares).select(
         "level", F.lit("group").alias("category"), null.alias("hq"), "device_group",
         F.col("company_share").alias("metric"), alert_dt, "keep")
     feed = jumps.unionByName(skews).unionByName(skus).unionByName(top)

@@ -56,13 +56,15 @@ def report_overview(rf: ReportFrame) -> dict[str, DataFrame]:
 
 def report_brief(rf: ReportFrame, mart: DataFrame) -> dict[str, DataFrame]:
     blocks = report_overview(rf)
+    portfolio = pf.hq_portfolio(rf)
     blocks.update({
-        "portfolio": pf.hq_portfolio(rf),
+        "portfolio": portfolio,
         "matrix": pf.matrix(rf),
         "group_by_hq": pf.group_by_hq(rf),
         "group_by_hq_daily": pf.group_by_hq_daily(rf),
         "movers": pf.movers(rf),
-        "alerts": al.alert_feed(rf, mart, sku_params_for(rf)),
+        "alerts": al.alert_feed(rf, mart, sku_params_for(rf), portfolio=portfolio,
+                                group_shares=blocks["by_group"]),
         "alert_month": al.alert_month_series(rf),
     })
     return blocks
