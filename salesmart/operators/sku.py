@@ -96,6 +96,11 @@ class SkuFrame:
                                   .withColumn("model", model_expr())
                                   .withColumn("colour", colour_expr()))
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """SKU list of the group (persisted: the headline and the HQ grid read it too)."""
+        return shared_small(_sku_summary(self))
+
     @cached_property
     def hq_axis_row(self) -> DataFrame:
         """One row holding the HQs present anywhere in the normalised mart (retail ones if asked)."""
@@ -114,6 +119,10 @@ class SkuFrame:
 
 def sku_summary(sf: SkuFrame) -> DataFrame:
     """Sales and share of every SKU of the group, ranked (one group's SKUs: a catalogue-sized list)."""
+    return sf.summary
+
+
+def _sku_summary(sf: SkuFrame) -> DataFrame:
     agg = (sf.rows.groupBy("series", "variant").agg(F.sum("sales_cnt").cast("bigint").alias("sales"))
                   .withColumn("sku", sku_expr(sf.p.group)))
     rank = Window.orderBy(F.col("sales").desc(), F.col("series"), F.col("variant"))
