@@ -45,6 +45,13 @@ def shared_small(df: DataFrame) -> DataFrame:
     return df
 
 
+def release_shared(spark=None) -> None:
+    """Release the persisted report intermediates (of one session, or all)."""
+    for key in list(_SHARED):
+        if spark is None or _SHARED[key].sparkSession is spark:
+            release_frame(_SHARED.pop(key))
+
+
 def release_frame(df: DataFrame) -> None:
     """Unpersist; a frame whose session has already stopped has nothing left to release."""
     try:

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import DeviceRules, HqRules
-from ..operators.context import release_frame
+from ..operators.context import release_frame, release_shared
 from ..operators.normalise import mart_normalise
 from ..sources.tables import Sources, stored_bytes
 
@@ -67,7 +67,8 @@ def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
 
 
 def release(spark: SparkSession | None = None) -> None:
-    """Drop cached state (of one session, or all)."""
+    """Drop cached state (of one session, or all): reporting marts, rules, report intermediates."""
+    release_shared(spark)
     for cache in (_NORMALISED, _RULES):
         for k in list(cache):
             if spark is None or k[0] == id(spark):
