@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,48 @@ def test_stream_restart_counts_every_row_once(spark):
     fs.daily_totals_from_stream(spark, fs.fact_stream(spark, arrivals, 1), totals, work + "/ckpt").awaitTermination()
     got = totals.read().collect()
     assert [(r.proc_dt, r.scrb_type, r.total, r.ontime, r.late) for r in got] == [("20260105", "NEW", 12, 4, 8)]
+
+
+def test_stream_mart_restart_equals_batch_build(spark):
+    from salesmart.operators import build as bd
+    from salesmart.schemas import FACT_SCHEMA
+    work = run_dir(spark, "stream_mart")
+    arrivals = work + "/arrivals"
+    base = {f.name: None for f in FACT_SCHEMA.fields}
+
+    def fact_rows(i, specs):
+        out = []
+        for j, (day, model, series, cnt) in enumerate(specs):
+            d = dict(base, rslt_id=i * 100 + j, proc_dt=day, proc_ym=day[:6], mkt_div_org_id="7",
+                     mkt_div_org_nm="Capital Office", eqp_mdl_cd=model, eqp_mdl_petnm_2=series,
+                     usim_indpnd_svc_yn="N", old_eqp_yn="N", eqp_chg_rslt_cnt=cnt, data_shr_cd="1",
+                     spcl_eqp_cl_nm="1", tblt_exclsv_cl_cd="1", second_device_nm="1",
+                     load_dtm=dt.datetime(2026, 1, 5 + i))
+            out.append(tuple(d[f.name] for f in FACT_SCHEMA.fields))
+        return out
+
+    batches = [[("20260103", "M1", "Nova N26", 2), ("20260104", "M2", "Orbit 17", 1)],
+               [("20260103", "M1", "Nova N26", -2), ("20251230", "M2", "Orbit 17", 4)],
+               [("20260104", "M2", "Orbit 17", 3), ("20251230", "M1", "Nova N26", 1)]]
+    masters = dict(
+        model_master=spark.createDataFrame([("M1", "NV_256G", dt.datetime(2025, 1, 1), "N")],
+                                           "eqp_mdl_cd string, eqp_mdl_nm string, audit_dtm timestamp, del_flag string"),
+        color_master=spark.createDataFrame([("M1", "CL01", "N")], "eqp_mdl_cd string, color_cd string, del_flag string"),
+        color_codes=spark.createDataFrame([("CL01", "Frost White")], "color_cd string, color_nm string"),
+        storage_codes=spark.createDataFrame([], "eqp_mdl_cd string, storage string"),
+        device_rules=spark.createDataFrame([(1, "Nova26", "eqp_mdl_petnm_2", "%N26%")],
+                                           "rule_no int, device_group string, field string, pattern string"))
+    table = fs.open_stream_mart(spark, work + "/mart")
+    for i, b in enumerate(batches[:2]):
+        spark.createDataFrame(fact_rows(i, b), FACT_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+    inputs = bd.BuildInputs(fact=fs.fact_stream(spark, arrivals, 1), **masters)
+    fs.mart_from_stream(spark, inputs.fact, inputs, table, work + "/ckpt").awaitTermination()
+    spark.createDataFrame(fact_rows(2, batches[2]), FACT_SCHEMA).coalesce(1).write.mode("append").parquet(arrivals)
+    fs.mart_from_stream(spark, fs.fact_stream(spark, arrivals, 1), inputs, table, work + "/ckpt").awaitTermination()
+
+    everything = spark.createDataFrame([r for i, b in enumerate(batches) for r in fact_rows(i, b)], FACT_SCHEMA)
+    want = Counter(tuple(r) for r in bd.mart_build(bd.BuildInputs(fact=everything, **masters)).collect())
+    got = Counter(tuple(r) for r in table.read().collect())
+    assert got == want
+    zero = [r for r in table.read().collect() if r.exec_dt == "20260103"]
+    assert len(zero) == 1 and zero[0].sales_cnt == 0   # a grain netting to zero stays
