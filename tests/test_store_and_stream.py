@@ -149,3 +149,19 @@ def test_stream_mart_restart_equals_batch_build(spark):
     assert got == want
     zero = [r for r in table.read().collect() if r.exec_dt == "20260103"]
     assert len(zero) == 1 and zero[0].sales_cnt == 0   # a grain netting to zero stays
+
+
+def test_full_load_refuses_when_a_source_is_missing(spark, root_dir):
+    import os
+    from salesmart.plans import maintenance as mt
+    from salesmart.sources.tables import Sources
+    src_dir = os.path.join(root_dir, "sf0.001")
+    partial = run_dir(spark, "partial_sources")
+    for name in ("line_results", "model_master", "color_master", "color_codes", "device_rules"):
+        spark.read.parquet(f"{src_dir}/{name}.parquet").write.parquet(f"{partial}/{name}.parquet")
+    table = mt.open_mart(spark, run_dir(spark, "refused"))
+    mt.adopt_mart(table, Sources(src_dir).mart(spark))
+    before = table.snapshot()
+    with pytest.raises(RuntimeError, match="storage_codes"):
+        mt.full_load(spark, Sources(partial), table)
+    assert table.snapshot() == before
