@@ -219,3 +219,12 @@ def test_smoke_probe_reports_missing_and_empty_sources(spark, root_dir):
              "missing": "/nonexistent/folder/missing.parquet", "empty": empty}
     got = {r.source: r.ok for r in smoke_probe(spark, paths, read_table).collect()}
     assert got == {"model_master": True, "missing": False, "empty": False}
+
+
+def test_month_spine_with_reference_month(spark):
+    mart = spark.createDataFrame([("202608",)], "exec_ym string")
+    rows = [(r.ym, r.recent) for r in cal.month_spine(mart, ref_ym="202412").orderBy("ym").collect()]
+    assert rows[0] == ("202312", False) and rows[-2:] == [("202411", True), ("202412", True)]
+    assert len(rows) == 13
+    latest = [(r.ym, r.recent) for r in cal.month_spine(mart).orderBy("ym").collect()]
+    assert latest[0] == ("202501", False) and latest[-1] == ("202608", True) and len(latest) == 20
