@@ -99,8 +99,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    _parser().parse_args(argv)          # usage errors and --help before any session starts
     spark = SparkSession.builder.appName("salesmart").getOrCreate()
-    print(json.dumps(run(spark, sys.argv[1:] if argv is None else argv)))
+    print(json.dumps(run(spark, argv)))
 
 
 if __name__ == "__main__":
