@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,14 +26,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Written tables, stream checkpoints and lineage cuts go below it.  The
-    library never invents a machine-local folder: an unset setting is an error.
+    Written tables, stream checkpoints and lineage cuts go below it.  A local session, whose
+    driver and executor are one process, gets a scratch folder when the setting is missing; on a
+    cluster a machine-local folder would lose data, so there an unset setting is an error.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
