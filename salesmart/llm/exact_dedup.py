@@ -22,6 +22,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # A run ends when its input does, so stores close after their task and leave only the shared copy.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
