@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, mixing, private_data
+from salesmart.llm import byte_pairs, exact_dedup, mixing, private_data, token_counts
+from salesmart.llm.byte_level import Vocabulary
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -23,10 +26,32 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.words_taken(mixing.mix_sources(_documents(spark, sf_dir)))
 
 
+def _of_kind(kind: str) -> Column:
+    return F.filter("base", lambda s: s["kind"] == kind)
+
+
 def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in each document: counts per kind and the places of all spans."""
     found = private_data.find_private_data(_documents(spark, sf_dir))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in private_data.KINDS]
+    counts = [F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(private_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         private_data.span_text(F.col("spans")).alias("spans"))
+
+
+def _vocabulary(name: str, folder: str | None) -> Vocabulary:
+    return Vocabulary.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over a model's context limit."""
+    counted = token_counts.with_token_counts(_documents(spark, sf_dir), _vocabulary("byte_bpe_50k.json", tokenizers))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of each document, encoded and decoded again, as digests."""
+    vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers)
+    encoded = byte_pairs.encode_documents(_documents(spark, sf_dir), vocabulary)
+    return byte_pairs.decode_documents(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
