@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.byte_level import SPLIT_PATTERN, Vocabulary
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 WORDS = regex.compile(SPLIT_PATTERN)
 END = b"\xff"  # occurs in no UTF-8 text
 
