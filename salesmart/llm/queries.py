@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_pairs, exact_dedup, mixing, private_data, token_counts
+from salesmart.llm import (
+    byte_pairs, exact_dedup, language, mixing, private_data, token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
 
 
@@ -55,3 +56,16 @@ def encoded_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None =
     encoded = byte_pairs.encode_documents(_documents(spark, sf_dir), vocabulary)
     return byte_pairs.decode_documents(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, sf_dir).select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
+    profiles = language.learn_profiles(docs.filter("not held_out"))
+    return language.identify(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return vector_search.top_scores(rows, rows.filter("vec_id % 100 = 0"), 10)
