@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    byte_pairs, exact_dedup, language, mixing, private_data, token_counts, vector_search)
+    byte_pairs, exact_dedup, language, main_text, mixing, private_data, token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
 
 
@@ -69,3 +69,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     rows = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")
     return vector_search.top_scores(rows, rows.filter("vec_id % 100 = 0"), 10)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    pages = main_text.with_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
