@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    byte_pairs, exact_dedup, language, main_text, mixing, private_data, token_counts, vector_search)
+    byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
 
 
@@ -75,3 +75,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of each web page and its length."""
     pages = main_text.with_main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates_by_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir), near_duplicates.Similarity(words=4, percent=85))
