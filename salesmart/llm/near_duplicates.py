@@ -28,7 +28,7 @@ COMMON = 100_000  # most common shingles that go last in the order; it affects s
 COMMON_SEEN = 3
 BUFFER = 2_000_000
 CELL = 1024  # longer lists are split into pairs of cells
-BINS = ((512, 64), (4096, 512), (1 << 62, 4096))  # histogram bins by set size
+BINS = ((128, 128), (512, 512), (2048, 2048), (1 << 62, 4096))  # histogram bins by set size
 
 
 @dataclass(frozen=True)
@@ -125,9 +125,9 @@ class _Filed:
         self.node = np.array([m["node"] for m in members], dtype=np.int64)
         self.size = np.array([m["n_shingles"] for m in members], dtype=np.int64)
         self.component = np.array([m["component"] for m in members], dtype=np.int64)
-        histograms = [np.frombuffer(m["histogram"], dtype=np.uint8).astype(np.int32) for m in members]
+        histograms = [np.frombuffer(m["histogram"], dtype=np.uint8).astype(np.int16) for m in members]
         self.bins = np.array([len(h) for h in histograms])
-        self.folded = {b: np.array([h.reshape(-1, b).sum(0) if len(h) >= b else np.zeros(b, np.int32) for h in histograms])
+        self.folded = {b: np.array([h.reshape(-1, b).sum(0) if len(h) >= b else np.zeros(b, np.int16) for h in histograms])
                        for b in np.unique(self.bins)}
         self.percent = similar.percent
 
