@@ -118,9 +118,9 @@ def date_parts(exec_dt: str | Column) -> dict[str, Column]:
     d = to_date(exec_dt)
     s = col(exec_dt)
     return {
-        "exec_year": F.substring(s, 1, 4).cast("int"),
-        "exec_month": F.substring(s, 5, 2).cast("int"),
-        "exec_day": F.substring(s, 7, 2).cast("int"),
+        "exec_year": F.substring(s, 1, 4).try_cast("int"),
+        "exec_month": F.substring(s, 5, 2).try_cast("int"),
+        "exec_day": F.substring(s, 7, 2).try_cast("int"),
         "exec_dow": F.date_format(d, "EEEE"),
         "exec_dow_idx": (F.weekday(d) + 1).cast("bigint"),
     }

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -237,17 +237,10 @@ def to_mart_layout(df: DataFrame) -> DataFrame:
 
 
 def mart_build(inputs: BuildInputs, since_ym: str | None = DEFAULT_SINCE_YM,
-               months: Sequence[str] | None = None, observation: Observation | None = None) -> DataFrame:
-    """Mart rows built from the raw fact (lazy; nothing is written).
-
-    With ``observation``, the total of the unpivoted counts is recorded while the
-    rows are built (``source_cnt``), so a writer can reconcile without a second scan.
-    """
+               months: Sequence[str] | None = None) -> DataFrame:
+    """Mart rows built from the raw fact (lazy; nothing is written)."""
     rules = DeviceRules.from_df(inputs.device_rules)
-    unpivoted = activation_unpivot(inputs.fact, since_ym, months)
-    if observation is not None:
-        unpivoted = unpivoted.observe(observation, F.coalesce(F.sum("cnt"), F.lit(0)).alias("source_cnt"))
-    return mart_rows(unpivoted, model_dimension(inputs), rules)
+    return mart_rows(activation_unpivot(inputs.fact, since_ym, months), model_dimension(inputs), rules)
 
 
 def source_totals(fact: DataFrame) -> Column:

@@ -112,7 +112,7 @@ def movers(rf: ReportFrame) -> DataFrame:
     per_hq = pick(diffs.withColumn("subject", F.col("hq")), "hq", "hq", "device_group",
                   [F.col("cur").desc(), group_rank(), F.col("device_group")])
     per_group = pick(diffs.withColumn("subject", F.col("device_group")), "group", "device_group", "hq",
-                     [F.col("cur").desc(), hq_rank, F.col("hq")])
+                     [hq_rank, F.col("hq")])
     totals = (diffs.groupBy("hq").agg(F.sum("diff").cast("bigint").alias("diff"))
                    .withColumn("subject", F.lit(ALL)))
     overall = pick(totals, "all", ALL, "hq", [hq_rank, F.col("hq")])

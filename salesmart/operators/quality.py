@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AGREE_TYPES, CHANNELS, FALLBACK_GROUP
-from ..functions.expr import any_of, date_text, pct, to_date, utc_date
+from ..functions.expr import any_of, date_text, to_date, utc_date
 from ..functions.joins import broadcast_if_small
 from ..functions.rules import DeviceRules
 from ..schemas import COUNT_COLUMNS, ELIGIBILITY_FLAGS, MART_SCHEMA, REQUIRED_MART_COLUMNS
@@ -45,8 +45,8 @@ def fill_rate(mart: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("rows_total"),
                      F.count_if(storage_ok).alias("storage_filled"),
                      F.count_if(F.col("ext_dim_1").isNotNull()).alias("color_filled"))
-                .withColumn("sto_pct", pct("storage_filled", "rows_total"))
-                .withColumn("clr_pct", pct("color_filled", "rows_total")))
+                .withColumn("sto_pct", F.bround(F.col("storage_filled") * 100.0 / F.col("rows_total"), 1))
+                .withColumn("clr_pct", F.bround(F.col("color_filled") * 100.0 / F.col("rows_total"), 1)))
 
 
 def duplicate_keys(model_master: DataFrame, color_master: DataFrame, color_codes: DataFrame) -> DataFrame:

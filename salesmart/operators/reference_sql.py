@@ -272,8 +272,8 @@ FILL_RATE = f"""
 SELECT exec_ym, device_group, count(*) AS rows_total,
        count(*) FILTER (WHERE storage IS NOT NULL AND storage <> '') AS storage_filled,
        count(*) FILTER (WHERE ext_dim_1 IS NOT NULL) AS color_filled,
-       {_pct("count(*) FILTER (WHERE storage IS NOT NULL AND storage <> '')", "count(*)")} AS sto_pct,
-       {_pct("count(*) FILTER (WHERE ext_dim_1 IS NOT NULL)", "count(*)")} AS clr_pct
+       round_even(count(*) FILTER (WHERE storage IS NOT NULL AND storage <> '') * CAST(100 AS DOUBLE) / count(*), 1) AS sto_pct,
+       round_even(count(*) FILTER (WHERE ext_dim_1 IS NOT NULL) * CAST(100 AS DOUBLE) / count(*), 1) AS clr_pct
 FROM device_mart GROUP BY 1, 2"""
 
 DUPLICATE_KEYS = f"""WITH {_MODEL_LATEST}
@@ -692,10 +692,10 @@ picks AS (
          row_number() OVER (PARTITION BY hq ORDER BY diff ASC, cur DESC, gpos, device_group) FROM dd
   UNION ALL
   SELECT 'group', device_group, 'up', hq, diff,
-         row_number() OVER (PARTITION BY device_group ORDER BY diff DESC, cur DESC, hpos, hq) FROM dd
+         row_number() OVER (PARTITION BY device_group ORDER BY diff DESC, hpos, hq) FROM dd
   UNION ALL
   SELECT 'group', device_group, 'down', hq, diff,
-         row_number() OVER (PARTITION BY device_group ORDER BY diff ASC, cur DESC, hpos, hq) FROM dd
+         row_number() OVER (PARTITION BY device_group ORDER BY diff ASC, hpos, hq) FROM dd
   UNION ALL
   SELECT 'all', '__ALL__', 'up', hq, diff, row_number() OVER (ORDER BY diff DESC, hpos, hq) FROM t
   UNION ALL

@@ -8,7 +8,6 @@ recompute their blocks from the lineage (one scan and one aggregation).
 
 from __future__ import annotations
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.rules import DeviceRules, HqRules
 from ..operators.context import release_frame, release_shared
 from ..operators.normalise import mart_normalise
-from ..sources.tables import Sources, stored_bytes
+from ..sources.tables import Sources
 
 _NORMALISED: dict[tuple, DataFrame] = {}
 _RULES: dict[tuple, object] = {}
@@ -40,18 +39,11 @@ def device_rules(spark: SparkSession, src: Sources) -> DeviceRules:
     return _RULES[key]
 
 
-# Stored (compressed) mart bytes per cached partition of the normalised mart.  The
-# reporting grain is coarser than the stored grain, so cached partitions stay small.
-STORED_BYTES_PER_PARTITION = 64 * 1024 * 1024
-
-
 def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
     """The normalised mart of ``src``, loaded once and kept persisted.
 
-    The cached partition count follows the stored size of the mart, so report
-    blocks scan a handful of partitions on small marts and stay parallel on
-    large ones.  For a maintained mart the cache is keyed by snapshot version,
-    so a refresh or backfill is picked up by the next report.
+    The cache is keyed by the snapshot version of a maintained mart, else by the size and
+    time of the stored files, so the next report picks up any change of the mart.
     """
     key = _key(spark, src.mart_version(spark), src.path("hq_rules"))
     if key not in _NORMALISED:
@@ -60,9 +52,7 @@ def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
         for old in [k for k in _NORMALISED if k[:2] == key[:2] and k[2].split("@")[0] == table and k != key]:
             release_frame(_NORMALISED.pop(old))
         norm = mart_normalise(src.mart(spark), hq_rules(spark, src))
-        stored = src.mart_table or src.path("device_mart")
-        parts = max(1, math.ceil(stored_bytes(spark, stored) / STORED_BYTES_PER_PARTITION))
-        _NORMALISED[key] = norm.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        _NORMALISED[key] = norm.persist(StorageLevel.MEMORY_AND_DISK)
     return _NORMALISED[key]
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import MART_SCHEMA, TABLE_SCHEMAS
+from ..schemas import MART_SCHEMA, REQUIRED_MART_COLUMNS, TABLE_SCHEMAS
 from .store import PartitionedTable
 
 
@@ -38,13 +38,15 @@ class Sources:
 
     def mart(self, spark: SparkSession) -> DataFrame:
         if self.mart_table is None:
-            return self.read(spark, "device_mart")
+            stored = spark.read.parquet(self.path("device_mart"))
+            # Under the declared schema an absent column would read as NULL, text counts fail.
+            return self.read(spark, "device_mart") if _as_declared(stored) else stored
         return self._maintained(spark).read()
 
     def mart_version(self, spark: SparkSession) -> str:
-        """Identity of the mart contents: the path, plus the snapshot version of a maintained table."""
+        """Identity of the mart contents: the path, plus snapshot version or state of the files."""
         if self.mart_table is None:
-            return self.path("device_mart")
+            return f"{self.path('device_mart')}@{stored_state(spark, self.path('device_mart'))}"
         return f"{self.mart_table}@{self._maintained(spark).version()}"
 
     def _maintained(self, spark: SparkSession) -> PartitionedTable:
@@ -59,10 +61,16 @@ def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataF
     return reader.parquet(path)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes a table occupies on its file system (a metadata call; no data is read)."""
+def _as_declared(mart: DataFrame) -> bool:
+    types = dict(mart.dtypes)
+    return all(types.get(f.name) == f.dataType.simpleString() for f in MART_SCHEMA.fields
+               if f.name in REQUIRED_MART_COLUMNS or f.name in types)
+
+
+def stored_state(spark: SparkSession, path: str) -> str:
+    """Size and latest modification time of a table's files (a metadata call; no data is read)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
+    changed = max((f.getModificationTime() for f in fs.listStatus(hpath)), default=0)
+    return f"{fs.getContentSummary(hpath).getLength()}-{changed}"

@@ -46,14 +46,16 @@ def fact_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 
 def merge_add(table: PartitionedTable, delta: DataFrame, keys: Sequence[str], sums: Sequence[str],
-              batch_id: int, finish=None) -> None:
+              stream: str, batch_id: int, finish=None) -> None:
     """Add ``delta``'s sums to the stored rows with the same keys (insert new keys).
 
     Only partitions that ``delta`` touches are read and rewritten; the snapshot
-    records ``batch_id`` so a replayed batch is a no-op.
+    records ``batch_id`` under ``stream``, the checkpoint that numbers the batches, so a
+    replayed batch is a no-op and streams feeding one table don't hide each other's.
     """
     base = table.snapshot()
-    if batch_id <= base.get("meta", {}).get("last_batch", -1):
+    done = base.get("meta", {}).get("last_batches", {})
+    if batch_id <= done.get(stream, -1):
         return
     delta = delta.persist()
     try:
@@ -66,7 +68,7 @@ def merge_add(table: PartitionedTable, delta: DataFrame, keys: Sequence[str], su
         if finish is not None:
             merged = finish(merged)
         table.replace_partitions(merged, values=touched, compact=False,
-                                 meta={"last_batch": batch_id})
+                                 meta={"last_batches": {**done, stream: batch_id}})
     finally:
         delta.unpersist()
 
@@ -90,7 +92,7 @@ def mart_from_stream(spark: SparkSession, stream: DataFrame, inputs: BuildInputs
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         built = mart_rows(activation_unpivot(batch, since_ym), dim, rules)
         delta = built.select(*keys, "exec_ym", "sales_cnt")
-        merge_add(table, delta, keys, ["sales_cnt"], batch_id, finish)
+        merge_add(table, delta, keys, ["sales_cnt"], checkpoint, batch_id, finish)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -114,7 +116,7 @@ def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: Part
             return merged.select("proc_dt", "scrb_type", "total", "ontime",
                                  (F.col("total") - F.col("ontime")).cast("bigint").alias("late"), "proc_month")
 
-        merge_add(table, delta, keys, ["total", "ontime"], batch_id, finish)
+        merge_add(table, delta, keys, ["total", "ontime"], checkpoint, batch_id, finish)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -75,9 +75,9 @@ def test_compaction_keeps_every_row(spark):
 def test_merge_add_replay_is_a_no_op(spark):
     t = table(spark, "merge")
     delta = spark.createDataFrame([("a", 2, "202601"), ("b", -1, "202602")], SCHEMA)
-    fs.merge_add(t, delta, ["k"], ["v"], batch_id=0)
-    fs.merge_add(t, delta, ["k"], ["v"], batch_id=0)
-    fs.merge_add(t, spark.createDataFrame([("a", 3, "202601"), ("b", 1, "202602")], SCHEMA), ["k"], ["v"], 1)
+    fs.merge_add(t, delta, ["k"], ["v"], "s", 0)
+    fs.merge_add(t, delta, ["k"], ["v"], "s", 0)
+    fs.merge_add(t, spark.createDataFrame([("a", 3, "202601"), ("b", 1, "202602")], SCHEMA), ["k"], ["v"], "s", 1)
     assert rows(t) == [("a", 5, "202601"), ("b", 0, "202602")]   # a key netting to zero stays
 
 
