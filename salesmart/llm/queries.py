@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, token_counts, vector_search)
+    byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, repeated_passages,
+    token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
 
 
@@ -80,3 +81,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_by_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir), near_duplicates.Similarity(words=4, percent=85))
+
+
+def new_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier documents hold."""
+    left = repeated_passages.without_repeated_passages(_documents(spark, sf_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
