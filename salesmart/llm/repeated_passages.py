@@ -1,10 +1,12 @@
 """Cut passages out of texts that an earlier text already holds.
 
-Suffixes are sorted in buckets: all 50-byte strings that are equal share the smallest hash of their
-short substrings, which names their bucket.  Neighbours in a bucket's suffix order whose common prefix
-reaches the passage length form an interval, the group of all occurrences of one repeat.  A repeat that
-every occurrence continues to the left belongs to the one a byte earlier, so runs of them leave a bucket
-as one span.
+Texts are cut into segments: runs of 50-byte strings that share the smallest hash of their short
+substrings, which is the segment's key.  Equal strings have equal keys, so a repeat can only lie between
+segments of one key.  A segment that an earlier text holds as it is goes as a whole.  The segments that
+are left under a key are compared by an enhanced suffix array: a stack scan over its common prefixes
+gives the intervals of the prefix tree, and those whose occurrences differ in the byte before them are
+the maximal repeats, each with all its occurrences.  Keys with very many segments are cut again, string
+by string, and never meet in one task.
 """
 
 from __future__ import annotations
@@ -14,80 +16,163 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.shingles import mix
+from salesmart.llm.workspace import Workspace
 
 LENGTH = 50
 GRAM = 16
-BUCKET_BYTES = 1 << 20  # of text; its suffixes take some hundred times that while they are sorted
+SEGMENT = 2 * LENGTH - GRAM  # most bytes of a segment
+BUCKET_BYTES = 1 << 20  # of segments; their suffixes take some fifty times that while they are sorted
+CROWD = 5_000  # segments of a key beyond which it is cut again; both ways give the same spans
 
 
-def segments(data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Smallest hash, first and end byte of each run of LENGTH-byte strings with that hash."""
+def segments(data: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first and end byte of the segments of a text."""
     if len(data) < LENGTH:
-        return
-    grams = np.zeros(len(data) - GRAM + 1, dtype=np.uint64)
-    for i in range(GRAM):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    grams = np.zeros(len(data) - gram + 1, dtype=np.uint64)
+    for i in range(gram):
         grams = grams * np.uint64(0x100000001B3) + data[i:i + len(grams)]
     least = mix(grams)
-    width, wanted = 1, LENGTH - GRAM + 1
+    width, wanted = 1, LENGTH - gram + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    edges = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1], [True])))
-    keys = least[edges[:-1]].view(np.int64).tolist()
-    yield from ((key, a, b + LENGTH - 1) for key, a, b in zip(keys, edges[:-1].tolist(), edges[1:].tolist()))
+    starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    runs = np.diff(np.append(starts, len(least)))
+    parts = -(-runs // wanted)
+    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts = np.repeat(starts, parts) + nth * wanted
+    ends = np.append(starts[1:], len(least)) + LENGTH - 1
+    return least[starts].view(np.int64), starts, ends
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            raw = (text or "").encode()
-            found = list(segments(np.frombuffer(raw, dtype=np.uint8))) if doc_id is not None else []
-            if found:
-                keys, starts, ends = zip(*found)
-                yield pa.RecordBatch.from_pydict({
-                    "key": pa.array(keys, pa.int64()), "doc_id": pa.array([doc_id] * len(keys), pa.int64()),
-                    "at": pa.array(starts, pa.int64()), "segment": pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.binary())})
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            raw = text.as_py().encode()
+            keys, starts, ends = segments(np.frombuffer(raw, dtype=np.uint8))
+            same = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())),
+                               np.uint64, len(keys))
+            yield pa.RecordBatch.from_pydict({
+                "key": pa.array(keys), "same": pa.array(same.view(np.int64)), "doc_id": pa.array(np.full(len(keys), doc_id)),
+                "begin": pa.array(starts.astype(np.int32)), "end": pa.array(ends.astype(np.int32))})
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted segments of each text."""
+    for batch in batches:
+        for doc_id, text, wanted in zip(*(batch.column(i) for i in range(3))):
+            raw, rows = text.as_py().encode(), pa.Table.from_struct_array(wanted.values)
+            pieces = [raw[a:b] for a, b in zip(rows["begin"].to_pylist(), rows["end"].to_pylist())]
+            yield from rows.select(["key", "same", "crowded", "begin"]).append_column(
+                "doc_id", pa.array([doc_id.as_py()] * len(pieces), pa.int64())).append_column(
+                "segment", pa.array(pieces, pa.binary())).combine_chunks().to_batches()
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every 50-byte string of the segments, by its hash."""
+    for batch in batches:
+        for doc_id, begin, raw in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            at = range(len(raw) - LENGTH + 1)
+            yield pa.RecordBatch.from_pydict({
+                "high": pa.array([xxhash.xxh3_64_intdigest(raw[i:i + LENGTH]) - (1 << 63) for i in at], pa.int64()),
+                "low": pa.array([xxhash.xxh64_intdigest(raw[i:i + LENGTH]) - (1 << 63) for i in at], pa.int64()),
+                "doc_id": pa.array([doc_id] * len(at), pa.int64()), "begin": pa.array([begin + i for i in at], pa.int32())})
+
+
+def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
+    """First and last place and prefix length of each interval of at least LENGTH common bytes;
+    ``common`` holds the common prefix of each suffix with the one before it."""
+    stack: list[tuple[int, int]] = []
+    for i, n in enumerate([*common, 0]):
+        opened = i - 1
+        while stack and stack[-1][1] > n:
+            opened, length = stack.pop()
+            yield opened, i - 1, length
+        if n >= LENGTH and (not stack or stack[-1][1] < n):
+            stack.append((opened, n))
+
+
+def maximal_repeats(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Piece and place of all occurrences, and length, of each repeat of at least LENGTH bytes that can't
+    be extended to either side without losing one of them."""
+    sizes = np.array([len(p) for p in pieces])
+    data = np.frombuffer(b"".join(pieces) + bytes(SEGMENT), dtype=np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    place = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts = np.flatnonzero(place <= sizes[piece] - LENGTH)
+    left = sizes[piece[starts]] - place[starts]
+    suffixes = np.where(np.arange(SEGMENT) < left[:, None], np.lib.stride_tricks.sliding_window_view(data, SEGMENT)[starts], np.uint8(0))
+    order = np.argsort(suffixes.view(f"S{SEGMENT}")[:, 0], kind="stable")
+    suffixes, starts, left = suffixes[order], starts[order], left[order]
+    differ = suffixes[1:] != suffixes[:-1]
+    common = np.where(differ.any(1), differ.argmax(1), SEGMENT)
+    common = np.concatenate(([0], np.minimum(common, np.minimum(left[1:], left[:-1]))))
+    before = np.where(place[starts] > 0, data[starts - 1], 0)
+    changes = np.cumsum(np.concatenate(([True], (before[1:] != before[:-1]) | (before[1:] == 0))))
+    near = np.flatnonzero((common >= LENGTH) | (np.append(common[1:], 0) >= LENGTH))
+    for a, b, length in prefix_intervals(common[near].tolist()):
+        a, b = near[a], near[b]
+        if changes[b] > changes[a]:
+            yield piece[starts[a:b + 1]], place[starts[a:b + 1]], length
 
 
 def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Spans of a bucket's texts that start with a string of an earlier text."""
-    data = np.frombuffer(b"".join(bucket["segment"]), dtype=np.uint8)
-    sizes = bucket["segment"].map(len).to_numpy()
-    inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    row = np.repeat(np.arange(len(bucket)), sizes)
-    starts = np.flatnonzero(inside <= sizes[row] - LENGTH)
-    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]).view(f"S{LENGTH}")[:, 0]
-    order = np.argsort(suffixes, kind="stable")
-    opens = np.concatenate(([True], suffixes[order][1:] != suffixes[order][:-1]))
-    doc = bucket["doc_id"].to_numpy()[row[starts[order]]]
-    first = np.minimum.reduceat(doc, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    hits = np.sort(starts[order[doc > first]])
-    new = np.concatenate(([True], (np.diff(hits) > 1) | (row[hits[1:]] != row[hits[:-1]]))) if len(hits) else np.empty(0, bool)
-    begin, last = hits[new], hits[np.append(np.flatnonzero(new)[1:] - 1, len(hits) - 1)] if len(hits) else hits
-    at = bucket["at"].to_numpy()[row[begin]]
-    return pd.DataFrame({"doc_id": bucket["doc_id"].to_numpy()[row[begin]], "begin": at + inside[begin],
-                         "end": at + inside[last] + LENGTH})
-
-
-def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Spans of a bucket's segments that an earlier text holds."""
+    kinds = bucket.drop_duplicates(["key", "same"]).reset_index(drop=True)
+    doc_id, found = kinds["doc_id"].to_numpy(), [np.empty((0, 3), np.int64)]
+    for piece, place, length in maximal_repeats(kinds["segment"].tolist()):
+        later = doc_id[piece] > doc_id[piece].min()
+        found.append(np.column_stack((piece[later], place[later], place[later] + length)))
+    spans = pd.DataFrame(np.concatenate(found), columns=["kind", "from", "to"])
+    spans = spans.join(kinds[["key", "same"]], on="kind").merge(bucket[["key", "same", "doc_id", "begin"]], on=["key", "same"])
+    return pd.DataFrame({"doc_id": spans["doc_id"], "begin": spans["begin"] + spans["from"], "end": spans["begin"] + spans["to"]})
+
+
+def _repeated_spans(texts: DataFrame, work: Workspace, crowd: int) -> DataFrame:
+    """doc_id, begin and end of spans that cover all bytes to remove; they may overlap."""
+    key, same = Window.partitionBy("key"), Window.partitionBy("key", "same")
+    rows = "key long, same long, doc_id long, begin int, end int"
+    met = (texts.mapInArrow(_cut, rows).withColumn("first", F.min("doc_id").over(same))
+           .withColumn("kinds", F.count(F.when(F.col("doc_id") == F.col("first"), 1)).over(key))
+           .withColumn("alike", F.min("same").over(key) == F.max("same").over(key))
+           .filter("doc_id > first or not alike"))
+    met = work.save(met.select("key", "same", "doc_id", "begin", "end", (F.col("doc_id") > F.col("first")).alias("gone"),
+                               (F.col("kinds") > crowd).alias("crowded")), "segments")
+    wanted = work.save(met.filter("not gone").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "same", "crowded", "begin", "end")).alias("wanted")), "wanted")
+    read = work.save(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        _read, "key long, same long, crowded boolean, begin int, doc_id long, segment binary"), "read")
+
+    compared = read.filter("not crowded")
+    buckets = compared.agg(F.coalesce(F.sum(F.octet_length("segment")), F.lit(0))).first()[0] // BUCKET_BYTES + 1
+    spans = "doc_id long, begin long, end long"
+    compared = compared.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInPandas(repeats, spans)
+    strings = read.filter("crowded").select("doc_id", "begin", "segment").mapInArrow(
+        _strings, "high long, low long, doc_id long, begin int")
+    strings = strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("high", "low"))).filter("doc_id > first")
+    return (met.filter("gone").select("doc_id", "begin", "end").union(compared)
+            .union(strings.select("doc_id", "begin", F.col("begin") + LENGTH)))
+
+
+def without_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for every row of ``docs``.
 
     A byte goes if a 50-byte string that covers it also starts in a text with a smaller doc_id.  A null
     text counts as empty; texts under 50 bytes and rows without doc_id stay whole; rows that repeat a
-    doc_id lose the spans found in any of them.  An empty table gives no rows.
+    doc_id lose the spans found in any of them.  An empty table gives no rows.  Other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = size // BUCKET_BYTES + 1
-    spans = (texts.mapInArrow(_cut, "key long, doc_id long, at long, segment binary")
-             .groupBy(F.pmod(F.col("key"), F.lit(buckets)).alias("bucket"))
-             .applyInPandas(repeats, "doc_id long, begin long, end long")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")))
+    long_enough = texts.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    work = Workspace(docs.sparkSession, "repeated_passages")
+    spans = work.save(_repeated_spans(long_enough, work, crowd).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), "spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def remaining(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from salesmart.llm.repeated_passages import LENGTH, without_repeated_passages
+import pytest
+
+from salesmart.llm.repeated_passages import LENGTH, maximal_repeats, without_repeated_passages
 
 
 def removed(rows):
@@ -25,16 +27,27 @@ def removed(rows):
     return left
 
 
-def test_passages_of_earlier_texts_go(spark):
+@pytest.mark.parametrize("crowd", [5_000, 2])
+def test_passages_of_earlier_texts_go(spark, crowd):
     draw = random.Random(5)
     words = ["the", "é", "stone", "river", "of", "a", "\0", "\n"]
     passage = [" ".join(draw.choices(words, k=30)) for _ in range(6)]
     rows = [(i, " ".join(draw.choice(passage) if draw.random() < 0.3 else draw.choice(words) for _ in range(40)))
             for i in range(60)]
-    rows += [(60, None), (61, ""), (62, rows[3][1]), (63, "a" * 500), (64, "a" * 49), (65, "a" * 120)]
-    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    rows += [(60, None), (61, ""), (62, rows[3][1]), (63, "a" * 500), (64, "a" * 49), (65, "a" * 120),
+             (66, (passage[0] + " ") * 20), (67, "x" + (passage[0] + " ") * 9)]
+    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), crowd).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == removed(rows)
 
 
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+def test_maximal_repeats_hold_all_occurrences():
+    long, short = bytes(range(60, 120)), bytes(range(65, 117))
+    pieces = [b"1" + long + b"2", b"3" + long + b"4", b"5" + short + b"6", b"7" * 55]
+    found = {(n, tuple(sorted(zip(piece.tolist(), place.tolist())))) for piece, place, n in maximal_repeats(pieces)}
+    assert {(60, ((0, 1), (1, 1))), (52, ((0, 6), (1, 6), (2, 1)))} <= found
+    assert all(n >= LENGTH and len(places) > 1 for n, places in found)
+    assert {n for n, places in found if places[0][0] < 3} == {60, 52}
