@@ -60,8 +60,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())),
                                np.uint64, len(keys))
             yield pa.RecordBatch.from_pydict({
-                "key": pa.array(keys), "same": pa.array(same.view(np.int64)), "doc_id": pa.array(np.full(len(keys), doc_id)),
-                "begin": pa.array(starts.astype(np.int32)), "end": pa.array(ends.astype(np.int32))})
+                "doc_id": pa.array(np.full(len(keys), doc_id)), "span": pa.array(starts << 8 | ends - starts),
+                "key": pa.array(keys), "same": pa.array(same.view(np.int64))})
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +138,14 @@ def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
 def _repeated_spans(texts: DataFrame, work: Workspace, crowd: int) -> DataFrame:
     """doc_id, begin and end of spans that cover all bytes to remove; they may overlap."""
     key, same = Window.partitionBy("key"), Window.partitionBy("key", "same")
-    rows = "key long, same long, doc_id long, begin int, end int"
-    met = (texts.mapInArrow(_cut, rows).withColumn("first", F.min("doc_id").over(same))
+    met = (texts.mapInArrow(_cut, "doc_id long, span long, key long, same long").repartition("key")
+           .withColumn("first", F.min("doc_id").over(same))
            .withColumn("kinds", F.count(F.when(F.col("doc_id") == F.col("first"), 1)).over(key))
            .withColumn("alike", F.min("same").over(key) == F.max("same").over(key))
            .filter("doc_id > first or not alike"))
-    met = work.save(met.select("key", "same", "doc_id", "begin", "end", (F.col("doc_id") > F.col("first")).alias("gone"),
+    begin = F.shiftright("span", 8).cast("int")
+    end = begin + F.col("span").bitwiseAND(255).cast("int")
+    met = work.save(met.select("key", "same", "doc_id", begin.alias("begin"), end.alias("end"), (F.col("doc_id") > F.col("first")).alias("gone"),
                                (F.col("kinds") > crowd).alias("crowded")), "segments")
     wanted = work.save(met.filter("not gone").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "same", "crowded", "begin", "end")).alias("wanted")), "wanted")
