@@ -30,15 +30,20 @@ BUCKET_BYTES = 1 << 20  # of segments; their suffixes take some fifty times that
 CROWD = 5_000  # segments of a key beyond which it is cut again; both ways give the same spans
 
 
-def segments(data: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first and end byte of the segments of a text."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+def _grams(data: np.ndarray, gram: int) -> np.ndarray:
+    """Hash of the ``gram`` bytes from each place."""
     grams = np.zeros(len(data) - gram + 1, dtype=np.uint64)
     for i in range(gram):
         grams = grams * np.uint64(0x100000001B3) + data[i:i + len(grams)]
-    least = mix(grams)
-    width, wanted = 1, LENGTH - gram + 1
+    return mix(grams)
+
+
+def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first and end byte of the segments of a text."""
+    if len(data) < LENGTH:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    least = _grams(data, GRAM)
+    width, wanted = 1, LENGTH - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -107,6 +112,11 @@ def maximal_repeats(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarra
     piece = np.repeat(np.arange(len(pieces)), sizes)
     place = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     starts = np.flatnonzero(place <= sizes[piece] - LENGTH)
+    grams = _grams(data, LENGTH // 2)
+    _, same, count = np.unique(grams[starts] + mix(grams[starts + LENGTH // 2]), return_inverse=True, return_counts=True)
+    starts = starts[count[same] > 1]  # the others have no common prefix of this length
+    if not len(starts):
+        return
     left = sizes[piece[starts]] - place[starts]
     suffixes = np.where(np.arange(SEGMENT) < left[:, None], np.lib.stride_tricks.sliding_window_view(data, SEGMENT)[starts], np.uint8(0))
     order = np.argsort(suffixes.view(f"S{SEGMENT}")[:, 0], kind="stable")
