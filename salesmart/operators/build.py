@@ -27,7 +27,6 @@ from ..config import (
     DEFAULT_STORAGE_SERIES, MNO_DONORS,
 )
 from ..functions.expr import all_of, any_of, col, date_parts, like
-from ..functions.joins import broadcast_if_small
 from ..functions.rules import DeviceRules
 from ..schemas import COUNT_COLUMNS, ELIGIBILITY_FLAGS, MART_GRAIN, MART_SCHEMA
 from ..sources.tables import Sources
@@ -190,7 +189,7 @@ def extract_storage(fact: DataFrame, model_master: DataFrame, storage_codes: Dat
     """Storage per distinct (model code, series) of the fact."""
     pairs = fact.select("eqp_mdl_cd", "eqp_mdl_petnm_2").distinct()
     names = model_latest(model_master).select("eqp_mdl_cd", "eqp_mdl_nm")
-    dim = broadcast_if_small(names.join(code_storage(storage_codes), "eqp_mdl_cd", "full"))
+    dim = names.join(code_storage(storage_codes), "eqp_mdl_cd", "full")
     return (pairs.join(dim, "eqp_mdl_cd", "left")
                  .select("eqp_mdl_cd", "eqp_mdl_petnm_2", "eqp_mdl_nm",
                          storage_expr("code_storage", "eqp_mdl_nm", "eqp_mdl_petnm_2").alias("storage")))
@@ -200,7 +199,7 @@ def extract_storage(fact: DataFrame, model_master: DataFrame, storage_codes: Dat
 
 def mart_rows(unpivoted: DataFrame, dim: DataFrame, rules: DeviceRules) -> DataFrame:
     """Enrich unpivoted rows and sum them to the mart grain (56 columns)."""
-    enriched = (unpivoted.join(broadcast_if_small(dim), "eqp_mdl_cd", "left")
+    enriched = (unpivoted.join(dim, "eqp_mdl_cd", "left")
                 .select(
                     F.col("proc_dt").alias("exec_dt"),
                     F.col("proc_ym").alias("exec_ym"),

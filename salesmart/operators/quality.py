@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..config import AGREE_TYPES, CHANNELS, FALLBACK_GROUP
 from ..functions.expr import any_of, date_text, to_date, utc_date
-from ..functions.joins import broadcast_if_small
 from ..functions.rules import DeviceRules
 from ..schemas import COUNT_COLUMNS, ELIGIBILITY_FLAGS, MART_SCHEMA, REQUIRED_MART_COLUMNS
 from .build import eligibility, model_latest, source_totals, storage_expr
@@ -144,7 +143,7 @@ def storage_preview(fact: DataFrame, model_master: DataFrame, storage_codes: Dat
     versions = (model_master.where(F.col("del_flag") == F.lit("N"))
                             .select("eqp_mdl_cd", "eqp_mdl_nm"))
     listed = storage_codes.groupBy("eqp_mdl_cd").agg(F.max("storage").alias("code_storage"))
-    dim = broadcast_if_small(versions.join(listed, "eqp_mdl_cd", "left"))
+    dim = versions.join(listed, "eqp_mdl_cd", "left")
     out = (pairs.join(dim, "eqp_mdl_cd", "inner")
                 .select("eqp_mdl_petnm_2", "eqp_mdl_nm",
                         storage_expr("code_storage", "eqp_mdl_nm", "eqp_mdl_petnm_2").alias("storage_extracted"))
@@ -156,7 +155,7 @@ def storage_preview(fact: DataFrame, model_master: DataFrame, storage_codes: Dat
 
 def early_code_usage(fact: DataFrame, storage_codes: DataFrame, launch_ym: str = "202608") -> DataFrame:
     """Launch-reserved codes seen in the raw fact before their launch month."""
-    reserved = broadcast_if_small(storage_codes.select("eqp_mdl_cd").distinct())
+    reserved = storage_codes.select("eqp_mdl_cd").distinct()
     return (fact.where(F.col("proc_ym") < F.lit(launch_ym))
                 .join(reserved, "eqp_mdl_cd", "left_semi")
                 .groupBy("proc_ym", "eqp_mdl_cd", "eqp_mdl_petnm_2")
@@ -237,8 +236,7 @@ def fact_month_profile(fact: DataFrame, storage_codes: DataFrame, launch_ym: str
     of reserved codes are conditional counts over the same rows, so a quality run
     reads the (largest) table once for all of them.
     """
-    reserved = broadcast_if_small(storage_codes.select("eqp_mdl_cd").distinct()
-                                  .withColumn("reserved", F.lit(True)))
+    reserved = storage_codes.select("eqp_mdl_cd").distinct().withColumn("reserved", F.lit(True))
     ok = eligibility()
     arrival = utc_date("load_dtm")
     missed = ok & (((F.year(arrival) * 12 + F.month(arrival)) - _month_index_ym(F.col("proc_ym"))) >= 2)

@@ -135,6 +135,34 @@ def test_unpivot_types_and_eligibility(spark):
     assert got == [(1, "NEW", 2), (2, "MNO_PORT", -1), (3, "MVNO_PORT", 4), (4, "NEW", 1), (4, "UPGRADE", 5)]
 
 
+def test_mart_sums_equal_grains(spark):
+    day = dict(proc_dt="20260801", proc_ym="202608", eqp_mdl_petnm_2="Nova N26")
+    fact = _fact(spark, [
+        dict(day, rslt_id=1, new_010_rslt_cnt=2),
+        dict(day, rslt_id=2, new_010_rslt_cnt=3, eqp_chg_rslt_cnt=1),
+        dict(day, rslt_id=3, new_010_rslt_cnt=-5, agrmt_cl_nm="24 months"),
+        dict(day, rslt_id=4, new_010_rslt_cnt=9, second_device_nm="2"),
+        dict(day, rslt_id=5, mnp_in_rslt_cnt=4, bchg_biz_co_cd="RV2", eqp_mdl_cd="M9", eqp_mdl_petnm_2="Flip8"),
+    ])
+    inputs = bd.BuildInputs(
+        fact=fact,
+        model_master=spark.createDataFrame([("M1", "X_128", dt.datetime(2025, 1, 1), "N"), ("M1", "X_1TB", dt.datetime(2025, 2, 1), "N")],
+                                           "eqp_mdl_cd string, eqp_mdl_nm string, audit_dtm timestamp, del_flag string"),
+        color_master=spark.createDataFrame([("M1", "CL03", "N"), ("M1", "CL01", "N")],
+                                           "eqp_mdl_cd string, color_cd string, del_flag string"),
+        color_codes=spark.createDataFrame([("CL01", "Violet"), ("CL03", "Green")], "color_cd string, color_nm string"),
+        storage_codes=spark.createDataFrame([], "eqp_mdl_cd string, storage string"),
+        device_rules=spark.createDataFrame([(1, "Nova26", "eqp_mdl_petnm_2", "%N26%")],
+                                           "rule_no int, device_group string, field string, pattern string"))
+    got = {(r.scrb_type, r.agree_type, r.device_group, r.storage, r.ext_dim_1, r.sales_cnt, r.subscriber_cnt, r.exec_dow, r.exec_dow_idx)
+           for r in bd.mart_build(inputs).collect()}
+    saturday = ("Saturday", 6)
+    assert got == {("NEW", None, "Nova26", "1024", "Green", 5, 5, *saturday),
+                   ("UPGRADE", None, "Nova26", "1024", "Green", 1, 1, *saturday),
+                   ("NEW", "24 months", "Nova26", "1024", "Green", -5, -5, *saturday),
+                   ("MNO_PORT", None, "Etc", "256", None, 4, 4, *saturday)}
+
+
 def _norm_rows(spark, rows):
     return spark.createDataFrame(
         rows, "exec_dt string, exec_ym string, hq string, device_group string, sim_only string, scrb_type string, "
