@@ -29,6 +29,8 @@ COMMON_SEEN = 3
 BUFFER = 2_000_000
 CELL = 1024  # longer lists are split into pairs of cells
 BINS = ((128, 128), (512, 512), (2048, 2048), (1 << 62, 4096))  # histogram bins by set size
+WIDEST = BINS[-1][1]
+PLACES = np.array([1, 4, 16, 64], dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,18 @@ def _repeats(words: int):
 def _histogram(shingles: np.ndarray) -> bytes:
     bins = next(b for top, b in BINS if len(shingles) < top)
     counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bins, minlength=bins)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    counts = np.minimum(counts, _most(bins)).astype(np.uint8)
+    return (counts if bins == WIDEST else counts.reshape(-1, 4) @ PLACES).tobytes()
+
+
+def _most(bins: int) -> int:
+    """Where counts of a histogram end: four share a byte in all but the widest."""
+    return 255 if bins == WIDEST else 3
+
+
+def _counts(histogram: bytes) -> np.ndarray:
+    packed = np.frombuffer(histogram, dtype=np.uint8)
+    return (packed if len(packed) == WIDEST else (packed[:, None] // PLACES % 4).reshape(-1)).astype(np.int16)
 
 
 def filing_keys(shingles: np.ndarray, similar: Similarity, small: int, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -125,9 +138,10 @@ class _Filed:
         self.node = np.array([m["node"] for m in members], dtype=np.int64)
         self.size = np.array([m["n_shingles"] for m in members], dtype=np.int64)
         self.component = np.array([m["component"] for m in members], dtype=np.int64)
-        histograms = [np.frombuffer(m["histogram"], dtype=np.uint8).astype(np.int16) for m in members]
+        histograms = [_counts(m["histogram"]) for m in members]
         self.bins = np.array([len(h) for h in histograms])
-        self.folded = {b: np.array([h.reshape(-1, b).sum(0) if len(h) >= b else np.zeros(b, np.int16) for h in histograms])
+        self.folded = {b: np.array([np.minimum(h.reshape(-1, b).sum(0), _most(b)) if len(h) >= b else np.zeros(b, np.int64)
+                                   for h in histograms], dtype=np.int16)
                        for b in np.unique(self.bins)}
         self.percent = similar.percent
 
@@ -174,8 +188,8 @@ def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: s
 
     member = F.struct("node", "n_shingles", "histogram", "component")
     filed = (lists.select("list", F.explode("nodes").alias("node")).join(nodes, "node")
-             .groupBy("list").agg(F.collect_list(member).alias("members"), F.count_distinct("component").alias("parts"))
-             .filter("parts > 1").select("members"))
+             .groupBy("list").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("members"))
     return filed.mapInPandas(compare, "a long, b long").distinct()
 
 
