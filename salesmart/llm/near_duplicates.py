@@ -27,6 +27,7 @@ from salesmart.llm.workspace import Workspace
 COMMON = 100_000  # most common shingles that go last in the order; it affects speed, never results
 COMMON_SEEN = 3
 BUFFER = 2_000_000
+TREE_TURNS = 3  # searches for spanning trees before the search through all lists; they affect speed only
 CELL = 1024  # longer lists are split into pairs of cells
 BINS = ((128, 128), (512, 512), (2048, 2048), (1 << 62, 4096))  # histogram bins by set size
 WIDEST = BINS[-1][1]
@@ -193,6 +194,26 @@ def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: s
     return filed.mapInPandas(compare, "a long, b long").distinct()
 
 
+def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
+    """Lists that hold sets of several components."""
+    several = (lists.select("list", F.explode("nodes").alias("node")).join(parts, "node").groupBy("list")
+               .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high"))
+    return lists.join(several.select("list"), "list", "left_semi")
+
+
+def _with_hubs(lists: DataFrame, turn: int) -> DataFrame:
+    """Each set in one of its lists only, and with them one set of each such list that others reach too.
+
+    Sets that share most lists tend to pick the same one, so large groups are joined by few pairs.
+    """
+    order = F.xxhash64("list", F.lit(turn))
+    picked = (lists.select("list", F.explode("nodes").alias("node"))
+              .groupBy("node").agg(F.min_by("list", order).alias("list")).select("list", "node"))
+    hubs = lists.join(picked.select("list").distinct(), "list", "left_semi").select(
+        "list", F.get("nodes", F.pmod(order, F.size("nodes")).cast("int")).alias("node"))
+    return picked.union(hubs).groupBy("list").agg(F.collect_set("node").alias("nodes"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Pairs whose full sets are similar enough."""
     @F.pandas_udf("boolean")
@@ -249,19 +270,25 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
                   F.first("histogram").alias("histogram")))
     known = work.save(known.join(lists.select(F.explode("nodes").alias("node")).distinct(), "node"), "nodes")
 
-    compared = known.drop("doc_id").withColumn("component", F.col("node"))
-    pairs = work.save(_candidates(lists, compared, similar, "tree"), "tree-pairs")
-    sets = work.save(_shingles_of(texts, known.join(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "doc_id"), similar), "sets")
-    links = work.save(_linked(pairs, sets, similar), "tree-links")
-    parts = connected_components(links, work, "parts")
-
-    compared = (known.drop("doc_id").join(parts, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    more = _candidates(lists, compared, similar, "across").join(pairs, ["a", "b"], "left_anti")
-    more = work.save(_linked(more, sets, similar), "more-links")
-    if not more.isEmpty():
-        parts = connected_components(links.union(more), work, "all-parts")
+    parts, links = known.select("node", F.col("node").alias("component")), None
+    for turn in range(TREE_TURNS + 1):
+        mixed = work.save(_mixed(lists, parts), f"mixed-{turn}")
+        if mixed.isEmpty():
+            break
+        compared = known.drop("doc_id").join(parts, "node")
+        if turn < TREE_TURNS:
+            pairs = _candidates(_with_hubs(mixed, turn), compared, similar, "tree")
+        else:
+            pairs = _candidates(mixed, compared, similar, "across")
+        pairs = work.save(pairs, f"pairs-{turn}")
+        wanted = known.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+        sets = work.save(_shingles_of(texts, wanted.select("node", "doc_id"), similar), f"sets-{turn}")
+        found = work.save(_linked(pairs, sets, similar), f"links-{turn}")
+        work.drop(f"sets-{turn}")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            parts = known.select("node").join(connected_components(links, work, f"parts-{turn}"), "node", "left").select(
+                "node", F.coalesce("component", "node").alias("component"))
     grouped = entries.select("doc_id", "n_shingles", "node").join(parts, "node", "left").withColumn(
         "part", F.coalesce("component", "node"))
     smallest = grouped.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
