@@ -27,7 +27,7 @@ from salesmart.llm.workspace import Workspace
 COMMON = 100_000  # most common shingles that go last in the order; it affects speed, never results
 COMMON_SEEN = 3
 BUFFER = 2_000_000
-TREE_TURNS = 3  # searches for spanning trees before the search through all lists; they affect speed only
+TREE_TURNS = 3  # searches for spanning trees, the last one through all lists; they affect speed only
 CELL = 1024  # longer lists are split into pairs of cells
 BINS = ((128, 128), (512, 512), (2048, 2048), (1 << 62, 4096))  # histogram bins by set size
 WIDEST = BINS[-1][1]
@@ -158,12 +158,15 @@ class _Filed:
         return others[near]
 
     def tree(self) -> Iterator[tuple[int, int]]:
-        """A spanning forest over the pairs that can be similar."""
+        """Pairs that can be similar and join the components to a spanning forest."""
         rest = np.argsort(self.node)
         while len(rest):
             reached, rest = [rest[0]], rest[1:]
             while reached and len(rest):
                 i = reached.pop()
+                joined = self.component[rest] == self.component[i]
+                reached.extend(rest[joined])
+                rest = rest[~joined]
                 found = self.close(i, rest)
                 rest = np.setdiff1d(rest, found, assume_unique=True)
                 reached.extend(found)
@@ -277,12 +280,14 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
             break
         compared = known.drop("doc_id").join(parts, "node")
         if turn < TREE_TURNS:
-            pairs = _candidates(_with_hubs(mixed, turn), compared, similar, "tree")
+            held = mixed if turn == TREE_TURNS - 1 else _with_hubs(mixed, turn)
+            pairs = _candidates(held, compared, similar, "tree")
         else:
             pairs = _candidates(mixed, compared, similar, "across")
         pairs = work.save(pairs, f"pairs-{turn}")
         wanted = known.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-        sets = work.save(_shingles_of(texts, wanted.select("node", "doc_id"), similar), f"sets-{turn}")
+        wanted = work.save(wanted.select("node", "doc_id"), f"wanted-{turn}")
+        sets = work.save(_shingles_of(texts, wanted, similar), f"sets-{turn}")
         found = work.save(_linked(pairs, sets, similar), f"links-{turn}")
         work.drop(f"sets-{turn}")
         if not found.isEmpty():
