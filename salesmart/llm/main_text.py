@@ -21,11 +21,12 @@ KEEP_SHARE = 0.3  # of the best section's fused ratio
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 SECTION = ARTICLE | frozenset(("body", "div", "section", "td"))
 # Never part of an article: navigation, page furniture, controls and what is not text.
-FURNITURE = frozenset("head nav footer aside form button select textarea script style noscript template svg iframe "
+FURNITURE = frozenset("head title nav footer aside form button select textarea script style noscript template svg iframe "
                       "object dialog menu".split())
 FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
                             "consent cookie cookies disclaimer disqus footer login menu modal nav navbar navigation "
@@ -64,7 +65,13 @@ class PageBlocks(HTMLParser):
             articles = [s for s in sections if s[0] in ARTICLE]
             self.blocks.append(Block(tuple(tag for tag, _, _ in self._open), (articles[:1] or sections[-1:] or [()])[0], text))
 
+    def _end_head(self, tag: str | None = None) -> None:
+        """Close a head without an end tag when text or ``tag`` begins the body."""
+        if self._open and (self._open[-1][0] == "head" and tag not in IN_HEAD or tag == "body"):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag in VOID:
             if tag not in INLINE:
                 self._text.append(" ") if tag == "br" else self._end_block()
@@ -90,6 +97,8 @@ class PageBlocks(HTMLParser):
             pass
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self._text.append(data)
 
 

@@ -114,6 +114,14 @@ def test_article_without_page_furniture():
     assert main_text.main_text(None) == main_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>x</title><body>", "<head><title>x</title><noscript><img src=a></noscript>", "<title>x</title>",
+    "<head><meta charset=utf-8><noscript><body>"])
+def test_article_after_a_head_without_end_tag(start):
+    assert main_text.main_text(start + "<article><p>One, two.</article>") == "One, two."
+    assert main_text.main_text(start + "One, <b>two</b>.") == "One, two."
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
     draw, texts = random.Random(1), [None, "", "a", "A"]
