@@ -1,9 +1,10 @@
 """Extract the main text of web pages by tag-path ratios.
 
 Text blocks are grouped by their path of tags from the root.  A path's text length and punctuation per
-block show how much it reads like prose.  The two ratios are fused, smoothed over the section that a
-path belongs to, and paths below a share of the page's best are left out, so a heading or a short
-paragraph stands or falls with the article around it.
+block show how much it reads like prose.  The two ratios are fused, and the best of a section holds for
+all that the section encloses, so a heading, a table cell or a short paragraph stands or falls with the
+article around it.  Outside an article, or where the page names none, sections below a share of the
+page's best are left out: all of them if there is an article, else those of links before or after the text.
 """
 
 from __future__ import annotations
@@ -37,11 +38,19 @@ SIBLINGS_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
 PUNCTUATION = frozenset(".,;:!?¡¿…。，、！？")
 
 
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
+
 @dataclass
 class Block:
     path: tuple[str, ...]
-    section: tuple
+    sections: list[tuple[str, int]]  # tag and number of those around it, or the article alone
     text: str
+    menu: bool  # links without a word beside them
+
+    @property
+    def section(self) -> tuple:
+        return self.sections[-1] if self.sections else ()
 
 
 class PageBlocks(HTMLParser):
@@ -53,6 +62,8 @@ class PageBlocks(HTMLParser):
         self._open: list[tuple[str, bool, int]] = []  # tag, furniture, number of the element
         self._text: list[str] = []
         self._count = 0
+        self._link = False
+        self._linked: set[bool] = set()  # whether the words since the last block are in links
         self.feed(html)
         self.close()
         self._end_block()
@@ -60,10 +71,12 @@ class PageBlocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text.clear()
+        linked, self._linked = self._linked, set()
         if text and not any(furniture for _, furniture, _ in self._open):
             sections = [(tag, number) for tag, _, number in self._open if tag in SECTION]
             articles = [s for s in sections if s[0] in ARTICLE]
-            self.blocks.append(Block(tuple(tag for tag, _, _ in self._open), (articles[:1] or sections[-1:] or [()])[0], text))
+            path = tuple(tag for tag, _, _ in self._open)
+            self.blocks.append(Block(path, articles[:1] or sections, text, linked == {True} and not HEADINGS.intersection(path)))
 
     def _end_head(self, tag: str | None = None) -> None:
         """Close a head without an end tag when text or ``tag`` begins the body."""
@@ -72,6 +85,8 @@ class PageBlocks(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_head(tag)
+        if tag == "a":
+            self._link = any(key == "href" for key, _ in attrs)
         if tag in VOID:
             if tag not in INLINE:
                 self._text.append(" ") if tag == "br" else self._end_block()
@@ -90,6 +105,8 @@ class PageBlocks(HTMLParser):
         self._open.append((tag, furniture, self._count))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self._link = False
         if not any(t == tag for t, _, _ in self._open):
             return
         self._end_block()
@@ -99,6 +116,8 @@ class PageBlocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
+        if any(map(str.isalnum, data)):
+            self._linked.add(self._link)
         self._text.append(data)
 
 
@@ -115,7 +134,13 @@ def main_text(html: str | None) -> str:
         fused = math.log1p(length) * (1 + math.log1p(marks)) * (3 if section and section[0] in ARTICLE else 1)
         best[section] = max(best[section], fused)
     least = KEEP_SHARE * max(best.values(), default=0)
-    return "\n".join(b.text for b in blocks if best[b.section] >= least)
+    prose = {section for section, ratio in best.items() if ratio >= least}
+    enclosing = {section for section in prose if section and section[0] != "body"}
+    named = any(section[0] in ARTICLE for section in enclosing)
+    chosen = [b.section in prose or not enclosing.isdisjoint(b.sections) for b in blocks]
+    first, last = (chosen.index(True), len(chosen) - chosen[::-1].index(True)) if blocks else (0, 0)
+    return "\n".join(b.text for i, b in enumerate(blocks)
+                     if chosen[i] or not named and (first < i < last or not b.menu))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

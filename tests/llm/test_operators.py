@@ -122,6 +122,22 @@ def test_article_after_a_head_without_end_tag(start):
     assert main_text.main_text(start + "One, <b>two</b>.") == "One, two."
 
 
+@pytest.mark.parametrize("around", ["<div>{}</div>", "{}", "<table><tr><td>{}</table>"])
+def test_short_parts_of_a_text_without_article_stay(around):
+    long = "Eight, marks, are, in, this, long, paragraph, " + "word " * 70 + "end."
+    parts = ["A heading of forty characters, or nearly", long, "1", "two", "A source", long, "It ends."]
+    content = ("<div>{}</div><div><p>{}</p></div><table><tr><td>{}<td>{}</table><div><a href=s>{}</a></div>"
+               "<div><p>{}</p></div><div>{}</div>").format(*parts)
+    menu = "<div><a href=a>Home</a> | <a href=b>News</a></div>"
+    assert main_text.main_text(f"<body>{menu}{around.format(content)}{menu}").split("\n") == parts
+
+
+def test_links_that_end_a_text_stay():
+    text = "One, two, three. " * 9
+    page = f"<body><div><a href=a>Home</a></div><div><p>{text}</p><div><ul><li><a href=b>A source</a></ul></div></div>"
+    assert main_text.main_text(page) == text.strip() + "\nA source"
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
     draw, texts = random.Random(1), [None, "", "a", "A"]
