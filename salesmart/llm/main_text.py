@@ -5,6 +5,9 @@ block show how much it reads like prose.  The two ratios are fused, and the best
 all that the section encloses, so a heading, a table cell or a short paragraph stands or falls with the
 article around it.  Outside an article, or where the page names none, sections below a share of the
 page's best are left out: all of them if there is an article, else those of links before or after the text.
+
+Forms and elements named like page furniture are left out first, unless one holds more prose than all
+that is not so marked: then it, those around it and others of their names are judged by their ratios.
 """
 
 from __future__ import annotations
@@ -27,17 +30,23 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE = frozenset(("article", "main"))
 SECTION = ARTICLE | frozenset(("body", "div", "section", "td"))
 # Never part of an article: navigation, page furniture, controls and what is not text.
-FURNITURE = frozenset("head title nav footer aside form button select textarea script style noscript template svg iframe "
+FURNITURE = frozenset("head title nav footer aside button select textarea script style noscript template svg iframe "
                       "object dialog menu".split())
+# Whole class names, ids and roles; a part of one may tell of a layout, as in has-sidebar.
 FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-                            "consent cookie cookies disclaimer disqus footer login menu modal nav navbar navigation "
-                            "newsletter notice notices popup promo promoted promotion related replies reply share "
-                            "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+                            "comment-list comments-area consent cookie cookies cookie-banner cookie-consent cookie-notice "
+                            "disclaimer disqus disqus-thread footer login main-menu main-nav menu modal nav navbar "
+                            "navigation newsletter notice notices popup promo promoted promotion related related-articles "
+                            "related-posts replies reply share share-buttons sharing sidebar signup site-footer "
+                            "site-header site-nav social social-links social-share sponsor sponsored subscribe toolbar "
+                            "widget".split())
 SIBLINGS_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = frozenset(".,;:!?¡¿…。，、！？")
 
 
+MARKED = frozenset(("form",))
+UNMARKED = ARTICLE | frozenset(("html", "body"))  # whatever their names
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
@@ -47,19 +56,31 @@ class Block:
     sections: list[tuple[str, int]]  # tag and number of those around it, or the article alone
     text: str
     menu: bool  # links without a word beside them
+    marked: tuple[tuple[frozenset, int], ...]  # names and number of those around it that may be furniture
 
     @property
     def section(self) -> tuple:
         return self.sections[-1] if self.sections else ()
 
+    @property
+    def prose(self) -> float:
+        """Length, raised by punctuation and by an article around it; links alone are none."""
+        marks = sum(c in PUNCTUATION for c in self.text)
+        return 0 if self.menu else len(self.text) * (1 + math.log1p(marks)) * _weight(self.section)
+
+
+def _weight(section: tuple) -> int:
+    return 3 if section and section[0] in ARTICLE else 1
+
 
 class PageBlocks(HTMLParser):
-    """Text blocks of a page in order, without those inside page furniture."""
+    """Text blocks of a page in order, without those inside elements that are always furniture."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, bool, int]] = []  # tag, furniture, number of the element
+        self._marked: dict[int, frozenset] = {}  # names of elements that may be furniture
         self._text: list[str] = []
         self._count = 0
         self._link = False
@@ -76,7 +97,9 @@ class PageBlocks(HTMLParser):
             sections = [(tag, number) for tag, _, number in self._open if tag in SECTION]
             articles = [s for s in sections if s[0] in ARTICLE]
             path = tuple(tag for tag, _, _ in self._open)
-            self.blocks.append(Block(path, articles[:1] or sections, text, linked == {True} and not HEADINGS.intersection(path)))
+            menu = linked == {True} and not HEADINGS.intersection(path)
+            marked = tuple((self._marked[number], number) for _, _, number in self._open if number in self._marked)
+            self.blocks.append(Block(path, articles[:1] or sections, text, menu, marked))
 
     def _end_head(self, tag: str | None = None) -> None:
         """Close a head without an end tag when text or ``tag`` begins the body."""
@@ -91,11 +114,11 @@ class PageBlocks(HTMLParser):
             if tag not in INLINE:
                 self._text.append(" ") if tag == "br" else self._end_block()
             return
-        names = {part for key, value in attrs if key in ("class", "id", "role")
-                 for part in (value or "").lower().replace("-", " ").replace("_", " ").split()}
-        furniture = tag in FURNITURE or bool(names & FURNITURE_NAMES) and tag not in ("html", "body") or (
-            tag == "header" and not any(t in ARTICLE for t, _, _ in self._open))
-        if tag in INLINE and not furniture:
+        names = {name for key, value in attrs if key in ("class", "id", "role")
+                 for name in (value or "").lower().replace("_", "-").split()}
+        furniture = tag in FURNITURE or tag == "header" and not any(t in ARTICLE for t, _, _ in self._open)
+        marked = frozenset() if tag in UNMARKED else FURNITURE_NAMES & names | MARKED & {tag}
+        if tag in INLINE and not marked:
             return
         self._end_block()
         ends = SIBLINGS_END.get(tag, set()) | {"p"}
@@ -103,6 +126,8 @@ class PageBlocks(HTMLParser):
             self._open.pop()
         self._count += 1
         self._open.append((tag, furniture, self._count))
+        if marked:
+            self._marked[self._count] = marked
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -121,9 +146,18 @@ class PageBlocks(HTMLParser):
         self._text.append(data)
 
 
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """Blocks outside marked elements, and those in marked ones that hold most of the prose."""
+    prose: dict[tuple, float] = defaultdict(float, {(): 0.0})
+    for block in blocks:
+        prose[block.marked] += block.prose
+    judged = {names for names, _ in max(prose, key=prose.__getitem__)}
+    return [b for b in blocks if all(names in judged for names, _ in b.marked)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one to a line; empty if there is none."""
-    blocks = PageBlocks(html).blocks if html else []
+    blocks = _without_furniture(PageBlocks(html).blocks) if html else []
     by_path: dict[tuple, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.section, block.path].append(block)
@@ -131,7 +165,7 @@ def main_text(html: str | None) -> str:
     for (section, _), same in by_path.items():
         length = sum(len(b.text) for b in same) / len(same)
         marks = sum(c in PUNCTUATION for b in same for c in b.text) / len(same)
-        fused = math.log1p(length) * (1 + math.log1p(marks)) * (3 if section and section[0] in ARTICLE else 1)
+        fused = math.log1p(length) * (1 + math.log1p(marks)) * _weight(section)
         best[section] = max(best[section], fused)
     least = KEEP_SHARE * max(best.values(), default=0)
     prose = {section for section, ratio in best.items() if ratio >= least}

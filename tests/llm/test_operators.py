@@ -138,6 +138,21 @@ def test_links_that_end_a_text_stay():
     assert main_text.main_text(page) == text.strip() + "\nA source"
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='content has-sidebar'>{}</div>", "<div id=page class=right-sidebar>{}</div>", "<form><div>{}</div></form>",
+    "<article class='post comments-open'>{}</article>", "<main id=menu>{}</main>", "<div class=widget>{}</div>",
+    "<form class=share><div class=widget>{}</div></form>"])
+def test_names_of_furniture_do_not_take_the_text(around):
+    text = "This text, as it is, has many words. " * 5
+    page = "<body><div class='ad big'>Buy, now!</div>" + around.format(f"<p>{text}</p>") + "<div id=comments>Nice, really.</div>"
+    assert main_text.main_text(page) == text.strip()
+
+
+def test_text_spread_over_elements_named_like_furniture_stays_whole():
+    page = "<form><h1>A title</h1><div class=widget>One, two, three, four.</div><div class=widget>Five.</div></form>"
+    assert main_text.main_text(page) == "A title\nOne, two, three, four.\nFive."
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
     draw, texts = random.Random(1), [None, "", "a", "A"]
