@@ -116,18 +116,22 @@ def filing_keys(shingles: np.ndarray, similar: Similarity, small: int, common: n
     return np.concatenate(keys) if keys else shingles[:0]
 
 
+def _node(shingles: np.ndarray) -> int:
+    """Hash of a whole set."""
+    return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def _entries(similar: Similarity, small: int, common: np.ndarray, rank: np.ndarray):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, keys, histograms = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1), similar.words):
                 sizes.append(len(shingles))
-                same = mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))
-                nodes.append(int(same.view(np.int64)[0]) if len(shingles) else None)
+                nodes.append(_node(shingles) if len(shingles) else None)
                 keys.append(filing_keys(shingles, similar, small, common, rank).view(np.int64))
                 histograms.append(_histogram(shingles))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
+                "doc_id": batch.column(0), "text_hash": batch.column(2), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
                 "keys": pa.array(keys, pa.list_(pa.int64())), "histogram": pa.array(histograms, pa.binary())})
     return enter
 
@@ -241,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     repeats = work.save(docs.select("text").mapInArrow(
         _repeats(similar.words), "shingle long, n long, seen long, again long"), "repeats")
     common_rows = (repeats.filter("n > 0").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -254,10 +258,9 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
 
     entries = work.save(texts.mapInArrow(
         _entries(similar, small, common[order], rank[order]),
-        "doc_id long, n_shingles long, node long, keys array<long>, histogram binary"), "entries")
+        "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, histogram binary"), "entries")
     nodes = (entries.filter("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                  F.first("histogram").alias("histogram"), F.first("keys").alias("keys")))
+             .agg(F.first("keys").alias("keys")))
     filed = nodes.select("node", F.explode("keys").alias("key"))
     other = F.explode(F.expr("sequence(0, cells - 1)"))
     cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
@@ -269,7 +272,7 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
              .select("nodes").distinct())
     lists = work.save(lists.withColumn("list", F.monotonically_increasing_id()), "lists")
     known = (entries.filter("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+             .agg(F.max(F.struct("doc_id", "text_hash")).alias("held_by"), F.first("n_shingles").alias("n_shingles"),
                   F.first("histogram").alias("histogram")))
     known = work.save(known.join(lists.select(F.explode("nodes").alias("node")).distinct(), "node"), "nodes")
 
@@ -278,7 +281,7 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
         mixed = work.save(_mixed(lists, parts), f"mixed-{turn}")
         if mixed.isEmpty():
             break
-        compared = known.drop("doc_id").join(parts, "node")
+        compared = known.drop("held_by").join(parts, "node")
         if turn < TREE_TURNS:
             held = mixed if turn == TREE_TURNS - 1 else _with_hubs(mixed, turn)
             pairs = _candidates(held, compared, similar, "tree")
@@ -286,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
             pairs = _candidates(mixed, compared, similar, "across")
         pairs = work.save(pairs, f"pairs-{turn}")
         wanted = known.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-        wanted = work.save(wanted.select("node", "doc_id"), f"wanted-{turn}")
+        wanted = work.save(wanted.select("node", "held_by.*"), f"wanted-{turn}")
         sets = work.save(_shingles_of(texts, wanted, similar), f"sets-{turn}")
         found = work.save(_linked(pairs, sets, similar), f"links-{turn}")
         work.drop(f"sets-{turn}")
@@ -305,10 +308,13 @@ def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> Da
     """node and its full shingle set, for the wanted nodes, read again from a text of each."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for _, s in shingle_sets(batch.column(1), similar.words)]
-            yield pa.RecordBatch.from_pydict({"node": batch.column(0), "shingles": pa.array(sets, pa.binary())})
+            sets = [(node, shingles.tobytes()) for node, (_, shingles) in zip(
+                batch.column(0).to_pylist(), shingle_sets(batch.column(1), similar.words)) if _node(shingles) == node]
+            yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in sets], pa.int64()),
+                                              "shingles": pa.array([s for _, s in sets], pa.binary())})
 
-    return (texts.join(wanted, "doc_id").select("node", "text")
+    same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
+    return (texts.join(wanted, same_row).select("node", "text")
             .mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"]))
 
 

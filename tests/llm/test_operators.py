@@ -175,3 +175,11 @@ def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
                 group = [low if g == high else g for g in group]
     got = near_duplicates.near_duplicate_groups(documents(spark, texts), near_duplicates.Similarity(words, percent)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+def test_near_duplicates_are_linked_whatever_their_doc_ids(spark):
+    words = [[f"{group}{i}" for i in range(60)] for group in "abc"]
+    texts = [" ".join(w) for w in words] + [" ".join([*w[:-1], "end"]) for w in words]
+    for ids, groups in [([1, 1, 1, 2, 3, 4], {1}), ([None, None, None, 2, 3, 4], {2, 3, 4})]:
+        rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        assert {r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == groups
