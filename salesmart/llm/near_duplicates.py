@@ -242,7 +242,13 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
     component_id is the smallest doc_id that a chain of links reaches, the row's own included.  Equal
     sets are linked; a null text and one without words have no shingles and no links, and rows repeating
     a text are linked like any others.  An empty table gives no rows.  Other columns are not read.
+    component_id is null only where no row of a group has a doc_id.
     """
+    return _groups(docs, similar).select("doc_id", "n_shingles", "component_id")
+
+
+def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
+    """As above, with text_hash and part, which is the same for all rows of a group and null without shingles."""
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
@@ -297,11 +303,11 @@ def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -
             links = found if links is None else links.union(found)
             parts = known.select("node").join(connected_components(links, work, f"parts-{turn}"), "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component"))
-    grouped = entries.select("doc_id", "n_shingles", "node").join(parts, "node", "left").withColumn(
+    grouped = entries.select("doc_id", "text_hash", "n_shingles", "node").join(parts, "node", "left").withColumn(
         "part", F.coalesce("component", "node"))
     smallest = grouped.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "part", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "part")
 
 
 def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> DataFrame:
@@ -319,6 +325,20 @@ def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> Da
 
 
 def one_of_each_group(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with the smallest doc_id of each group of near duplicates only."""
-    kept = near_duplicate_groups(docs, similar).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with the smallest doc_id of each group of near duplicates only.
+
+    A group without any doc_id keeps one row; rows without doc_id and shingles all stay.
+    """
+    groups = _groups(docs, similar)
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    unnamed = docs.filter("doc_id is null")
+    if unnamed.isEmpty():
+        return kept
+    alone = groups.filter("doc_id is null and component_id is null")
+
+    def of(hashes: DataFrame) -> DataFrame:
+        return unnamed.join(hashes, F.xxhash64("text") == F.col("kept_hash"), "left_semi")
+
+    one = alone.filter("part is not null").groupBy("part").agg(F.min("text_hash").alias("kept_hash"))
+    wordless = alone.filter("part is null").select(F.col("text_hash").alias("kept_hash"))
+    return kept.unionByName(of(one).dropDuplicates(["text"])).unionByName(of(wordless))

@@ -183,3 +183,15 @@ def test_near_duplicates_are_linked_whatever_their_doc_ids(spark):
     for ids, groups in [([1, 1, 1, 2, 3, 4], {1}), ([None, None, None, 2, 3, 4], {2, 3, 4})]:
         rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
         assert {r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == groups
+
+
+def test_one_of_each_group_stays_without_doc_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = [" ".join([*words[:-1], end]) for end in "abc"], [" ".join([*words[::-1], end]) for end in "ab"]
+    rows = [(None, near[0]), (None, near[1]), (None, near[1]), (7, other[0]), (8, other[1]), (None, other[1]),
+            (None, "alone"), (None, None), (None, " "), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.one_of_each_group(docs).collect()]
+    assert len([t for _, t in kept if t in near]) == 1
+    assert sorted(map(str, (k for k in kept if k[1] not in near))) == sorted(
+        map(str, [(7, other[0]), (None, "alone"), (None, None), (None, " "), (None, " ")]))
