@@ -17,8 +17,13 @@ from salesmart.llm.workspace import Workspace
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; the others have no text or no letter."""
+    """Documents whose language can be told; the others have no text or no letter.
+
+    Where no document has a usable label, all those with a letter stay.
+    """
     profiles = language.learn_profiles(docs.filter(~language.held_out(F.col("doc_id"))))
+    if not profiles.languages:
+        return docs.filter(language.has_letter(F.col("text")))
     return language.identify(docs, profiles).filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

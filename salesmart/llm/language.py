@@ -120,6 +120,10 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def held_out(doc_id: Column) -> Column:
     """Rows kept out of learning, to measure accuracy on: a quarter, by the identifier's checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

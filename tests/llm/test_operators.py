@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm import (
     byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
@@ -195,3 +196,9 @@ def test_one_of_each_group_stays_without_doc_ids(spark):
     assert len([t for _, t in kept if t in near]) == 1
     assert sorted(map(str, (k for k in kept if k[1] not in near))) == sorted(
         map(str, [(7, other[0]), (None, "alone"), (None, None), (None, " "), (None, " ")]))
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "One text.", None), (2, "été", None), (3, "1, 2.", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
