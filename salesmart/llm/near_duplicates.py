@@ -184,6 +184,21 @@ class _Filed:
             yield from ((i, j) for j in self.close(i, others))
 
 
+def _lists(filed: DataFrame, cell: int = CELL) -> DataFrame:
+    """The nodes filed (node, key) under each key that several share, long lists as pairs of cells.
+
+    Only keys with over ``cell`` nodes are sent to all tasks, so no key's nodes meet before they are split.
+    """
+    long = filed.groupBy("key").count().filter(F.col("count") > cell).select(
+        "key", F.ceil(F.col("count") / cell).cast("int").alias("cells"))
+    split = filed.join(F.broadcast(long), "key", "left").withColumn("cells", F.coalesce("cells", F.lit(1)))
+    split = (split.withColumn("cell", F.pmod(F.xxhash64("node"), F.col("cells")).cast("int"))
+             .withColumn("other", F.explode(F.expr("sequence(0, cells - 1)"))))
+    return (split.groupBy("key", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
+            .agg(F.sort_array(F.collect_set("node")).alias("nodes")).filter(F.size("nodes") > 1)
+            .select("nodes").distinct())
+
+
 def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: str) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -267,15 +282,7 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
         "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, histogram binary"), "entries")
     nodes = (entries.filter("node is not null").groupBy("node")
              .agg(F.first("keys").alias("keys")))
-    filed = nodes.select("node", F.explode("keys").alias("key"))
-    other = F.explode(F.expr("sequence(0, cells - 1)"))
-    cell = F.pmod(F.xxhash64("node"), F.col("cells")).cast("int")
-    lists = (filed.withColumn("held", F.expr("count(1) over (partition by key)")).filter("held > 1")
-             .withColumn("cells", F.ceil(F.col("held") / CELL).cast("int"))
-             .withColumn("cell", cell).withColumn("other", other)
-             .groupBy("key", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
-             .agg(F.sort_array(F.collect_set("node")).alias("nodes")).filter(F.size("nodes") > 1)
-             .select("nodes").distinct())
+    lists = _lists(nodes.select("node", F.explode("keys").alias("key")))
     lists = work.save(lists.withColumn("list", F.monotonically_increasing_id()), "lists")
     known = (entries.filter("node is not null").groupBy("node")
              .agg(F.max(F.struct("doc_id", "text_hash")).alias("held_by"), F.first("n_shingles").alias("n_shingles"),

@@ -202,3 +202,11 @@ def test_documents_without_language_labels_stay(spark):
     docs = spark.createDataFrame([(1, "One text.", None), (2, "été", None), (3, "1, 2.", None), (4, None, None)],
                                  "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_long_lists_are_split_without_losing_pairs(spark):
+    filed = spark.range(40).selectExpr("id as node", "if(id < 30, 1L, id div 2) as key")
+    lists = near_duplicates._lists(filed, cell=4)
+    met = {(a, b) for r in lists.collect() for a in r.nodes for b in r.nodes if a < b}
+    assert met == {(a, b) for b in range(40) for a in range(b) if b < 30 or a >= 30 and a // 2 == b // 2}
+    assert "Window" not in lists._jdf.queryExecution().toString()
