@@ -2,7 +2,8 @@
 
 Texts are cut into segments: runs of 50-byte strings that share the smallest hash of their short
 substrings, which is the segment's key.  Equal strings have equal keys, so a repeat can only lie between
-segments of one key.  A segment that an earlier text holds as it is goes as a whole.  The segments that
+segments of one key.  A segment that an earlier text holds as it is goes as a whole, most of them before
+the segments are dealt by key, so one that very many texts share doesn't crowd a task.  The segments that
 are left under a key are compared by an enhanced suffix array: a stack scan over its common prefixes
 gives the intervals of the prefix tree, and those whose occurrences differ in the byte before them are
 the maximal repeats, each with all its occurrences.  Keys with very many segments are cut again, string
@@ -27,6 +28,10 @@ LENGTH = 50
 GRAM = 16
 SEGMENT = 2 * LENGTH - GRAM  # most bytes of a segment
 BUCKET_BYTES = 1 << 20  # of segments; their suffixes take some fifty times that while they are sorted
+TOGETHER = 500_000  # rows looked through for passages that earlier ones hold, before they are dealt by key
+CUT = "doc_id long, span long, key long, same long, busy boolean, held boolean"
+SOME = 64  # one text in so many tells which keys are busy
+BUSY = 100_000  # most busy keys that are dealt apart
 CROWD = 5_000  # segments of a key beyond which it is cut again; both ways give the same spans
 
 
@@ -57,16 +62,62 @@ def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return least[starts].view(np.int64), starts, ends
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            raw = text.as_py().encode()
-            keys, starts, ends = segments(np.frombuffer(raw, dtype=np.uint8))
-            same = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())),
-                               np.uint64, len(keys))
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(np.full(len(keys), doc_id)), "span": pa.array(starts << 8 | ends - starts),
-                "key": pa.array(keys), "same": pa.array(same.view(np.int64))})
+def _held_before(doc_id: np.ndarray, key: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Whether a row with a smaller doc_id has both hashes too."""
+    both = mix(key.view(np.uint64)) + same.view(np.uint64)
+    order = np.lexsort((doc_id, both))
+    starts = np.concatenate(([True], both[order][1:] != both[order][:-1]))
+    first = np.empty_like(order)
+    first[order] = order[starts][np.cumsum(starts) - 1]
+    return (doc_id > doc_id[first]) & (key == key[first]) & (same == same[first])
+
+
+def _together(parts: Iterator[dict[str, np.ndarray]], key: str, same: str) -> Iterator[pa.RecordBatch]:
+    """Rows of many texts at once, with held: whether an earlier text among these has the same passage.
+
+    Such a row is settled and dealt by its doc_id, so what very many texts share is spread out.
+    """
+    def joined(held: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+        rows = {name: np.concatenate([p[name] for p in held]) for name in held[0]}
+        held = _held_before(rows["doc_id"], rows[key], rows[same])
+        rows |= {"held": held, key: np.where(held, rows["doc_id"], rows[key]), same: np.where(held, 0, rows[same])}
+        return pa.RecordBatch.from_pydict({name: pa.array(column) for name, column in rows.items()})
+
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part["doc_id"])
+        if size >= TOGETHER:
+            yield joined(waiting)
+            waiting, size = [], 0
+    if size:
+        yield joined(waiting)
+
+
+def _cut(busy: np.ndarray):
+    """Segments of texts; those of ``busy`` keys, given in order, are dealt by their whole content."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                raw = text.as_py().encode()
+                keys, starts, ends = segments(np.frombuffer(raw, dtype=np.uint8))
+                same = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())),
+                                   np.uint64, len(keys))
+                apart = np.zeros(len(keys), dtype=bool)
+                if len(busy):
+                    apart = busy[np.minimum(np.searchsorted(busy, keys), len(busy) - 1)] == keys
+                    keys = np.where(apart, mix(keys.view(np.uint64) + same).view(np.int64), keys)
+                yield {"doc_id": np.full(len(keys), doc_id, np.int64), "span": starts << 8 | ends - starts,
+                       "key": keys, "same": same.view(np.int64), "busy": apart}
+    return lambda batches: _together(parts(batches), "key", "same")
+
+
+def _busy_keys(texts: DataFrame, crowd: int) -> np.ndarray:
+    """Keys that seem to have different segments in over ``crowd`` texts, by some of the texts; they affect speed only."""
+    some = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SOME)) == 0)
+    keys = (some.mapInArrow(_cut(np.empty(0, np.int64)), CUT).filter("not held").select("key", "doc_id").distinct().groupBy("key").count()
+            .filter(F.col("count") > crowd / SOME).orderBy(F.desc("count"), "key").limit(BUSY).collect())
+    return np.sort(np.array([r.key for r in keys], dtype=np.int64))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +133,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 50-byte string of the segments, by its hash."""
-    for batch in batches:
-        for doc_id, begin, raw in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            at = range(len(raw) - LENGTH + 1)
-            yield pa.RecordBatch.from_pydict({
-                "high": pa.array([xxhash.xxh3_64_intdigest(raw[i:i + LENGTH]) - (1 << 63) for i in at], pa.int64()),
-                "low": pa.array([xxhash.xxh64_intdigest(raw[i:i + LENGTH]) - (1 << 63) for i in at], pa.int64()),
-                "doc_id": pa.array([doc_id] * len(at), pa.int64()), "begin": pa.array([begin + i for i in at], pa.int32())})
+    def parts() -> Iterator[dict[str, np.ndarray]]:
+        for batch in batches:
+            for doc_id, begin, raw in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                at = range(len(raw) - LENGTH + 1)
+                yield {"high": np.array([xxhash.xxh3_64_intdigest(raw[i:i + LENGTH]) for i in at], np.uint64).view(np.int64),
+                       "low": np.array([xxhash.xxh64_intdigest(raw[i:i + LENGTH]) for i in at], np.uint64).view(np.int64),
+                       "doc_id": np.full(len(at), doc_id, np.int64), "begin": np.arange(begin, begin + len(at), dtype=np.int32)}
+    return _together(parts(), "high", "low")
 
 
 def prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -148,15 +200,15 @@ def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
 def _repeated_spans(texts: DataFrame, work: Workspace, crowd: int) -> DataFrame:
     """doc_id, begin and end of spans that cover all bytes to remove; they may overlap."""
     key, same = Window.partitionBy("key"), Window.partitionBy("key", "same")
-    met = (texts.mapInArrow(_cut, "doc_id long, span long, key long, same long").repartition("key")
+    met = (texts.mapInArrow(_cut(_busy_keys(texts, crowd)), CUT).repartition("key")
            .withColumn("first", F.min("doc_id").over(same))
            .withColumn("kinds", F.count(F.when(F.col("doc_id") == F.col("first"), 1)).over(key))
            .withColumn("alike", F.min("same").over(key) == F.max("same").over(key))
-           .filter("doc_id > first or not alike"))
+           .withColumn("gone", F.expr("held or doc_id > first")).filter("gone or busy or not alike"))
     begin = F.shiftright("span", 8).cast("int")
     end = begin + F.col("span").bitwiseAND(255).cast("int")
-    met = work.save(met.select("key", "same", "doc_id", begin.alias("begin"), end.alias("end"), (F.col("doc_id") > F.col("first")).alias("gone"),
-                               (F.col("kinds") > crowd).alias("crowded")), "segments")
+    met = work.save(met.select("key", "same", "doc_id", begin.alias("begin"), end.alias("end"), "gone",
+                               (F.col("busy") | (F.col("kinds") > crowd)).alias("crowded")), "segments")
     wanted = work.save(met.filter("not gone").groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "same", "crowded", "begin", "end")).alias("wanted")), "wanted")
     read = work.save(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
@@ -167,8 +219,8 @@ def _repeated_spans(texts: DataFrame, work: Workspace, crowd: int) -> DataFrame:
     spans = "doc_id long, begin long, end long"
     compared = compared.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInPandas(repeats, spans)
     strings = read.filter("crowded").select("doc_id", "begin", "segment").mapInArrow(
-        _strings, "high long, low long, doc_id long, begin int")
-    strings = strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("high", "low"))).filter("doc_id > first")
+        _strings, "high long, low long, doc_id long, begin int, held boolean")
+    strings = strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("high", "low"))).filter("held or doc_id > first")
     return (met.filter("gone").select("doc_id", "begin", "end").union(compared)
             .union(strings.select("doc_id", "begin", F.col("begin") + LENGTH)))
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from salesmart.llm import repeated_passages
 from salesmart.llm.repeated_passages import LENGTH, maximal_repeats, without_repeated_passages
 
 
@@ -40,6 +43,17 @@ def test_passages_of_earlier_texts_go(spark, crowd):
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in got} == removed(rows)
 
 
+def test_a_passage_of_all_texts_is_dealt_to_many_tasks(spark):
+    passage = "All of these texts hold this one passage, which is longer than any segment can be. " * 2
+    rows = [(i, f"{i} {passage}") for i in range(2000)]
+    busy = repeated_passages._busy_keys(spark.createDataFrame(rows, "doc_id long, text string"), 500)
+    texts = pa.record_batch({"doc_id": [i for i, _ in rows], "text": [text for _, text in rows]})
+    pieces = pa.record_batch({"doc_id": texts["doc_id"], "begin": [0] * len(rows), "segment": [passage.encode()] * len(rows)})
+    for dealt, key in [(repeated_passages._cut(busy)(iter([texts])), "key"), (repeated_passages._strings(iter([pieces])), "high")]:
+        keys = np.concatenate([batch.column(key) for batch in dealt])
+        assert np.unique(keys, return_counts=True)[1].max() < 500
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
