@@ -7,11 +7,16 @@ import json
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import regex
 import tiktoken
 
 # Where texts are split before merging; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern looks ahead after white space and gives up on runs of about a million characters.
+# Longer ones than this are taken out first; all but their last character are one match anyway.
+LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
+
 
 def _letters() -> dict[str, int]:
     """The printable letter that stands for each byte in JSON vocabularies."""
@@ -50,6 +55,22 @@ class Vocabulary:
         return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks,
                                  special_tokens=self.special)
 
+    @cached_property
+    def _one_word(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("word", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, text: str, special: bool = False) -> list[int]:
+        """Token ids of a text of any kind; special tokens in it count as such only if asked for."""
+        allowed, ids, begin = set(self.special) if special else set(), [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end()
+            if end < len(text) and not any(text.startswith(token, end) for token in allowed):
+                end -= 1
+            ids += self.encoding.encode(text[begin:space.start()], allowed_special=allowed, disallowed_special=())
+            ids += self._one_word.encode_ordinary(text[space.start():end])
+            begin = end
+        return ids + self.encoding.encode(text[begin:], allowed_special=allowed, disallowed_special=())
+
     @cached_property
     def token_bytes(self) -> dict[int, bytes]:
         return {i: b for b, i in self.ranks.items()} | {i: t.encode() for t, i in self.special.items()}
