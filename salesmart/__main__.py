@@ -9,6 +9,7 @@ Jobs::
     refresh    --source DIR --table DIR [--ref YYYYMM]        rebuild the current and previous month
     backfill   --source DIR --table DIR [--months M ...]      rebuild months late corrections missed
     compact    --table DIR [--months M ...]                   fewer, larger files per month
+    unused     --table DIR [--keep-days N]                    list files that a cleanup may delete
     quality    --source DIR --out DIR [--table DIR]           post-load checks, one row per check
     report     --source DIR --out DIR [--table DIR] [--kind overview|brief|sku] [--start D --end D]
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     comp = sub.add_parser("compact")
     comp.add_argument("--table", required=True)
     comp.add_argument("--months", nargs="*")
+    unused = sub.add_parser("unused")
+    unused.add_argument("--table", required=True)
+    unused.add_argument("--keep-days", type=float, default=5)
     qual = sub.add_parser("quality")
     qual.add_argument("--source", required=True)
     qual.add_argument("--out", required=True)
@@ -82,6 +87,8 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         snap = table.snapshot()
         return {"job": args.job, "table": args.table, "version": snap["version"],
                 "months": len(snap["partitions"])}
+    if args.job == "unused":
+        return {"job": args.job, "table": args.table, **asdict(mt.open_mart(spark, args.table).unused(args.keep_days))}
     src = Sources(args.source, mart_table=args.table)
     if args.job == "quality":
         out = rp.quality_report(spark, src)

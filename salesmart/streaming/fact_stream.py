@@ -1,20 +1,25 @@
 """Streaming upkeep of the mart and of daily totals from the raw fact.
 
 The raw fact is read as a Structured Streaming source.  Each micro-batch is
-reduced to its grain (partial sums) and merged into a partitioned table by
-adding to the stored totals of the touched partitions only.  Late rows
-simply touch an older partition; no watermark is needed because nothing is
-kept in streaming state - the table itself is the state.
-
-Exactly-once: the merge commits a table snapshot that records the batch id,
-and a batch whose id is already recorded is skipped.  The stream checkpoint
-tracks which source files were consumed, so after a stop the query resumes
-where it left off without losing or re-adding rows.
+reduced to its grain (partial sums) and appended to a partitioned table as
+changes, which readers see summed.  A late row adds a small file to its old
+month and rewrites nothing; months with many changes are folded from time to
+time.  No watermark is needed because nothing is kept in streaming state -
+the table itself is the state.
+
+Exactly-once: the commit of a batch records its number under the identity of
+the stream, which Spark keeps in the checkpoint.  A batch that is recorded
+already is skipped.  A stream that the table doesn't know - a new checkpoint,
+also one at the path of an old one - would read the source from its start, so
+it is refused on a table that holds rows unless the caller says how to go on
+(``Takeover``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +29,12 @@ from ..config import DEFAULT_SINCE_YM
 from ..functions.expr import before_day_start_utc, to_date
 from ..functions.rules import DeviceRules
 from ..operators.build import (
-    UNPIVOT_COLUMNS, BuildInputs, activation_unpivot, eligible_fact, mart_rows, model_dimension,
-    to_mart_layout, unpivot_counts,
+    UNPIVOT_COLUMNS, BuildInputs, activation_unpivot, eligible_fact, mart_rows, model_dimension, unpivot_counts,
 )
-from ..schemas import FACT_SCHEMA, MART_GRAIN, MART_SCHEMA
-from ..sources.store import PartitionedTable
+from ..schemas import FACT_SCHEMA, MART_SCHEMA
+from ..sources.store import FileSystem, PartitionedTable
+
+FOLD_AFTER = 24  # appended changes of a month before they are folded into one folder
 
 DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("proc_dt", T.StringType()), T.StructField("scrb_type", T.StringType()),
@@ -45,32 +51,63 @@ def fact_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def merge_add(table: PartitionedTable, delta: DataFrame, keys: Sequence[str], sums: Sequence[str],
-              stream: str, batch_id: int, finish=None) -> None:
-    """Add ``delta``'s sums to the stored rows with the same keys (insert new keys).
+class Takeover(Enum):
+    """What a stream with a new checkpoint does to a table that holds rows already."""
+
+    REFUSE = "refuse"
+    ADD = "add"             # its source holds only rows that the table has never seen
+    START_OVER = "restart"  # its source holds everything: its first batch replaces the table
+
+
+class UnknownStream(RuntimeError):
+    """A new checkpoint on a table with rows: going on could lose rows or count them twice."""
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """Identity of the stream that a checkpoint belongs to; None before its first start."""
+    fs = FileSystem(spark, checkpoint)
+    path = f"{checkpoint.rstrip('/')}/metadata"
+    return json.loads(fs.read_text(path))["id"] if fs.exists(path) else None
+
+
+def _admitted(snap: dict, stream: str | None, takeover: Takeover) -> dict:
+    """The snapshot that a stream builds on."""
+    fed = snap.get("meta", {}).get("streams", {})
+    if stream in fed or not (snap["partitions"] or snap.get("deltas")) or takeover is Takeover.ADD:
+        return snap
+    if takeover is Takeover.REFUSE:
+        raise UnknownStream("the table holds rows, but not from this checkpoint; pass takeover=ADD if the source "
+                            "has only new rows, or START_OVER if it has all of them")
+    return {"version": snap["version"], "partitions": {}, "meta": {}}
+
+
+def append_sums(table: PartitionedTable, delta: DataFrame, sums: Sequence[str], stream: str, batch_id: int,
+                takeover: Takeover = Takeover.REFUSE, fold_after: int = FOLD_AFTER) -> None:
+    """Add the sums of one batch to the table, once.
 
-    Only partitions that ``delta`` touches are read and rewritten; the snapshot
-    records ``batch_id`` under ``stream``, the checkpoint that numbers the batches, so a
-    replayed batch is a no-op and streams feeding one table don't hide each other's.
+    ``delta`` has the table's columns.  Months with ``fold_after`` changes are folded into one folder.
     """
-    base = table.snapshot()
-    done = base.get("meta", {}).get("last_batches", {})
-    if batch_id <= done.get(stream, -1):
-        return
-    delta = delta.persist()
-    try:
-        touched = [r[0] for r in delta.select(table.part_col).distinct().collect()]
-        cols = [*keys, table.part_col, *sums]
-        old = table.read(touched, snap=base).select(*cols)
-        merged = (old.unionByName(delta.select(*cols))
-                     .groupBy(*keys, table.part_col)
-                     .agg(*[F.sum(c).cast("bigint").alias(c) for c in sums]))
-        if finish is not None:
-            merged = finish(merged)
-        table.replace_partitions(merged, values=touched, compact=False,
-                                 meta={"last_batches": {**done, stream: batch_id}})
-    finally:
-        delta.unpersist()
+    def admit(latest: dict) -> tuple[dict, dict] | None:
+        if batch_id <= latest.get("meta", {}).get("streams", {}).get(stream, -1):
+            return None
+        return _admitted(latest, stream, takeover), {"streams": {stream: batch_id}}
+
+    if admit(table.snapshot()) is not None and table.append(delta, sums, admit) is not None:
+        many = [v for v, d in table.snapshot().get("deltas", {}).items() if len(d) >= fold_after]
+        if many:
+            table.compact(many, changes=fold_after)
+
+
+def _feed(stream: DataFrame, table: PartitionedTable, changes: Callable[[DataFrame], DataFrame], sums: Sequence[str],
+          checkpoint: str, trigger: dict | None, takeover: Takeover):
+    """Start a query that appends ``changes(batch)`` of every batch to the table."""
+    spark = table.spark
+    _admitted(table.snapshot(), stream_id(spark, checkpoint), takeover)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_sums(table, changes(batch), sums, stream_id(spark, checkpoint), batch_id, takeover)
+
+    return _trigger(stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def _trigger(writer, trigger: dict | None):
@@ -80,46 +117,32 @@ def _trigger(writer, trigger: dict | None):
 
 
 def mart_from_stream(spark: SparkSession, stream: DataFrame, inputs: BuildInputs, table: PartitionedTable,
-                     checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None):
+                     checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None,
+                     takeover: Takeover = Takeover.REFUSE):
     """Start a query that keeps ``table`` equal to the batch mart build of everything consumed."""
     rules = DeviceRules.from_df(inputs.device_rules)
     dim = model_dimension(inputs).persist()
-    keys = list(MART_GRAIN)
-
-    def finish(merged: DataFrame) -> DataFrame:
-        return to_mart_layout(merged.withColumn("subscriber_cnt", F.col("sales_cnt")))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        built = mart_rows(activation_unpivot(batch, since_ym), dim, rules)
-        delta = built.select(*keys, "exec_ym", "sales_cnt")
-        merge_add(table, delta, keys, ["sales_cnt"], checkpoint, batch_id, finish)
+    def changes(batch: DataFrame) -> DataFrame:
+        return mart_rows(activation_unpivot(batch, since_ym), dim, rules)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _feed(stream, table, changes, ["sales_cnt", "subscriber_cnt"], checkpoint, trigger, takeover)
 
 
 def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: PartitionedTable,
-                             checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None):
+                             checkpoint: str, since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None,
+                             takeover: Takeover = Takeover.REFUSE):
     """Start a query keeping net sales per processing day and subscription type, on-time vs late."""
-    keys = ["proc_dt", "scrb_type"]
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        on_time = before_day_start_utc("load_dtm", to_date("proc_dt"), 2)
-        delta = (_unpivot_with_load(batch, since_ym)
-                 .withColumn("on", F.coalesce(on_time, F.lit(False)))
-                 .groupBy("proc_dt", "scrb_type")
-                 .agg(F.sum("cnt").cast("bigint").alias("total"),
-                      F.sum(F.when(F.col("on"), F.col("cnt")).otherwise(0)).cast("bigint").alias("ontime"))
-                 .withColumn("proc_month", F.substring("proc_dt", 1, 6)))
-
-        def finish(merged: DataFrame) -> DataFrame:
-            return merged.select("proc_dt", "scrb_type", "total", "ontime",
-                                 (F.col("total") - F.col("ontime")).cast("bigint").alias("late"), "proc_month")
-
-        merge_add(table, delta, keys, ["total", "ontime"], checkpoint, batch_id, finish)
-
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    def changes(batch: DataFrame) -> DataFrame:
+        on_time = F.coalesce(before_day_start_utc("load_dtm", to_date("proc_dt"), 2), F.lit(False))
+        return (_unpivot_with_load(batch, since_ym)
+                .groupBy("proc_dt", "scrb_type")
+                .agg(F.sum("cnt").cast("bigint").alias("total"),
+                     F.sum(F.when(on_time, F.col("cnt")).otherwise(0)).cast("bigint").alias("ontime"))
+                .withColumn("late", F.col("total") - F.col("ontime"))
+                .withColumn("proc_month", F.substring("proc_dt", 1, 6)))
+
+    return _feed(stream, table, changes, ["total", "ontime", "late"], checkpoint, trigger, takeover)
 
 
 def _unpivot_with_load(batch: DataFrame, since_ym: str) -> DataFrame:

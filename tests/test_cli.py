@@ -15,7 +15,8 @@ def test_jobs_from_the_command_line(spark, root_dir):
     first = run(spark, ["full-load", "--source", source, "--table", table])
     assert first["version"] == 1 and first["months"] > 0
     assert run(spark, ["refresh", "--source", source, "--table", table])["version"] == 2
-    assert run(spark, ["compact", "--table", table])["version"] == 3
+    assert run(spark, ["compact", "--table", table])["version"] == 2      # nothing to compact
+    assert run(spark, ["unused", "--table", table]) == {"job": "unused", "table": table, "snapshots": [], "folders": []}
     run(spark, ["quality", "--source", source, "--out", work + "/quality"])
     checks = spark.read.json(work + "/quality")
     assert checks.count() == 14 and checks.where("status = 'fail'").count() == 0
@@ -35,7 +36,7 @@ def test_reports_follow_the_maintained_table(spark, root_dir):
     src = Sources(source, mart_table=table)
     first = normalised_mart(spark, src)
     built_total = kpi_total(ReportFrame(first, hq_rules(spark, src))).first().total_sales
-    run(spark, ["compact", "--table", table])
+    run(spark, ["refresh", "--source", source, "--table", table])
     second = normalised_mart(spark, src)
     assert second is not first          # a new snapshot is loaded afresh
     assert kpi_total(ReportFrame(second, hq_rules(spark, src))).first().total_sales == built_total

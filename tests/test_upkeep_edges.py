@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmart.functions.expr import date_parts
 from salesmart.operators.build import BuildInputs
@@ -13,7 +12,7 @@ from salesmart.functions.rules import HqRules
 from salesmart.plans import maintenance as mt
 from salesmart.session import run_dir
 from salesmart.sources.tables import Sources
-from salesmart.streaming.fact_stream import merge_add, open_daily_totals
+from salesmart.streaming.fact_stream import Takeover, append_sums, open_daily_totals
 
 
 @pytest.fixture()
@@ -30,14 +29,9 @@ def test_backfill_of_a_month_without_rows_leaves_it_empty(spark, source):
 
 def test_two_streams_feeding_one_table_both_count(spark):
     table = open_daily_totals(spark, run_dir(spark, "two-streams"))
-    rows = spark.createDataFrame([("20260801", "NEW", 5, 5, "202608")],
-                                 "proc_dt string, scrb_type string, total bigint, ontime bigint, proc_month string")
-
-    def finish(merged):
-        return merged.withColumn("late", F.col("total") - F.col("ontime")).select(*[f.name for f in table.schema.fields])
-
+    rows = spark.createDataFrame([("20260801", "NEW", 5, 5, 0, "202608")], table.schema)
     for stream, batch in (("first", 0), ("second", 0), ("first", 0)):
-        merge_add(table, rows, ["proc_dt", "scrb_type"], ["total", "ontime"], stream, batch, finish)
+        append_sums(table, rows, ["total", "ontime", "late"], stream, batch, Takeover.ADD)
     assert [r.total for r in table.read().collect()] == [10]
 
 
