@@ -15,6 +15,8 @@ GROUP_ORDER = (
 )
 # Canonical subscription-type order (current spellings, then older ones).
 SCRB_ORDER = ("NEW", "MNO_PORT", "MVNO_PORT", "UPGRADE", "UPG", "NEW_010", "MNP")
+# Order in which the subscription selector lists its values.
+SCRB_CHOICES = ("NEW", "MNO_PORT", "MVNO_PORT", "UPGRADE", "MNP", "UPG", "NEW_010")
 # Known channel groups and contract types.
 CHANNELS = ("Retail", "Wholesale", "Special", "Business")
 AGREE_TYPES = ("Selective", "Subsidy", "None")
@@ -22,6 +24,7 @@ AGREE_TYPES = ("Selective", "Subsidy", "None")
 SIM_ONLY_GROUP = "SIMonly"
 FALLBACK_GROUP = "Etc"
 ALL = "__ALL__"
+B2C = "__B2C__"     # retail HQs together
 
 # Subscription selectors that stand for several stored spellings.
 SCRB_ALIASES = {
@@ -29,6 +32,10 @@ SCRB_ALIASES = {
     "UPGRADE": ("UPGRADE", "UPG"),
 }
 
+# How alerts call the device groups; groups outside the list keep their code.
+GROUP_LABELS = {g: f"{g} group" for g in GROUP_ORDER} | {
+    "Etc": "Other", "A17": "A17/16 group", "Folder2": "Folder2"}
+
 # Donor-carrier codes of network operators; other port-ins come from virtual operators.
 MNO_DONORS = ("RV1", "RV2")
 

@@ -8,14 +8,16 @@ aggregation of the period rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import (
-    CATEGORY_ORDER, JUMP_KEEP, JUMP_LEVELS, LEVEL_ORDER, SIM_ONLY_GROUP, SKEW_KEEP, SKEW_LEVELS,
+    CATEGORY_ORDER, GROUP_LABELS, JUMP_KEEP, JUMP_LEVELS, LEVEL_ORDER, SIM_ONLY_GROUP, SKEW_KEEP, SKEW_LEVELS,
     SKU_CONCENTRATION_INFO, SKU_CONCENTRATION_WARN, SkuParams,
 )
-from ..functions.expr import canonical_rank, pct
+from ..functions.expr import canonical_rank, label, pct
 from ..functions.rules import HqRules
 from .context import ReportFrame, attach_row, group_rank, in_period
 from .normalise import sales, with_hq
@@ -143,6 +145,25 @@ def alert_top_group(rf: ReportFrame) -> DataFrame:
     return _top_group(rf).drop("keep")
 
 
+def _typed_feed(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams, groups: Sequence[str],
+                portfolio: DataFrame | None, group_shares: DataFrame | None) -> DataFrame:
+    """All alerts in order, each with the values of its own category."""
+    last = rf.P.agg(F.max("exec_dt")).first()[0] or rf.end   # one scalar: latest day of the period
+    sources = [
+        ("sales", "pct", _sales_jumps(rf)), ("hq", "over_index", _hq_skews(rf, portfolio)),
+        ("sku", "share", _sku_concentration(mart, rf.norm, rf.rules, sku_base, groups)),
+        ("group", "company_share", _top_group(rf, group_shares))]
+    feed = None
+    for category, metric, alerts in sources:
+        day = F.col("exec_dt") if category == "sales" else F.lit(last).cast("string")
+        alerts = alerts.select("*", F.lit(category).alias("category"), F.col(metric).cast("double").alias("metric"),
+                               day.alias("alert_dt"))
+        feed = alerts if feed is None else feed.unionByName(alerts, allowMissingColumns=True)
+    order = Window.orderBy(canonical_rank("level", LEVEL_ORDER), F.col("alert_dt").desc(),
+                           canonical_rank("category", CATEGORY_ORDER), F.col("keep"))
+    return feed.withColumn("ord", F.row_number().over(order).cast("int"))
+
+
 def alert_feed(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams,
                groups=("Nova26", "Orbit17"), portfolio: DataFrame | None = None,
                group_shares: DataFrame | None = None) -> DataFrame:
@@ -151,27 +172,30 @@ def alert_feed(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams,
     ``portfolio`` and ``group_shares`` (hq_portfolio and by_group of the same report)
     may be passed when a composite report has built them already.
     """
-    last = rf.P.agg(F.max("exec_dt")).first()[0] or rf.end   # one scalar: latest day of the period
-    alert_dt = F.lit(last).cast("string").alias("alert_dt")
-    null = F.lit(None).cast("string")
-    jumps = _sales_jumps(rf).select(
-        "level", F.lit("sales").alias("category"), null.alias("hq"), null.alias("device_group"),
-        F.col("pct").alias("metric"), F.col("exec_dt").alias("alert_dt"), "keep")
-    skews = _hq_skews(rf, portfolio).select(
-        "level", F.lit("hq").alias("category"), "hq", "device_group",
-        F.col("over_index").alias("metric"), alert_dt, "keep")
-    skus = _sku_concentration(mart, rf.norm, rf.rules, sku_base, groups).select(
-        "level", F.lit("sku").alias("category"), null.alias("hq"), "device_group",
-        F.col("share").alias("metric"), alert_dt, "keep")
-    top = _top_group(rf, group_shares).select(
-        "level", F.lit("group").alias("category"), null.alias("hq"), "device_group",
-        F.col("company_share").alias("metric"), alert_dt, "keep")
-    feed = jumps.unionByName(skews).unionByName(skus).unionByName(top)
-    order = Window.orderBy(canonical_rank("level", LEVEL_ORDER), F.col("alert_dt").desc(),
-                           canonical_rank("category", CATEGORY_ORDER), F.col("keep"))
-    return feed.select(F.row_number().over(order).cast("int").alias("ord"),
-                       "level", "category", "hq", "device_group",
-                       F.col("metric").cast("double").alias("metric"), "alert_dt")
+    feed = _typed_feed(rf, mart, sku_base, groups, portfolio, group_shares)
+    return feed.select("ord", "level", "category", "hq", "device_group", "metric", "alert_dt")
+
+
+def alert_messages(rf: ReportFrame, mart: DataFrame, sku_base: SkuParams, groups=("Nova26", "Orbit17"),
+                   labels: dict[str, str] = GROUP_LABELS) -> DataFrame:
+    """The alert feed as a title and a line of detail per alert, with display labels for device groups."""
+    feed = _typed_feed(rf, mart, sku_base, groups, None, None)
+    group = label("device_group", labels)
+
+    def by_sign(value: str, above: str, below: str) -> Column:
+        return F.when(F.col(value) > 0, F.lit(above)).otherwise(F.lit(below))
+
+    messages = {
+        "sales": (F.concat(F.lit("Company sales "), by_sign("pct", "up", "down")),
+                  F.format_string("%,d vs %,d (%+.1f%%)", "cur_total", "prev_total", "pct")),
+        "hq": (F.concat("hq", F.lit(": "), group, by_sign("over_index", " over", " under")),
+               F.format_string("%.1f%% vs company %.1f%% (%+.1f)", "share_in_hq", "company_share", "over_index")),
+        "sku": (F.concat("sku", F.lit(" dominates")), F.format_string("%.1f%% of %s (%,d)", "share", group, "sales")),
+        "group": (F.concat(group, F.lit(" leads")), F.format_string("%.1f%% of company sales", "company_share")),
+    }
+    title, detail = (F.coalesce(*[F.when(F.col("category") == c, m[i]) for c, m in messages.items()]) for i in (0, 1))
+    return feed.select("ord", "level", "category", "alert_dt", title.alias("title"), detail.alias("detail"),
+                       F.col("contributors").alias("drivers"))
 
 
 def alert_month_series(rf: ReportFrame) -> DataFrame:

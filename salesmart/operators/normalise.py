@@ -86,6 +86,24 @@ def dropped_orgs(mart: DataFrame, rules: HqRules) -> DataFrame:
             .select("mkt_div_org_nm", "n_rows", "sales"))
 
 
+def hq_rule_gaps(mart: DataFrame, rules: HqRules) -> DataFrame:
+    """Organisation names without an HQ whose organisation code otherwise belongs to one.
+
+    suggested_hq is the HQ that most rows of the code have, ties to the one listed first; n_hqs above 1
+    means that the code is shared and the suggestion doubtful.  Codes without any HQ never appear.
+    """
+    names = (mart.where(F.col("mkt_div_org_cd").isNotNull())
+             .groupBy("mkt_div_org_cd", "mkt_div_org_nm")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(sales()).cast("bigint").alias("lost_sales"))
+             .withColumn("hq", rules.hq_expr("mkt_div_org_nm")))
+    per_hq = names.where(F.col("hq").isNotNull()).groupBy("mkt_div_org_cd", "hq").agg(F.sum("n_rows").alias("n"))
+    owners = per_hq.groupBy("mkt_div_org_cd").agg(
+        F.min(F.struct(-F.col("n"), rules.rank_expr("hq"), "hq")).alias("top"), F.count(F.lit(1)).alias("n_hqs"))
+    return (names.where(F.col("hq").isNull()).join(owners, "mkt_div_org_cd")
+            .select("mkt_div_org_cd", "mkt_div_org_nm", F.col("top.hq").alias("suggested_hq"), "n_hqs", "n_rows",
+                    "lost_sales"))
+
+
 def prefix_filter_check(mart: DataFrame, rules: HqRules) -> DataFrame:
     """Monthly totals of the raw-name prefix filter against the canonical HQ mapping.
 

@@ -7,12 +7,13 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import ALL, SCRB_ORDER, SIM_ONLY_GROUP
-from ..functions.expr import canonical_rank, delta_pct, pct
-from .context import ReportFrame, attach_row, group_rank
+from ..config import ALL, COMPARE_MODES, SCRB_ORDER, SIM_ONLY_GROUP
+from ..functions.expr import any_of, canonical_rank, delta_pct, pct
+from .calendar import compare_window
+from .context import ReportFrame, attach_row, group_rank, in_period, shared_small
 
 def _total() -> Window:
     return Window.partitionBy()
@@ -69,6 +70,16 @@ def daily_series(rf: ReportFrame) -> DataFrame:
         F.lit(ws).cast("string").alias("wstart"), F.lit(we).cast("string").alias("wend"))
 
 
+def daily_series_by_hq(rf: ReportFrame, hq: str | None = None) -> DataFrame:
+    """Sales of each HQ, or of one, on every day that the company series shows, 0 where it has none."""
+    hqs = rf.hq_axis if hq is None else rf.hq_axis.where(F.col("hq") == hq)
+    sold = rf.chart_cells.groupBy("hq", "exec_dt").agg(F.sum("sales").alias("s"))
+    days = rf.chart_days().agg(F.collect_set("exec_dt").alias("days"))
+    grid = attach_row(hqs, days).select("hq", F.explode("days").alias("exec_dt"))
+    return grid.join(sold, ["hq", "exec_dt"], "left").select(
+        "hq", "exec_dt", F.coalesce("s", F.lit(0)).cast("bigint").alias("sales"))
+
+
 def daily_group_series(rf: ReportFrame) -> DataFrame:
     """Per day, group and scope ('__ALL__' or an HQ): zero-filled sales over the chart days."""
     days = rf.chart_days().select("exec_dt")
@@ -91,6 +102,12 @@ def compare_cells(rf: ReportFrame) -> DataFrame | None:
     return rf.compare_cells
 
 
+def _deltas(cur: str, cmp: str) -> list[Column]:
+    """Current and comparison sales, missing ones as 0, with their difference."""
+    c, m = (F.coalesce(F.col(x), F.lit(0)).cast("bigint") for x in (cur, cmp))
+    return [c.alias("cur_sales"), m.alias("cmp_sales"), (c - m).alias("delta_abs"), delta_pct(c, m).alias("delta_pct")]
+
+
 def _delta_rows(df: DataFrame, dim: str) -> DataFrame:
     return df.select(
         F.lit(dim).alias("dim"), F.col("value").cast("string").alias("value"),
@@ -100,6 +117,61 @@ def _delta_rows(df: DataFrame, dim: str) -> DataFrame:
      .withColumn("delta_pct", delta_pct("cur_sales", "cmp_sales"))
 
 
+def hq_group_compare(rf: ReportFrame) -> DataFrame:
+    """Period vs comparison window for every HQ and device group, cells without sales included."""
+    cells = compare_cells(rf)
+    if cells is None:
+        return rf.P.sparkSession.createDataFrame(
+            [], "hq string, device_group string, cur_sales bigint, cmp_sales bigint, delta_abs bigint, delta_pct double")
+    sums = cells.groupBy("hq", "device_group").agg(F.sum("cur").alias("cur"), F.sum("cmp").alias("cmp"))
+    rows = rf.grid.join(sums, ["hq", "device_group"], "left").select("*", *_deltas("cur", "cmp"))
+    return rows.drop("cur", "cmp")
+
+
+def report_compare_modes(rf: ReportFrame) -> DataFrame:
+    """The rows of ``overview_compare`` under every comparison mode, from one pass over the data.
+
+    The windows overlap, so each cell carries one sum per mode; the modes become rows afterwards.
+    """
+    p = rf.params
+    windows = {} if rf.start is None else {
+        m: compare_window(rf.op_days, m, rf.start, rf.end, p.custom_start, p.custom_end) for m in COMPARE_MODES}
+    windows = {m: w for m, w in windows.items() if w is not None}
+    columns = ("mode string, dim string, value string, cmp_start string, cmp_end string, cur_sales bigint, "
+               "cmp_sales bigint, delta_abs bigint, delta_pct double")
+    if not windows:
+        return rf.P.sparkSession.createDataFrame([], columns)
+    current = in_period(rf.start, rf.end)
+    within = {m: in_period(*w) for m, w in windows.items()}
+    cells = shared_small(
+        rf.F.where(any_of([current, *within.values()]))
+            .groupBy("hq", "device_group", "scrb_type")
+            .agg(F.sum(F.when(current, F.col("sales_cnt"))).alias("cur"),
+                 *[F.sum(F.when(w, F.col("sales_cnt"))).alias(m) for m, w in within.items()]))
+    modes = F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(w[0]).alias("cmp_start"), F.lit(w[1]).alias("cmp_end"))
+                      for m, w in windows.items()])
+    per_mode = cells.select("*", F.inline(F.array(*[F.struct(F.lit(m).alias("mode"), F.col(m).alias("cmp"))
+                                                     for m in windows])))
+
+    def rows(dim: str, values: Column, per: str | None) -> DataFrame:
+        keys = ["mode"] if per is None else ["mode", "value"]
+        sums = (per_mode if per is None else per_mode.withColumn("value", F.col(per))).groupBy(*keys).agg(
+            F.sum("cur").alias("cur"), F.sum("cmp").alias("cmp"))
+        axis = rf.axes.select(values.alias("value"), modes.alias("modes")).select("value", F.inline("modes"))
+        return axis.join(sums, keys, "left").select("mode", F.lit(dim).alias("dim"), "value", "cmp_start", "cmp_end",
+                                                 *_deltas("cur", "cmp"))
+
+    # Subscription types have no axis: those of the period count.
+    sold = cells.where(F.col("cur").isNotNull()).agg(F.collect_set("scrb_type").alias("sold"))
+    types = sold.select(F.explode("sold").alias("value"), modes.alias("modes")).select("value", F.inline("modes"))
+    by_type = per_mode.groupBy("mode", F.col("scrb_type").alias("value")).agg(
+        F.sum("cur").alias("cur"), F.sum("cmp").alias("cmp"))
+    scrb = types.join(by_type, ["mode", "value"]).select(
+        "mode", F.lit("scrb").alias("dim"), "value", "cmp_start", "cmp_end", *_deltas("cur", "cmp"))
+    return (rows("total", F.lit(ALL), None).unionByName(rows("group", F.explode("groups"), "device_group"))
+            .unionByName(rows("hq", F.explode("hqs"), "hq")).unionByName(scrb))
+
+
 def overview_compare(rf: ReportFrame) -> DataFrame:
     """Period vs comparison window: total, per group, per HQ, per subscription type."""
     cells = compare_cells(rf)

@@ -754,3 +754,142 @@ WHERE exec_ym BETWEEN least(strftime(strptime((SELECT max(exec_ym) FROM norm) ||
                                      - INTERVAL 12 MONTH, '%Y%m'), '202501')
                   AND (SELECT max(exec_ym) FROM norm)"""
 
+
+
+# --- prepared figures, selectors and comparisons under several settings ----------------------------
+
+_NO_SETTING = "('all', 'MNP_ALL', '__ALL__', '__B2C__')"
+
+REPORT_CUBE = "WITH " + _norm() + f""",
+monthly AS (SELECT exec_ym, hq, device_group, scrb_type, chnl_l, agree_type, SUM(sales_cnt) AS s FROM norm GROUP BY ALL),
+scrbs AS (SELECT DISTINCT scrb_type, scrb_type AS scrb FROM norm WHERE scrb_type NOT IN {_NO_SETTING} AND scrb_type <> 'UPGRADE'
+          UNION SELECT DISTINCT scrb_type, 'all' FROM norm
+          UNION SELECT DISTINCT scrb_type, 'MNP_ALL' FROM norm WHERE scrb_type IN ('MNO_PORT', 'MVNO_PORT', 'MNP')
+          UNION SELECT DISTINCT scrb_type, 'UPGRADE' FROM norm WHERE scrb_type IN ('UPGRADE', 'UPG')),
+channels AS (SELECT DISTINCT chnl_l, chnl_l AS channel FROM norm WHERE chnl_l NOT IN {_NO_SETTING}
+             UNION SELECT DISTINCT chnl_l, 'all' FROM norm),
+agrees AS (SELECT DISTINCT agree_type, agree_type AS agree FROM norm WHERE agree_type NOT IN {_NO_SETTING}
+           UNION SELECT DISTINCT agree_type, 'all' FROM norm),
+areas AS (SELECT DISTINCT hq, hq AS area FROM norm UNION SELECT DISTINCT hq, '__ALL__' FROM norm
+          UNION SELECT DISTINCT hq, '__B2C__' FROM hq_rules WHERE b2c),
+kinds AS (SELECT DISTINCT device_group, device_group AS kind FROM norm WHERE device_group NOT IN {_NO_SETTING}
+          UNION SELECT DISTINCT device_group, '__ALL__' FROM norm),
+c AS (SELECT m.exec_ym, scrb, channel, agree, area AS hq, kind AS device_group, CAST(SUM(m.s) AS BIGINT) AS sales
+      FROM monthly m JOIN scrbs USING (scrb_type) JOIN areas USING (hq) JOIN kinds USING (device_group)
+      JOIN channels ch ON ch.chnl_l IS NOT DISTINCT FROM m.chnl_l
+      JOIN agrees a ON a.agree_type IS NOT DISTINCT FROM m.agree_type GROUP BY ALL)
+SELECT c.*, {_pct('c.sales', 't.sales')} AS share_in_hq
+FROM c JOIN c t ON t.device_group = '__ALL__' AND (t.exec_ym, t.scrb, t.channel, t.agree, t.hq)
+                 = (c.exec_ym, c.scrb, c.channel, c.agree, c.hq)"""
+
+SELECTOR_VALUES = "WITH " + _norm() + f""",
+v AS (SELECT DISTINCT 'scrb_type' AS selector, scrb_type AS value,
+             COALESCE(list_position(['NEW','MNO_PORT','MVNO_PORT','UPGRADE','MNP','UPG','NEW_010'], scrb_type), 8) AS pos
+      FROM norm
+      UNION SELECT 'chnl_l', chnl_l, COALESCE(list_position(['Retail','Wholesale','Special','Business'], chnl_l), 5) FROM norm
+      UNION SELECT 'agree_type', agree_type, COALESCE(list_position(['Selective','Subsidy','None'], agree_type), 4) FROM norm
+      UNION SELECT 'hq', hq, (SELECT min(hq_rank) FROM hq_rules h WHERE h.hq = norm.hq) FROM norm
+      UNION SELECT 'device_group', device_group, {_GROUP_POS.format(c='device_group')} FROM norm)
+SELECT selector, value, CAST(row_number() OVER (PARTITION BY selector ORDER BY pos, value) AS INTEGER) AS ord
+FROM v WHERE value IS NOT NULL"""
+
+HQ_RULE_GAPS = "WITH " + _hq_map() + """,
+r AS (SELECT d.mkt_div_org_cd AS cd, d.mkt_div_org_nm AS nm, m.hq, COALESCE(d.sales_cnt, 0) AS s
+      FROM device_mart d JOIN hq_map m ON d.mkt_div_org_nm IS NOT DISTINCT FROM m.mkt_div_org_nm
+      WHERE d.mkt_div_org_cd IS NOT NULL)
+SELECT cd AS mkt_div_org_cd, nm AS mkt_div_org_nm,
+       (SELECT o.hq FROM r o WHERE o.cd = r.cd AND o.hq IS NOT NULL GROUP BY o.hq
+        ORDER BY count(*) DESC, (SELECT min(hq_rank) FROM hq_rules h WHERE h.hq = o.hq) LIMIT 1) AS suggested_hq,
+       (SELECT count(DISTINCT o.hq) FROM r o WHERE o.cd = r.cd) AS n_hqs,
+       count(*) AS n_rows, CAST(SUM(s) AS BIGINT) AS lost_sales
+FROM r WHERE hq IS NULL AND cd IN (SELECT cd FROM r WHERE hq IS NOT NULL) GROUP BY cd, nm"""
+
+DAILY_SERIES_BY_HQ = _REPORT_CMP + _CHART_DAYS + """
+SELECT h.hq, d.exec_dt, CAST(COALESCE((SELECT SUM(s) FROM dg WHERE dg.hq = h.hq AND dg.exec_dt = d.exec_dt), 0) AS BIGINT) AS sales
+FROM hqs h, days d"""
+
+HQ_GROUP_COMPARE = _REPORT_CMP + f""",
+u AS (SELECT h.hq, g.device_group,
+             COALESCE((SELECT SUM(sales_cnt) FROM p WHERE p.hq = h.hq AND p.device_group = g.device_group), 0) AS c,
+             COALESCE((SELECT SUM(sales_cnt) FROM cmp WHERE cmp.hq = h.hq AND cmp.device_group = g.device_group), 0) AS m
+      FROM hqs h, grps g)
+SELECT hq, device_group, CAST(c AS BIGINT) AS cur_sales, CAST(m AS BIGINT) AS cmp_sales, CAST(c - m AS BIGINT) AS delta_abs,
+       {_delta('c', 'm')} AS delta_pct
+FROM u"""
+
+REPORT_COMPARE_MODES = _REPORT_CMP + f""",
+w AS (SELECT mode, cmp_start, cmp_end FROM ({RESOLVE_COMPARE}) WHERE cmp_start IS NOT NULL),
+dims AS (SELECT 'total' AS dim, '__ALL__' AS value UNION SELECT 'group', device_group FROM grps
+         UNION SELECT 'hq', hq FROM hqs UNION SELECT 'scrb', scrb_type FROM p),
+tagged AS (SELECT exec_dt, sales_cnt, unnest([{{'dim': 'total', 'value': '__ALL__'}}, {{'dim': 'group', 'value': device_group}},
+                                              {{'dim': 'hq', 'value': hq}}, {{'dim': 'scrb', 'value': scrb_type}}]) AS t FROM norm),
+u AS (SELECT w.mode, d.dim, d.value, w.cmp_start, w.cmp_end,
+             COALESCE(SUM(n.sales_cnt) FILTER (WHERE n.exec_dt BETWEEN per.ps AND per.pe), 0) AS c,
+             COALESCE(SUM(n.sales_cnt) FILTER (WHERE n.exec_dt BETWEEN w.cmp_start AND w.cmp_end), 0) AS m
+      FROM w CROSS JOIN per CROSS JOIN dims d LEFT JOIN tagged n ON n.t.dim = d.dim AND n.t.value = d.value GROUP BY ALL)
+SELECT mode, dim, value, cmp_start, cmp_end, CAST(c AS BIGINT) AS cur_sales, CAST(m AS BIGINT) AS cmp_sales,
+       CAST(c - m AS BIGINT) AS delta_abs, {_delta('c', 'm')} AS delta_pct
+FROM u"""
+
+_LABEL = ("CASE WHEN device_group = 'Etc' THEN 'Other' WHEN device_group = 'A17' THEN 'A17/16 group' "
+          "WHEN device_group = 'Folder2' THEN 'Folder2' WHEN " + _GROUP_POS.format(c="device_group")
+          + " < 13 THEN device_group || ' group' ELSE device_group END")
+
+ALERT_MESSAGES = f"""
+WITH feed AS ({ALERT_FEED}),
+m AS (
+  SELECT 'sales' AS category, exec_dt AS dt, NULL AS hq, NULL AS device_group,
+         'Company sales ' || CASE WHEN pct > 0 THEN 'up' ELSE 'down' END AS title,
+         format('{{:,}} vs {{:,}} ({{:+.1f}}%)', cur_total, prev_total, pct) AS detail, contributors AS drivers
+  FROM ({_JUMPS_KEPT})
+  UNION ALL SELECT 'hq', NULL, hq, device_group,
+         hq || ': ' || {_LABEL} || CASE WHEN over_index > 0 THEN ' over' ELSE ' under' END,
+         format('{{:.1f}}% vs company {{:.1f}}% ({{:+.1f}})', share_in_hq, company_share, over_index), NULL FROM ({_SKEWS_KEPT})
+  UNION ALL SELECT 'sku', NULL, NULL, device_group, sku || ' dominates',
+         format('{{:.1f}}% of {{}} ({{:,}})', share, {_LABEL}, sales), NULL FROM ({_SKU_KEPT})
+  UNION ALL SELECT 'group', NULL, NULL, device_group, {_LABEL} || ' leads',
+         format('{{:.1f}}% of company sales', company_share), NULL FROM ({ALERT_TOP_GROUP}))
+SELECT f.ord, f.level, f.category, f.alert_dt, m.title, m.detail, m.drivers
+FROM feed f JOIN m ON m.category = f.category AND m.hq IS NOT DISTINCT FROM f.hq
+  AND m.device_group IS NOT DISTINCT FROM f.device_group AND (m.dt IS NULL OR m.dt = f.alert_dt)"""
+
+# --- corrections and drift in the raw fact ------------------------------------------------------
+
+_CNT_ROWS = f"""cnts AS (
+  SELECT *, unnest([new_010_rslt_cnt, mnp_in_rslt_cnt, eqp_chg_rslt_cnt]) AS cnt
+  FROM line_results WHERE {ELIGIBLE} AND proc_ym >= '202501'),
+typed AS (
+  SELECT r.*, c.device_group, c.sim_only FROM cnts r JOIN classified c
+    ON (r.eqp_mdl_petnm_2, r.mdl_factory_nm, r.usim_indpnd_svc_yn, r.old_eqp_yn)
+       IS NOT DISTINCT FROM (c.eqp_mdl_petnm_2, c.mdl_factory_nm, c.usim_indpnd_svc_yn, c.old_eqp_yn)
+  WHERE r.cnt IS NOT NULL)"""
+
+SALES_RESTATEMENT = f"WITH {_CLASSIFY}, {_hq_map('line_results')}, {_CNT_ROWS}," + f"""
+r AS (SELECT t.proc_ym, m.hq, t.device_group, t.cnt,
+             strftime((t.load_dtm AT TIME ZONE 'UTC') - INTERVAL 1 DAY, '%Y%m') AS a,
+             strftime(date_trunc('month', t.load_dtm AT TIME ZONE 'UTC') - INTERVAL 1 MONTH, '%Y%m') AS b
+      FROM typed t JOIN hq_map m ON t.mkt_div_org_nm = m.mkt_div_org_nm WHERE m.hq IS NOT NULL),
+s AS (SELECT proc_ym AS exec_ym, hq, device_group,
+             CAST(COALESCE(SUM(cnt) FILTER (WHERE proc_ym >= a), 0) AS BIGINT) AS first_sales,
+             CAST(COALESCE(SUM(cnt) FILTER (WHERE proc_ym >= b), 0) AS BIGINT) AS refreshed_sales,
+             CAST(SUM(cnt) AS BIGINT) AS final_sales FROM r GROUP BY ALL)
+SELECT *, final_sales - first_sales AS change, {_delta('final_sales', 'first_sales')} AS change_pct FROM s"""
+
+SERIES_GROUP_DRIFT = f"WITH {_CLASSIFY}, {_CNT_ROWS}," + f"""
+t AS (SELECT * FROM typed WHERE sim_only = 'N'),
+usual AS (SELECT eqp_mdl_cd, device_group AS usual_group,
+                 row_number() OVER (PARTITION BY eqp_mdl_cd ORDER BY count(*) DESC, {_GROUP_POS.format(c='device_group')},
+                                                                   device_group) AS rn
+          FROM t GROUP BY 1, 2)
+SELECT t.eqp_mdl_cd, t.eqp_mdl_petnm_2, t.device_group, u.usual_group, count(*) AS n_rows, CAST(SUM(cnt) AS BIGINT) AS sales,
+       min(proc_dt) AS first_dt, max(proc_dt) AS last_dt
+FROM t JOIN usual u ON u.eqp_mdl_cd = t.eqp_mdl_cd AND u.rn = 1 AND u.usual_group <> t.device_group
+GROUP BY 1, 2, 3, 4"""
+
+STREAM_LATE_ARRIVALS = f"""
+WITH r AS (SELECT proc_ym, load_dtm AT TIME ZONE 'UTC' AS t FROM line_results WHERE {ELIGIBLE} AND proc_ym >= '202501')
+SELECT strftime(t, '%Y%m%d') AS arrival_dt, count(*) AS n_rows,
+       count(*) FILTER (WHERE proc_ym < strftime(t, '%Y%m')) AS closed_rows,
+       count(DISTINCT proc_ym) FILTER (WHERE proc_ym < strftime(t, '%Y%m')) AS closed_months,
+       min(proc_ym) FILTER (WHERE proc_ym < strftime(t, '%Y%m')) AS oldest_ym
+FROM r GROUP BY 1"""

@@ -19,10 +19,13 @@ from ..operators import normalise as nz
 from ..operators import overview as ov
 from ..operators import portfolio as pf
 from ..operators import quality as qa
+from ..operators import restatement as rs
+from ..operators import selectors as sv
 from ..operators import sku as sk
 from ..operators.context import ReportFrame
 from ..plans import maintenance as mt
 from ..plans import reports as rp
+from ..session import run_dir
 from ..sources.gateway import typed_result as _typed_result
 from ..sources.tables import Sources, read_table
 from .context import device_rules, hq_rules, normalised_mart
@@ -111,6 +114,13 @@ def mart_normalise(spark: SparkSession, root: str) -> DataFrame:
     return normalised_mart(spark, _src(root))
 
 
+def report_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Report figures of every month under all selector settings, stored by month and read back."""
+    src = _src(root)
+    cube = mt.open_cube(spark, run_dir(spark, "report_cube"))
+    return mt.refresh_cube(cube, normalised_mart(spark, src), hq_rules(spark, src))
+
+
 def hq_canonical_map(spark: SparkSession, root: str) -> DataFrame:
     """Every raw organisation name with the HQ it maps to (or none), rows and sales."""
     src = _src(root)
@@ -123,6 +133,12 @@ def dropped_orgs(spark: SparkSession, root: str) -> DataFrame:
     return nz.dropped_orgs(src.mart(spark), hq_rules(spark, src))
 
 
+def hq_rule_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Organisation names the HQ rules miss although their organisation belongs to an HQ, with lost sales."""
+    src = _src(root)
+    return nz.hq_rule_gaps(src.mart(spark), hq_rules(spark, src))
+
+
 def prefix_filter_check(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals of the quick raw-name prefix filter against the canonical HQ mapping."""
     src = _src(root)
@@ -191,6 +207,18 @@ def late_corrections_missed(spark: SparkSession, root: str) -> DataFrame:
     return qa.late_corrections_missed(_src(root).fact(spark))
 
 
+def sales_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's sales per HQ and device group moved as late corrections arrived."""
+    src = _src(root)
+    return rs.sales_restatement(src.fact(spark), device_rules(spark, src), hq_rules(spark, src))
+
+
+def series_group_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Sales under another device group than their model code usually has, by drifted series name."""
+    src = _src(root)
+    return rs.series_group_drift(src.fact(spark), device_rules(spark, src))
+
+
 def fact_validation(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows violating the documented shape, per month and check."""
     return qa.fact_validation(_src(root).fact(spark))
@@ -273,6 +301,11 @@ def daily_series(spark: SparkSession, root: str) -> DataFrame:
     return ov.daily_series(report_frame(spark, root))
 
 
+def daily_series_by_hq(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales of each HQ over the chart window, business days only."""
+    return ov.daily_series_by_hq(report_frame(spark, root))
+
+
 def daily_group_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per device group, company-wide and per HQ, zero-filled."""
     return ov.daily_group_series(report_frame(spark, root))
@@ -283,6 +316,22 @@ def overview_compare(spark: SparkSession, root: str) -> DataFrame:
     return ov.overview_compare(report_frame(spark, root))
 
 
+def report_compare_modes(spark: SparkSession, root: str) -> DataFrame:
+    """The period against the comparison window of every mode, side by side."""
+    return ov.report_compare_modes(report_frame(spark, root))
+
+
+def hq_group_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Change of every HQ x device group cell against the comparison window."""
+    return ov.hq_group_compare(report_frame(spark, root))
+
+
+def selector_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values that each report selector offers, in display order."""
+    src = _src(root)
+    return sv.selector_values(normalised_mart(spark, src), hq_rules(spark, src))
+
+
 def report_overview(spark: SparkSession, root: str) -> DataFrame:
     """Company overview report: all overview blocks as one long frame."""
     return rp.as_long(rp.report_overview(report_frame(spark, root)))
@@ -423,6 +472,13 @@ def alert_feed(spark: SparkSession, root: str) -> DataFrame:
     return al.alert_feed(rf, _src(root).mart(spark), rp.sku_params_for(rf))
 
 
+def alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The alert feed as readable messages with display labels."""
+    src = _src(root)
+    rf = report_frame(spark, root)
+    return al.alert_messages(rf, src.mart(spark), rp.sku_params_for(rf))
+
+
 def alert_month_series(spark: SparkSession, root: str) -> DataFrame:
     """Company sales per business day of the month holding the period end."""
     return al.alert_month_series(report_frame(spark, root))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT_SINCE_YM
-from ..functions.expr import before_day_start_utc, to_date
+from ..functions.expr import before_day_start_utc, date_text, to_date, utc_date
 from ..functions.rules import DeviceRules
 from ..operators.build import (
     UNPIVOT_COLUMNS, BuildInputs, activation_unpivot, eligible_fact, mart_rows, model_dimension, unpivot_counts,
@@ -42,6 +42,12 @@ DAILY_TOTALS_SCHEMA = T.StructType([
     T.StructField("late", T.LongType()), T.StructField("proc_month", T.StringType()),
 ])
 
+LATE_ARRIVALS_SCHEMA = T.StructType([
+    T.StructField("arrival_dt", T.StringType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("closed_rows", T.LongType()), T.StructField("closed_months", T.LongType()),
+    T.StructField("oldest_ym", T.StringType()), T.StructField("arrival_ym", T.StringType()),
+])
+
 
 def fact_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The raw fact folder as a stream of arriving Parquet files (declared schema)."""
@@ -145,10 +151,39 @@ def daily_totals_from_stream(spark: SparkSession, stream: DataFrame, table: Part
     return _feed(stream, table, changes, ["total", "ontime", "late"], checkpoint, trigger, takeover)
 
 
+def late_arrivals_from_stream(stream: DataFrame, table: PartitionedTable, checkpoint: str,
+                              since_ym: str = DEFAULT_SINCE_YM, trigger: dict | None = None):
+    """Start a query that counts, per day of arrival, eligible rows of months that were over by then.
+
+    Late corrections arrive for months, so no day is ever final: the counts stay in the stream's state,
+    one row per day with its distinct months.  Each batch replaces the table by the whole state, so a
+    repeated batch or a new checkpoint can't count a row twice.
+    """
+    arrived = utc_date("load_dtm")
+    closed = F.when(F.col("proc_ym") < F.date_format(arrived, "yyyyMM"), F.col("proc_ym"))
+    days = (eligible_fact(stream, since_ym)
+            .groupBy(date_text(arrived).alias("arrival_dt"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(closed).alias("closed_rows"),
+                 F.collect_set(closed).alias("months")))
+    result = days.select("arrival_dt", "n_rows", "closed_rows", F.size("months").cast("bigint").alias("closed_months"),
+                         F.array_min("months").alias("oldest_ym"), F.substring("arrival_dt", 1, 6).alias("arrival_ym"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.replace_partitions(batch, values=None)
+
+    writer = result.writeStream.outputMode("complete").foreachBatch(on_batch)
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
 def _unpivot_with_load(batch: DataFrame, since_ym: str) -> DataFrame:
     return unpivot_counts(eligible_fact(batch, since_ym), keep=list(UNPIVOT_COLUMNS) + ["load_dtm"])
 
 
+def open_late_arrivals(spark: SparkSession, root: str) -> PartitionedTable:
+    """Table of late arrivals per day at ``root``, partitioned by month of arrival."""
+    return PartitionedTable(spark, root, LATE_ARRIVALS_SCHEMA, "arrival_ym")
+
+
 def open_daily_totals(spark: SparkSession, root: str) -> PartitionedTable:
     """Daily on-time / late totals table at ``root``, partitioned by processing month."""
     return PartitionedTable(spark, root, DAILY_TOTALS_SCHEMA, "proc_month")
