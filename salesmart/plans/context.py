@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.rules import DeviceRules, HqRules
 from ..operators.context import release_frame, release_shared
 from ..operators.normalise import mart_normalise
-from ..sources.tables import Sources
+from ..sources.tables import Sources, stored_state
 
 _NORMALISED: dict[tuple, DataFrame] = {}
 _RULES: dict[tuple, object] = {}
@@ -25,27 +25,34 @@ def _key(spark: SparkSession, *paths: str) -> tuple:
     return (id(spark), spark.sparkContext.applicationId, *paths)
 
 
-def hq_rules(spark: SparkSession, src: Sources) -> HqRules:
-    key = _key(spark, "hq", src.path("hq_rules"))
+def _rule_state(spark: SparkSession, src: Sources, name: str) -> str:
+    return f"{src.path(name)}@{stored_state(spark, src.path(name))}"
+
+
+def _rules(spark: SparkSession, src: Sources, name: str, kind: type[HqRules] | type[DeviceRules]):
+    """Rules of a table, read again once its files have changed."""
+    key = _key(spark, _rule_state(spark, src, name))
     if key not in _RULES:
-        _RULES[key] = HqRules.from_df(src.read(spark, "hq_rules"))
+        _RULES[key] = kind.from_df(src.read(spark, name))
     return _RULES[key]
 
 
+def hq_rules(spark: SparkSession, src: Sources) -> HqRules:
+    return _rules(spark, src, "hq_rules", HqRules)
+
+
 def device_rules(spark: SparkSession, src: Sources) -> DeviceRules:
-    key = _key(spark, "device", src.path("device_rules"))
-    if key not in _RULES:
-        _RULES[key] = DeviceRules.from_df(src.read(spark, "device_rules"))
-    return _RULES[key]
+    return _rules(spark, src, "device_rules", DeviceRules)
 
 
 def normalised_mart(spark: SparkSession, src: Sources) -> DataFrame:
     """The normalised mart of ``src``, loaded once and kept persisted.
 
     The cache is keyed by the snapshot version of a maintained mart, else by the size and
-    time of the stored files, so the next report picks up any change of the mart.
+    time of the stored files, and by the same of the HQ rules, so the next report picks up any change
+    of either.
     """
-    key = _key(spark, src.mart_version(spark), src.path("hq_rules"))
+    key = _key(spark, src.mart_version(spark), _rule_state(spark, src, "hq_rules"))
     if key not in _NORMALISED:
         # an older snapshot of the same table is superseded: release it
         table = src.mart_table or src.path("device_mart")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import SkuParams
+from ..functions.expr import label
 from ..operators import alerts as al
 from ..operators import overview as ov
 from ..operators import portfolio as pf
@@ -18,6 +19,7 @@ from ..operators import quality as qa
 from ..operators import sku as sk
 from ..operators.context import ReportFrame
 from ..operators.normalise import dropped_orgs
+from ..schemas import MART_SCHEMA
 from ..sources.tables import Sources, read_table
 from .context import device_rules, hq_rules
 
@@ -111,19 +113,48 @@ def total(c: str):
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+# Mart columns that a check can't do without.
+NEEDED_COLUMNS = {
+    "reconcile_months": ("exec_ym", "sales_cnt"), "storage_fill_pct": ("storage",),
+    "unknown_values": ("device_group", "chnl_l", "agree_type"), "dropped_org_rows": ("mkt_div_org_nm",),
+}
+
+
+def _with_all_columns(mart: DataFrame) -> DataFrame:
+    """The mart with NULL in columns that it lacks."""
+    return mart.withColumns({f.name: F.lit(None).cast(f.dataType) for f in MART_SCHEMA.fields
+                             if f.name not in mart.columns})
+
+
+def _skip_unmeasured(checks: DataFrame, missing: set[str]) -> DataFrame:
+    """Status 'skip' for checks that need a missing column."""
+    skipped = {name: ", ".join(sorted(missing & set(needs))) for name, needs in NEEDED_COLUMNS.items()
+               if missing & set(needs)}
+    if not skipped:
+        return checks
+    skip = F.col("check").isin(*skipped)
+    return checks.withColumns({
+        "status": F.when(skip, F.lit("skip")).otherwise(F.col("status")),
+        "measured": F.when(~skip, F.col("measured")),
+        "detail": F.when(skip, F.concat(F.lit("the mart lacks "), label("check", skipped))).otherwise(F.col("detail"))})
+
+
 def quality_report(spark: SparkSession, src: Sources) -> DataFrame:
     """All post-load checks on the mart and its sources, one status row per check.
 
     Checks are grouped by the table they measure and each group is one
     aggregate, so the raw fact is read twice in all: once for every per-month
-    check and once for repeated deliveries (a shuffle on the delivery id).
+    check and once for repeated deliveries (a shuffle on the delivery id).  A
+    mart that lacks columns fails the check for them; checks that need them are
+    skipped.
     """
-    fact, mart = src.fact(spark), src.mart(spark)
+    fact, stored = src.fact(spark), src.mart(spark)
+    mart = _with_all_columns(stored)
     mm, cm, cc = (src.read(spark, n) for n in ("model_master", "color_master", "color_codes"))
     probe = qa.smoke_probe(spark, {n: src.path(n) for n in (
         "line_results", "model_master", "color_master", "color_codes", "storage_codes",
         "device_rules", "hq_rules") + (() if src.mart_table else ("device_mart",))}, read_table)
-    stored_schema = (mart.schema if src.mart_table is not None
+    stored_schema = (stored.schema if src.mart_table is not None
                      else spark.read.parquet(src.path("device_mart")).schema)
     schema = qa.mart_schema_check(spark, stored_schema)
     dups = qa.duplicate_keys(mm, cm, cc)
@@ -157,7 +188,7 @@ def quality_report(spark: SparkSession, src: Sources) -> DataFrame:
             ("late_corrections_missed", total("late_rows"), _zero_or("warn"),
              "rows only a full rebuild or backfill reaches"),
             ("fact_violations", F.sum(violations), _zero_or("warn"), "raw rows violating the documented shape")]),
-        _checks(qa.mart_profile(mart), [
+        _checks(qa.mart_profile(stored), [
             ("required_columns", F.first(F.size("missing_columns")), _zero_or("fail"),
              "required report columns missing")]),
         _checks(qa.unknown_values(mart, device_rules(spark, src)), [
@@ -170,4 +201,4 @@ def quality_report(spark: SparkSession, src: Sources) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return _skip_unmeasured(out, set(MART_SCHEMA.names) - set(stored_schema.names))

@@ -10,6 +10,8 @@ from salesmart.operators.normalise import mart_normalise
 from salesmart.operators.quality import fill_rate
 from salesmart.functions.rules import HqRules
 from salesmart.plans import maintenance as mt
+from salesmart.plans.context import normalised_mart
+from salesmart.plans.reports import NEEDED_COLUMNS, quality_report
 from salesmart.session import run_dir
 from salesmart.sources.tables import Sources
 from salesmart.streaming.fact_stream import Takeover, append_sums, open_daily_totals
@@ -53,3 +55,28 @@ def test_malformed_date_has_no_parts(spark):
     row = spark.createDataFrame([("2026/8/1",)], "d string").select(
         *[c.alias(n) for n, c in date_parts("d").items()]).first()
     assert (row.exec_month, row.exec_dow_idx) == (None, None)
+
+
+@pytest.mark.parametrize("missing", ["sales_cnt", "device_group", "exec_ym", "sim_only", "storage"])
+def test_quality_report_names_what_the_mart_lacks(spark, source, missing):
+    root = run_dir(spark, "incomplete")
+    for name in mt.BUILD_SOURCES + ("hq_rules",):
+        source.read(spark, name).write.parquet(f"{root}/{name}.parquet")
+    source.mart(spark).drop(missing).write.parquet(f"{root}/device_mart.parquet")
+    checks = {r.check: r for r in quality_report(spark, Sources(root)).collect()}
+    assert len(checks) == 14 and checks["mart_schema"].status == "fail"
+    assert checks["required_columns"].status == ("pass" if missing == "storage" else "fail")
+    needing = {name for name, needs in NEEDED_COLUMNS.items() if missing in needs}
+    assert {name for name, r in checks.items() if r.status == "skip" and missing in r.detail} == needing
+
+
+def test_changed_rules_take_effect_in_the_same_session(spark, source):
+    root = run_dir(spark, "rules")
+    source.mart(spark).write.parquet(f"{root}/device_mart.parquet")
+    rules = source.read(spark, "hq_rules")
+    rules.write.parquet(f"{root}/hq_rules.parquet")
+    all_hqs = {r.hq for r in normalised_mart(spark, Sources(root)).select("hq").distinct().collect()}
+    [first] = rules.where("hq_rank = 1").select("hq").distinct().collect()
+    rules.where("hq_rank > 1").write.mode("overwrite").parquet(f"{root}/hq_rules.parquet")
+    left = {r.hq for r in normalised_mart(spark, Sources(root)).select("hq").distinct().collect()}
+    assert left == all_hqs - {first.hq}
