@@ -1,28 +1,39 @@
 """Encode a corpus with byte-level BPE, merging each distinct word only once.
 
-Texts are dealt into blocks.  A block sends its distinct words, packed, to the buckets their hashes
-name; a bucket encodes every distinct word it receives once and answers each block with the ids.
-Blocks then put the ids in the order of the words in each text.  So words travel once per block
-instead of once per occurrence, and the merging work follows the vocabulary of the corpus.
+Every text is split once.  Texts are gathered into blocks; a block keeps, for each text, the places of
+its words in the list of the block's distinct words, and sends that list, packed, to the buckets that the
+words' hashes name.  A bucket encodes each distinct word and answers the blocks with the ids.  Blocks then
+put the ids in the places of the words.  So words travel once per block instead of once per occurrence,
+and the merging work follows the vocabulary of the corpus.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.byte_level import SPLIT_PATTERN, Vocabulary
+from salesmart.llm.workspace import Workspace
 
-BLOCK_BYTES = 6 << 20
+BLOCK_CHARS = 6 << 20
+BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
+KNOWN_WORDS = 1 << 20   # encoded words that a task remembers; it forgets them all when full
 WORDS = regex.compile(SPLIT_PATTERN)
 END = b"\xff"  # occurs in no UTF-8 text
 
+# A row is either a text with the places of its words or a block's words for one bucket.
+_SPLIT = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary()), ("bucket", pa.int32()),
+                    ("words", pa.binary())])
+
 
 def _pack(data: bytes) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(data)
@@ -32,15 +43,80 @@ def _unpack(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data)
 
 
-def words_by_bucket(texts: list[str], buckets: int) -> dict[int, list[bytes]]:
-    """Distinct words of a block, sorted within the bucket that encodes them."""
-    distinct: set[str] = set()
-    for text in texts:
-        distinct.update(WORDS.findall(text))
-    dealt: dict[int, list[bytes]] = {}
-    for word in sorted(w.encode() for w in distinct):
-        dealt.setdefault(zlib.crc32(word) % buckets, []).append(word)
-    return dealt
+class _Pieces:
+    """Consecutive pieces of an array, to be put together in any order."""
+
+    AT_ONCE = 1 << 18
+
+    def __init__(self, data: np.ndarray, lengths: np.ndarray):
+        self.data, self.lengths = data, lengths.astype(np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, wanted: np.ndarray) -> bytes:
+        return b"".join(self._joined(wanted[i:i + self.AT_ONCE]) for i in range(0, len(wanted), self.AT_ONCE))
+
+    def _joined(self, wanted: np.ndarray) -> bytes:
+        lengths = self.lengths[wanted]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self.begins[wanted] - ends + lengths, lengths)
+        return self.data[shift + np.arange(len(shift))].tobytes()
+
+
+class _Block:
+    """Texts split into words, each word as its place in a list of distinct ones."""
+
+    def __init__(self, number: int):
+        self.number, self.size = number, 0
+        self.place: dict[str, int] = {}
+        self.texts: list[tuple[int | None, np.ndarray]] = []
+
+    def add(self, doc_id: int | None, text: str) -> None:
+        place = self.place
+        found = [place.setdefault(w, len(place)) for w in WORDS.findall(text)]
+        self.texts.append((doc_id, np.array(found, dtype="<u4")))
+        self.size += len(text)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """The texts, then the distinct words for each bucket; places are in order of the buckets."""
+        words = [w.encode() for w in self.place]
+        buckets = np.array([zlib.crc32(w) % BUCKETS for w in words], dtype=np.int64)
+        order = np.argsort(buckets, kind="stable")
+        dealt = np.empty(len(words), dtype="<u4")
+        dealt[order] = np.arange(len(words))
+        for doc_id, places in self.texts:
+            yield self._batch(doc_id=[doc_id], places=[_pack(dealt[places].tobytes())])
+        used, begins = np.unique(buckets[order], return_index=True)
+        sent = [_pack(END.join(words[i] for i in part)) for part in np.split(order, begins[1:])]
+        yield self._batch(bucket=used.tolist(), words=sent if words else [])
+
+    def _batch(self, **columns: list) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        columns["block"] = [self.number] * n
+        return pa.record_batch([pa.array(columns.get(f.name, [None] * n), f.type) for f in _SPLIT], schema=_SPLIT)
+
+
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = _Block(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            block.add(doc_id, text or "")
+            if block.size >= BLOCK_CHARS:
+                yield from block.rows()
+                block = _Block(block.number + 1)
+    yield from block.rows()
+
+
+def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Ids of every text of a block: answers in order of their buckets follow the places."""
+    lengths, data = [np.empty(0, "<u4")], [np.empty(0, "<u4")]
+    for packed, n in zip(*(answers.sort_by("bucket")[c].to_pylist() for c in ("ids", "n_words"))):
+        answer = np.frombuffer(_unpack(packed), dtype="<u4")
+        lengths.append(answer[:n])
+        data.append(answer[n:])
+    ids = _Pieces(np.concatenate(data), np.concatenate(lengths))
+    encoded = [ids.join(np.frombuffer(_unpack(p), dtype="<u4")) for p in texts["places"].to_pylist()]
+    return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(encoded, pa.binary()),
+                     "n_tokens": pa.array([len(i) // 4 for i in encoded], pa.int64())})
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,63 +127,44 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // BLOCK_BYTES + 1
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _pack((t or "").encode()))
-
-    dealt = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), packed("text").alias("packed"),
-                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
-             .repartition(blocks, "block"))
-
-    def ask(block: pd.DataFrame) -> pd.DataFrame:
-        words = words_by_bucket([_unpack(p).decode() for p in block["packed"]], blocks)
-        return pd.DataFrame({"bucket": list(words), "block": block["block"].iloc[0],
-                             "words": [_pack(END.join(w)) for w in words.values()]})
+    work = Workspace(docs.sparkSession, "byte_pairs")
 
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
-        encode = shared.value.encoding.encode_ordinary
-        answers = []
-        for packed_words in asked["words"]:
-            ids = []
-            for word in _unpack(packed_words).split(END):
-                if word not in known:
-                    known[word] = np.array(encode(word.decode()), dtype="<u4").tobytes()
-                ids.append(known[word])
-            lengths = np.array([len(i) // 4 for i in ids], dtype="<u4")
-            answers.append(_pack(lengths.tobytes() + b"".join(ids)))
-        return asked[["block", "bucket"]].assign(ids=answers)
-
-    def reassemble(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts = [_unpack(p).decode() for p in block["packed"]]
-        words = words_by_bucket(texts, blocks)
-        ids_of: dict[str, bytes] = {}
-        for bucket, packed_ids in zip(answers["bucket"], answers["ids"]):
-            asked, data = words[bucket], _unpack(packed_ids)
-            ends = np.cumsum(np.frombuffer(data, dtype="<u4", count=len(asked)), dtype=np.int64) * 4 + 4 * len(asked)
-            begin = 4 * len(asked)
-            for word, end in zip(asked, ends.tolist()):
-                ids_of[word.decode()] = data[begin:end]
-                begin = end
-        ids = [b"".join(map(ids_of.__getitem__, WORDS.findall(t))) for t in texts]
-        return pd.DataFrame({"doc_id": block["doc_id"], "ids": ids, "n_tokens": [len(i) // 4 for i in ids]})
-
-    asked = dealt.groupBy("block").applyInPandas(ask, "bucket int, block int, words binary")
-    answers = asked.groupBy("bucket").applyInPandas(answer, "block int, bucket int, ids binary")
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        reassemble, "doc_id long, ids binary, n_tokens long")
+        for batch in batches:
+            answers, sizes = [], []
+            for packed in batch["words"].to_pylist():
+                words = _unpack(packed).split(END)
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(shared.value.encode(word.decode()), dtype="<u4").tobytes()
+                ids = [known[w] for w in words]
+                answers.append(_pack(np.array([len(i) // 4 for i in ids], dtype="<u4").tobytes() + b"".join(ids)))
+                sizes.append(len(words))
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+            yield pa.RecordBatch.from_arrays(
+                [batch["block"], batch["bucket"], pa.array(answers, pa.binary()), pa.array(sizes, pa.int32())],
+                ["block", "bucket", "ids", "n_words"])
+
+    split = work.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _split, "block long, doc_id long, places binary, bucket int, words binary"), "split")
+    answers = (split.filter("words is not null").select("block", "bucket", "words").repartition("bucket")
+               .mapInArrow(answer, "block long, bucket int, ids binary, n_words int"))
+    texts = split.filter("places is not null").select("block", "doc_id", "places")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _reassembled, "doc_id long, ids binary, n_tokens long")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with column decoded: the bytes of its ids, looked up in the token table."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    table = vocabulary.token_bytes
+    tokens = [table.get(i, b"") for i in range(max(table) + 1)]
+    shared = encoded.sparkSession.sparkContext.broadcast(_Pieces(
+        np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])))
 
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        token = shared.value.token_bytes.__getitem__
-        return ids.map(lambda i: b"".join(map(token, np.frombuffer(i, dtype="<u4").tolist())))
+        return ids.map(lambda i: shared.value.join(np.frombuffer(i, dtype="<u4")))
 
     return encoded.withColumn("decoded", decoded("ids"))

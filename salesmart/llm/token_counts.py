@@ -27,7 +27,7 @@ _VISIBLE_ASCII[0x21:0x7F] = True
 
 def token_ends(vocabulary: Vocabulary, text: str) -> np.ndarray:
     """Byte offsets at which the tokens of ``text`` end; special tokens in it count as themselves."""
-    ids = vocabulary.encoding.encode(text, allowed_special="all")
+    ids = vocabulary.encode(text, special=True)
     return np.cumsum([len(vocabulary.token_bytes[i]) for i in ids], dtype=np.int64)
 
 
@@ -59,7 +59,7 @@ def count_tokens(vocabulary: Vocabulary, text: str, chunk: int = CHUNK_CHARS, ov
             continue
         counted += int(np.searchsorted(ends, ahead + splice, side="right"))
         begin, width = middle + len(shared[:splice].decode()), overlap
-    return counted + len(vocabulary.encoding.encode(text[begin:], allowed_special="all"))
+    return counted + len(vocabulary.encode(text[begin:], special=True))
 
 
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

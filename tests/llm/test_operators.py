@@ -76,12 +76,34 @@ def test_token_counts_equal_the_tokenizer_library(spark):
 
 def test_encoding_and_back(spark):
     vocabulary = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    texts = ["Der Fluß, 123 les été", "", None, "\0 \t\n x", "same", "same", "<|endoftext|>"]
+    texts = ["Der Fluß, 123 les été", "", None, "\0 \t\n x", "same", "same", "<|endoftext|>", "long " * 300_000, "a" + " " * 60_000 + "b"]
     encoded = byte_pairs.decode_documents(byte_pairs.encode_documents(documents(spark, texts), vocabulary), vocabulary)
     for r in encoded.collect():
         text = texts[r.doc_id] or ""
         assert bytes(r.decoded).decode() == text
         assert np.frombuffer(r.ids, "<u4").tolist() == vocabulary.encoding.encode_ordinary(text)
+        assert r.n_tokens == len(r.ids) // 4
+    assert encoded.count() == len(texts)
+    assert byte_pairs.encode_documents(documents(spark, texts).limit(0), vocabulary).isEmpty()
+
+
+def test_many_blocks_share_words(spark):
+    vocabulary = Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice(["one", "two", "drei", "4", "été", "\n"]) for _ in range(draw.randint(0, 40))) for _ in range(200)]
+    encoded = byte_pairs.encode_documents(documents(spark, texts).repartition(13), vocabulary).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in encoded} == {
+        i: vocabulary.encoding.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
+def test_white_space_of_any_length_is_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    vocabulary = Vocabulary.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ["a" + " " * 2_000_000 + "b", "\n" * 70_000, "é" + "\r\n" * 40_000 + "<|endoftext|>" + "\t" * 50_001 + "'s"]:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert vocabulary.encode(text, special=True) == want
+        assert token_counts.count_tokens(vocabulary, text) == len(want)
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, root_dir):
