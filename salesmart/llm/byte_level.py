@@ -15,7 +15,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The split pattern looks ahead after white space and gives up on runs of about a million characters.
 # Longer ones than this are taken out first; all but their last character are one match anyway.
-LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}")
+LONG = 50_000
+LONG_SPACE = regex.compile(rf"\p{{White_Space}}{{{LONG},}}")
 
 
 def _letters() -> dict[str, int]:
@@ -62,7 +63,7 @@ class Vocabulary:
     def encode(self, text: str, special: bool = False) -> list[int]:
         """Token ids of a text of any kind; special tokens in it count as such only if asked for."""
         allowed, ids, begin = set(self.special) if special else set(), [], 0
-        for space in LONG_SPACE.finditer(text):
+        for space in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
             end = space.end()
             if end < len(text) and not any(text.startswith(token, end) for token in allowed):
                 end -= 1

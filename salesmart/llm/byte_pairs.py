@@ -9,28 +9,34 @@ and the merging work follows the vocabulary of the corpus.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.byte_level import SPLIT_PATTERN, Vocabulary
-from salesmart.llm.workspace import Workspace
+from salesmart.llm.byte_level import Vocabulary
 
-BLOCK_CHARS = 6 << 20
+BLOCK_CHARS = 32 << 20
 BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
+TEXTS_SENT = 64
 KNOWN_WORDS = 1 << 20   # encoded words that a task remembers; it forgets them all when full
-WORDS = regex.compile(SPLIT_PATTERN)
+# A blank between two visible characters always begins a new piece, so what lies between can be encoded
+# on its own.
+CUT = re.compile(r"(?<=\S)(?= \S)")
 END = b"\xff"  # occurs in no UTF-8 text
 
 # A row is either a text with the places of its words or a block's words for one bucket.
+SPLIT = "block long, doc_id long, places binary, bucket int, words binary"
 _SPLIT = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary()), ("bucket", pa.int32()),
                     ("words", pa.binary())])
 
@@ -72,22 +78,20 @@ class _Block:
 
     def add(self, doc_id: int | None, text: str) -> None:
         place = self.place
-        found = [place.setdefault(w, len(place)) for w in WORDS.findall(text)]
+        found = [place.setdefault(w, len(place)) for w in CUT.split(text)] if text else []
         self.texts.append((doc_id, np.array(found, dtype="<u4")))
         self.size += len(text)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The texts, then the distinct words for each bucket; places are in order of the buckets."""
-        words = [w.encode() for w in self.place]
-        buckets = np.array([zlib.crc32(w) % BUCKETS for w in words], dtype=np.int64)
-        order = np.argsort(buckets, kind="stable")
-        dealt = np.empty(len(words), dtype="<u4")
-        dealt[order] = np.arange(len(words))
-        for doc_id, places in self.texts:
-            yield self._batch(doc_id=[doc_id], places=[_pack(dealt[places].tobytes())])
-        used, begins = np.unique(buckets[order], return_index=True)
-        sent = [_pack(END.join(words[i] for i in part)) for part in np.split(order, begins[1:])]
-        yield self._batch(bucket=used.tolist(), words=sent if words else [])
+        dealt = sorted((zlib.crc32(w) % BUCKETS, w, i) for i, w in enumerate(map(str.encode, self.place)))
+        place = np.empty(len(dealt), dtype="<u4")
+        place[[i for _, _, i in dealt]] = np.arange(len(dealt))
+        for i in range(0, len(self.texts), TEXTS_SENT):
+            some = self.texts[i:i + TEXTS_SENT]
+            yield self._batch(doc_id=[d for d, _ in some], places=[_pack(place[found].tobytes()) for _, found in some])
+        sent = {bucket: _pack(END.join(w for _, w, _ in own)) for bucket, own in groupby(dealt, key=itemgetter(0))}
+        yield self._batch(bucket=list(sent), words=list(sent.values()))
 
     def _batch(self, **columns: list) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -106,6 +110,11 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from block.rows()
 
 
+def _words_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pc.is_valid(batch["words"]))
+
+
 def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Ids of every text of a block: answers in order of their buckets follow the places."""
     lengths, data = [np.empty(0, "<u4")], [np.empty(0, "<u4")]
@@ -114,6 +123,7 @@ def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
         lengths.append(answer[:n])
         data.append(answer[n:])
     ids = _Pieces(np.concatenate(data), np.concatenate(lengths))
+    texts = texts.filter(pc.is_valid(texts["places"]))
     encoded = [ids.join(np.frombuffer(_unpack(p), dtype="<u4")) for p in texts["places"].to_pylist()]
     return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(encoded, pa.binary()),
                      "n_tokens": pa.array([len(i) // 4 for i in encoded], pa.int64())})
@@ -127,7 +137,6 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    work = Workspace(docs.sparkSession, "byte_pairs")
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
@@ -147,12 +156,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 [batch["block"], batch["bucket"], pa.array(answers, pa.binary()), pa.array(sizes, pa.int32())],
                 ["block", "bucket", "ids", "n_words"])
 
-    split = work.save(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _split, "block long, doc_id long, places binary, bucket int, words binary"), "split")
-    answers = (split.filter("words is not null").select("block", "bucket", "words").repartition("bucket")
+    # Both consumers take whole rows of one exchange, so Spark makes it, and splits the texts, only once.
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split, SPLIT).repartition("block")
+    answers = (split.mapInArrow(_words_only, SPLIT).repartition("bucket")
                .mapInArrow(answer, "block long, bucket int, ids binary, n_words int"))
-    texts = split.filter("places is not null").select("block", "doc_id", "places")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return split.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _reassembled, "doc_id long, ids binary, n_tokens long")
 
 
