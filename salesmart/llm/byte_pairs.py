@@ -12,8 +12,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.byte_level import Vocabulary
 
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 24 << 20
 BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
 TEXTS_SENT = 64
 KNOWN_WORDS = 1 << 20   # encoded words that a task remembers; it forgets them all when full
@@ -41,12 +39,15 @@ _SPLIT = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa
                     ("words", pa.binary())])
 
 
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
 def _pack(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+    return _COMPRESSOR.compress(data)
 
 
 def _unpack(data: bytes) -> bytes:
-    return zstandard.ZstdDecompressor().decompress(data)
+    return _DECOMPRESSOR.decompress(data)
 
 
 class _Pieces:
@@ -84,13 +85,18 @@ class _Block:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The texts, then the distinct words for each bucket; places are in order of the buckets."""
-        dealt = sorted((zlib.crc32(w) % BUCKETS, w, i) for i, w in enumerate(map(str.encode, self.place)))
-        place = np.empty(len(dealt), dtype="<u4")
-        place[[i for _, _, i in dealt]] = np.arange(len(dealt))
+        words = [w.encode() for w in self.place]
+        self.place = {}
+        order = np.array(sorted(range(len(words)), key=words.__getitem__), dtype=np.int64)
+        buckets = np.array([zlib.crc32(w) % BUCKETS for w in words], dtype=np.int64)[order]
+        order = order[np.argsort(buckets, kind="stable")]
+        place = np.empty(len(words), dtype="<u4")
+        place[order] = np.arange(len(words))
         for i in range(0, len(self.texts), TEXTS_SENT):
             some = self.texts[i:i + TEXTS_SENT]
             yield self._batch(doc_id=[d for d, _ in some], places=[_pack(place[found].tobytes()) for _, found in some])
-        sent = {bucket: _pack(END.join(w for _, w, _ in own)) for bucket, own in groupby(dealt, key=itemgetter(0))}
+        ends = np.cumsum(np.bincount(buckets, minlength=BUCKETS))
+        sent = {b: _pack(END.join(words[i] for i in own)) for b, own in enumerate(np.split(order, ends[:-1])) if len(own)}
         yield self._batch(bucket=list(sent), words=list(sent.values()))
 
     def _batch(self, **columns: list) -> pa.RecordBatch:
@@ -110,6 +116,40 @@ def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from block.rows()
 
 
+class _WordEncoder:
+    """Encodes distinct words many at a time.
+
+    A word that begins with a blank and ends in a visible character is a piece of its own between others
+    of its kind, so they are encoded as one text and the ids are told apart by their bytes.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        sizes = np.zeros(max(vocabulary.token_bytes) + 1, dtype=np.int64)
+        sizes[list(vocabulary.token_bytes)] = [len(t) for t in vocabulary.token_bytes.values()]
+        self.sizes = sizes
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {}
+        joined = []
+        for word in words:
+            if word not in self.known:
+                text = word.decode()
+                if len(text) > 1 and text[0] == " " and not text[1].isspace() and not text[-1].isspace():
+                    joined.append(word)
+                else:
+                    self.known[word] = np.array(self.vocabulary.encode(text), dtype="<u4").tobytes()
+        if joined:
+            ids = np.array(self.vocabulary.encode(b"".join(joined).decode()), dtype="<u4")
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w) for w in joined]), side="right") * 4
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(joined, ends.tolist()):
+                self.known[word] = data[begin:end]
+                begin = end
+
+
 def _words_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch.filter(pc.is_valid(batch["words"]))
@@ -139,19 +179,15 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bytes] = {}
+        encoder = _WordEncoder(shared.value)
         for batch in batches:
             answers, sizes = [], []
             for packed in batch["words"].to_pylist():
                 words = _unpack(packed).split(END)
-                for word in words:
-                    if word not in known:
-                        known[word] = np.array(shared.value.encode(word.decode()), dtype="<u4").tobytes()
-                ids = [known[w] for w in words]
+                encoder.learn(words)
+                ids = [encoder.known[w] for w in words]
                 answers.append(_pack(np.array([len(i) // 4 for i in ids], dtype="<u4").tobytes() + b"".join(ids)))
                 sizes.append(len(words))
-                if len(known) > KNOWN_WORDS:
-                    known = {}
             yield pa.RecordBatch.from_arrays(
                 [batch["block"], batch["bucket"], pa.array(answers, pa.binary()), pa.array(sizes, pa.int32())],
                 ["block", "bucket", "ids", "n_words"])
