@@ -27,7 +27,7 @@ from salesmart.llm.byte_level import Vocabulary
 BLOCK_CHARS = 24 << 20
 BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
 TEXTS_SENT = 64
-KNOWN_WORDS = 1 << 20   # encoded words that a task remembers; it forgets them all when full
+KNOWN_WORDS = 1 << 19   # encoded words of a bucket that a task remembers; it forgets them all when full
 # A blank between two visible characters always begins a new piece, so what lies between can be encoded
 # on its own.
 CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -179,10 +179,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WordEncoder(shared.value)
+        encoder, current = _WordEncoder(shared.value), None
         for batch in batches:
             answers, sizes = [], []
-            for packed in batch["words"].to_pylist():
+            for bucket, packed in zip(batch["bucket"].to_pylist(), batch["words"].to_pylist()):
+                if bucket != current:
+                    encoder.known, current = {}, bucket
                 words = _unpack(packed).split(END)
                 encoder.learn(words)
                 ids = [encoder.known[w] for w in words]
@@ -194,7 +196,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     # Both consumers take whole rows of one exchange, so Spark makes it, and splits the texts, only once.
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split, SPLIT).repartition("block")
-    answers = (split.mapInArrow(_words_only, SPLIT).repartition("bucket")
+    answers = (split.mapInArrow(_words_only, SPLIT).repartition("bucket").sortWithinPartitions("bucket")
                .mapInArrow(answer, "block long, bucket int, ids binary, n_words int"))
     return split.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _reassembled, "doc_id long, ids binary, n_tokens long")
