@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -74,29 +76,30 @@ class _Block:
 
     def __init__(self, number: int):
         self.number, self.size = number, 0
-        self.place: dict[str, int] = {}
+        self.place: defaultdict[str, int] = defaultdict()
+        self.place.default_factory = self.place.__len__     # a new word gets the next number
         self.texts: list[tuple[int | None, np.ndarray]] = []
 
     def add(self, doc_id: int | None, text: str) -> None:
-        place = self.place
-        found = [place.setdefault(w, len(place)) for w in CUT.split(text)] if text else []
-        self.texts.append((doc_id, np.array(found, dtype="<u4")))
+        words = CUT.split(text) if text else []
+        self.texts.append((doc_id, np.fromiter(map(self.place.__getitem__, words), "<u4", len(words))))
         self.size += len(text)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The texts, then the distinct words for each bucket; places are in order of the buckets."""
         words = [w.encode() for w in self.place]
-        self.place = {}
-        order = np.array(sorted(range(len(words)), key=words.__getitem__), dtype=np.int64)
-        buckets = np.array([zlib.crc32(w) % BUCKETS for w in words], dtype=np.int64)[order]
-        order = order[np.argsort(buckets, kind="stable")]
+        self.place.clear()
+        buckets = np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words)) % BUCKETS
+        # Words with a common beginning lie side by side, which packs well.
+        order = np.lexsort((np.array(words, dtype="S8").view(">u8") if words else [], buckets))
         place = np.empty(len(words), dtype="<u4")
         place[order] = np.arange(len(words))
         for i in range(0, len(self.texts), TEXTS_SENT):
             some = self.texts[i:i + TEXTS_SENT]
             yield self._batch(doc_id=[d for d, _ in some], places=[_pack(place[found].tobytes()) for _, found in some])
         ends = np.cumsum(np.bincount(buckets, minlength=BUCKETS))
-        sent = {b: _pack(END.join(words[i] for i in own)) for b, own in enumerate(np.split(order, ends[:-1])) if len(own)}
+        words = list(map(words.__getitem__, order.tolist()))
+        sent = {b: _pack(END.join(words[begin:end])) for b, (begin, end) in enumerate(pairwise([0, *ends.tolist()])) if begin < end}
         yield self._batch(bucket=list(sent), words=list(sent.values()))
 
     def _batch(self, **columns: list) -> pa.RecordBatch:
