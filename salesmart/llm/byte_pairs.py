@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.byte_level import Vocabulary
 
-BLOCK_CHARS = 24 << 20
+BLOCK_CHARS = 20 << 20
 BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
 TEXTS_SENT = 64
 KNOWN_WORDS = 1 << 19   # encoded words of a bucket that a task remembers; it forgets them all when full
@@ -110,8 +110,8 @@ class _Block:
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = _Block(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+    for some in (batch.slice(i, TEXTS_SENT) for batch in batches for i in range(0, batch.num_rows, TEXTS_SENT)):
+        for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
             block.add(doc_id, text or "")
             if block.size >= BLOCK_CHARS:
                 yield from block.rows()
