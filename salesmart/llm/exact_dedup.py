@@ -132,7 +132,7 @@ def _decisions(members: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns, whatever their names."""
     kept = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
             .dropDuplicates(["doc_id", "text"]))

@@ -116,8 +116,15 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     def predicted(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.closest(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", predicted("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(F.struct("*").alias("doc"), predicted("text").alias("found")).select(*kept, "found.*")
+
+
+def with_known_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` gives a language, with all their columns as they were."""
+    rows = docs.select("text", F.struct("*").alias("doc"))
+    known = identify(rows, profiles).filter(F.col("lang_pred") != UNKNOWN)
+    return known.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def has_letter(text: Column) -> Column:

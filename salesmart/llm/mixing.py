@@ -192,17 +192,17 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A pass that takes a whole document keeps its text as it is; one that takes some blocks keeps
     their words and the white space behind them.  Rows that repeat a doc_id share what any of them
-    takes.
+    takes.  Columns keep their values whatever their names.
     """
     stretch = F.struct("from_word", "to_word")
     taken = (mix.pieces.groupBy("doc_id", "pass").agg(
                  F.sort_array(F.collect_set(stretch)).alias("stretches"), F.max("size").alias("size"),
                  F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
              .withColumnRenamed("doc_id", "mixed_id"))
-    words = F.expr(r"regexp_extract_all(text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)")
+    words = F.expr(r"regexp_extract_all(doc.text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)")
     cut = F.expr("concat_ws('', flatten(transform(stretches, s -> slice(words, int(s.from_word) + 1, "
                  "int(s.to_word - s.from_word)))))")
-    text = F.when(F.col("taken") >= F.col("size"), F.col("text")).otherwise(cut)
-    columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    text = F.when(F.col("taken") >= F.col("size"), F.col("doc.text")).otherwise(cut)
+    columns = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    return (docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("mixed_id")))
             .withColumn("words", F.when(F.col("taken") < F.col("size"), words)).select(*columns))

@@ -344,7 +344,7 @@ def one_of_each_group(docs: DataFrame, similar: Similarity = Similarity()) -> Da
     alone = groups.filter("doc_id is null and component_id is null")
 
     def of(hashes: DataFrame) -> DataFrame:
-        return unnamed.join(hashes, F.xxhash64("text") == F.col("kept_hash"), "left_semi")
+        return unnamed.join(hashes, F.xxhash64(unnamed["text"]) == hashes["kept_hash"], "left_semi")
 
     one = alone.filter("part is not null").groupBy("part").agg(F.min("text_hash").alias("kept_hash"))
     wordless = alone.filter("part is null").select(F.col("text_hash").alias("kept_hash"))

@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import run_dir
 
 
+_opened: ContextVar[list[Workspace] | None] = ContextVar("opened", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete at the end the folders of all jobs begun inside.
+
+    Their results read from these folders, so write a result before the block ends.
+    """
+    outer, mine = _opened.get(), []
+    _opened.set(mine)
+    try:
+        yield
+    finally:
+        _opened.set(outer)
+        for workspace in mine:
+            workspace.remove()
+
+
 class Workspace:
     """A fresh folder for one run of one job.
 
@@ -18,6 +41,8 @@ class Workspace:
         self.spark = spark
         self.root = run_dir(spark, job)
         self._saved: set[str] = set()
+        if (opened := _opened.get()) is not None:
+            opened.append(self)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -30,6 +55,14 @@ class Workspace:
     def drop(self, name: str) -> None:
         """Delete a table that this workspace saved and that nothing reads any more."""
         if name in self._saved:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._delete(self.path(name))
             self._saved.remove(name)
+
+    def remove(self) -> None:
+        """Delete the folder of this run, which no other run shares."""
+        self._delete(self.root)
+        self._saved.clear()
+
+    def _delete(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

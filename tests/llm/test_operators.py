@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ import corpus_pipeline
 from salesmart.llm import (
     byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, token_counts, vector_search)
 from salesmart.llm.byte_level import Vocabulary
+from salesmart.llm.workspace import temporary_tables
 
 TEXTS = "doc_id long, text string, source string"
 
@@ -176,6 +178,32 @@ def test_text_spread_over_elements_named_like_furniture_stays_whole():
     assert main_text.main_text(page) == "A title\nOne, two, three, four.\nFive."
 
 
+@pytest.mark.parametrize("other", [
+    "<div class='ad-slot'>Buy, now!</div>", "<section id=comments-section><p>Nice, really.</section>",
+    "<div class=cookie-bar>We use cookies, as all do.</div>", "<div hidden>Not, seen.</div>",
+    "<p style='display: none'>Not, seen.</p>", "<div class=x7><a href=a>More</a><p><a href=b>Even more</a></div>"])
+def test_other_parts_are_left_out_inside_an_article_and_beside_a_text(other):
+    text = "This text, as it is, has many words. " * 5
+    for page in (f"<article><p>{text}</p>{other}<p>It ends.</p></article>", f"<article><p>{text}<p>It ends.</article>{other}"):
+        assert main_text.main_text(page) == text.strip() + "\nIt ends."
+    if "x7" not in other:
+        assert main_text.main_text(f"<body><div><p>{text}</p></div>{other}") == text.strip()
+
+
+def test_unclosed_comments_hidden_words_and_short_articles():
+    text = "This text, as it is, has many words. " * 5
+    assert main_text.main_text(f"<article><p>{text}</p><!-- <b>old</b> text") == text.strip()
+    assert main_text.main_text("<article><p>One <span hidden>and <span>a</span> half</span>, two.</article>") == "One , two."
+    assert main_text.main_text(f"<article><p>{text}</article><article>Short</article>") == text.strip() + "\nShort"
+
+
+@pytest.mark.parametrize("element", ["<div><p>", "<div class=ad>", "<section><b>"])
+def test_deeply_nested_pages_take_time_in_proportion(element):
+    start = time.process_time()
+    assert main_text.main_text(f"{element}word, " * 20_000).count("word") == 20_000
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
     draw, texts = random.Random(1), [None, "", "a", "A"]
@@ -232,3 +260,28 @@ def test_long_lists_are_split_without_losing_pairs(spark):
     met = {(a, b) for r in lists.collect() for a in r.nodes for b in r.nodes if a < b}
     assert met == {(a, b) for b in range(40) for a in range(b) if b < 30 or a >= 30 and a // 2 == b // 2}
     assert "Window" not in lists._jdf.queryExecution().toString()
+
+
+def test_stages_keep_columns_whatever_their_names(spark, tmp_path):
+    names = ("size taken pass mixed_id words stretches doc kept_id keep_id group_size digest _found found lang_pred score "
+             "kept_hash text_hash part node component_id source_key n").split()
+    texts = [" ".join(f"w{(i * 31 + j * 7) % 90}x{j}" for j in range(20 + i)) for i in range(6)]
+    rows = [(i, t, "a", "en") for i, t in enumerate([*texts, texts[0]])] + [(None, "alone here", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").select(
+        "*", *[F.lit(name).alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        with temporary_tables():
+            kept = stage(spark, docs, "").drop("n_chars").collect()
+        assert {r.doc_id for r in kept} >= {1, 2, 3, 4, 5}
+        assert all(r[name] == name for r in kept for name in names)
+    assert corpus_pipeline.encoded(spark, docs, "").count() == len(rows)
+
+
+def test_run_folders_are_removed_once_the_result_is_written(spark, tmp_path):
+    with temporary_tables():
+        groups = exact_dedup.duplicate_groups(documents(spark, ["a", "b", "a"]))
+        folder = os.path.dirname(os.path.dirname(groups.inputFiles()[0].removeprefix("file:")))
+        groups.write.parquet(f"{tmp_path}/groups")
+        assert os.path.exists(folder)
+    assert not os.path.exists(folder)
+    assert spark.read.parquet(f"{tmp_path}/groups").count() == 3
