@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import byte_pairs, exact_dedup, language, mixing, near_duplicates
 from salesmart.llm.byte_level import Vocabulary
-from salesmart.llm.workspace import Workspace
+from salesmart.llm.workspace import Workspace, temporary_tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,26 +24,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     profiles = language.learn_profiles(docs.filter(~language.held_out(F.col("doc_id"))))
     if not profiles.languages:
         return docs.filter(language.has_letter(F.col("text")))
-    return language.identify(docs, profiles).filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return language.with_known_language(docs, profiles)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, that with the largest doc_id; a null text counts as empty."""
     return exact_dedup.without_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
+    """One document of each group linked by four fifths of their five-word shingles.
+
+    Texts without words are linked with nothing and stay.
+    """
     return near_duplicates.one_of_each_group(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources in their target proportions: documents come once a pass, some in part, some not at all."""
+    """The sources in their target proportions: documents come once a pass, some in part, some not at all.
+
+    A null source is a source of its own; texts without words are never taken.
+    """
     return mixing.mixed_documents(docs, mixing.mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document as little-endian unsigned 32-bit integers."""
+    """Token ids of each document as little-endian unsigned 32-bit integers, one row for every row.
+
+    A null text has no tokens.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = Vocabulary.from_file(path)
     tokens = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, vocabulary), vocabulary)
@@ -64,5 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = Workspace(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = work.save(stage(spark, docs, sf_dir), name)
+        with temporary_tables():
+            docs = work.save(stage(spark, docs, sf_dir), name)
     return docs
