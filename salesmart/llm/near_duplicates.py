@@ -3,8 +3,8 @@
 A size-aware join.  Shingles are ordered with the most common ones last.  Two similar sets must share
 the first few shingles of that order: a small set is filed under every pair of them, a large one under
 each of them, as an inverted list.  The size where one becomes cheaper than the other sets the
-boundary.  The sets filed together are compared by compact histograms, which never rule out a similar
-pair, and what is left is checked on the full sets.  Links are first sought as spanning trees, then
+boundary.  The sets filed together are compared by compact sketches, which never rule out a similar
+pair, then pairs by finer ones, and what is left is checked on the full sets.  Links are first sought as spanning trees, then
 between the components these leave, so a large group of copies isn't expanded into all its pairs.
 """
 
@@ -29,9 +29,8 @@ COMMON_SEEN = 3
 BUFFER = 2_000_000
 TREE_TURNS = 3  # searches for spanning trees, the last one through all lists; they affect speed only
 CELL = 1024  # longer lists are split into pairs of cells
-BINS = ((128, 128), (512, 512), (2048, 2048), (1 << 62, 4096))  # histogram bins by set size
-WIDEST = BINS[-1][1]
-PLACES = np.array([1, 4, 16, 64], dtype=np.uint8)
+LEAST_BINS, MOST_BINS = 2048, 65536  # of the sketches in lists; they affect speed only
+FINE = 8  # bins per shingle of the sketches that pairs are compared by
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,10 @@ class Similarity:
         """Shingles that a set of size ``n`` can lack in a similar one."""
         return n + (-self.percent * n // 100)
 
+    def may_differ_by(self, apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether similar sets with ``sizes`` shingles in all can have ``apart`` that only one of them holds."""
+        return apart * (100 + self.percent) <= sizes * (100 - self.percent)
+
     def small_up_to(self, companions: float) -> int:
         """Largest size for which filing pairs costs no more than scanning and checking lists, where a
         shingle is met again in ``companions`` other sets."""
@@ -78,21 +81,20 @@ def _repeats(words: int):
     return count
 
 
-def _histogram(shingles: np.ndarray) -> bytes:
-    bins = next(b for top, b in BINS if len(shingles) < top)
-    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bins, minlength=bins)
-    counts = np.minimum(counts, _most(bins)).astype(np.uint8)
-    return (counts if bins == WIDEST else counts.reshape(-1, 4) @ PLACES).tobytes()
-
+def _sketch(shingles: np.ndarray, bits_each: int, most: int | None = None) -> bytes:
+    """Whether an odd number of shingles falls into each bin, with a power of two as the number of bins.
 
-def _most(bins: int) -> int:
-    """Where counts of a histogram end: four share a byte in all but the widest."""
-    return 255 if bins == WIDEST else 3
+    Two sets differ by at least as many shingles as their sketches have different bits.
+    """
+    bins = max(LEAST_BINS, 1 << (bits_each * len(shingles) - 1).bit_length()) if len(shingles) else LEAST_BINS
+    bins = min(bins, most or bins)
+    odd = np.bincount(((shingles >> np.uint64(20)) & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
-def _counts(histogram: bytes) -> np.ndarray:
-    packed = np.frombuffer(histogram, dtype=np.uint8)
-    return (packed if len(packed) == WIDEST else (packed[:, None] // PLACES % 4).reshape(-1)).astype(np.int16)
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has with fewer bins, ``words`` * 64."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
 def filing_keys(shingles: np.ndarray, similar: Similarity, small: int, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
@@ -124,41 +126,46 @@ def _node(shingles: np.ndarray) -> int:
 def _entries(similar: Similarity, small: int, common: np.ndarray, rank: np.ndarray):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys, histograms = [], [], [], []
+            sizes, nodes, keys, sketches = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1), similar.words):
                 sizes.append(len(shingles))
                 nodes.append(_node(shingles) if len(shingles) else None)
                 keys.append(filing_keys(shingles, similar, small, common, rank).view(np.int64))
-                histograms.append(_histogram(shingles))
+                sketches.append(_sketch(shingles, 1, MOST_BINS))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "text_hash": batch.column(2), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())), "histogram": pa.array(histograms, pa.binary())})
+                "keys": pa.array(keys, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary())})
     return enter
 
 
 class _Filed:
-    """Sets filed together, with their histograms folded to each number of bins."""
+    """Sets filed together, with their sketches folded to each number of bins."""
 
     def __init__(self, members, similar: Similarity):
         self.node = np.array([m["node"] for m in members], dtype=np.int64)
         self.size = np.array([m["n_shingles"] for m in members], dtype=np.int64)
         self.component = np.array([m["component"] for m in members], dtype=np.int64)
-        histograms = [_counts(m["histogram"]) for m in members]
-        self.bins = np.array([len(h) for h in histograms])
-        self.folded = {b: np.array([np.minimum(h.reshape(-1, b).sum(0), _most(b)) if len(h) >= b else np.zeros(b, np.int64)
-                                   for h in histograms], dtype=np.int16)
-                       for b in np.unique(self.bins)}
-        self.percent = similar.percent
+        sketches = [np.frombuffer(m["sketch"], dtype=np.uint64) for m in members]
+        self.words = np.array([len(s) for s in sketches])
+        self.folded = {}
+        for words in np.unique(self.words):
+            wide = np.flatnonzero(self.words >= words)
+            place = np.zeros(len(members), dtype=np.int64)
+            place[wide] = np.arange(len(wide))
+            self.folded[words] = place, np.array([_folded(sketches[i], words) for i in wide])
+        self.similar = similar
 
     def close(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that can be similar to ``i``: their histograms differ by no more than
+        """Those of ``others`` that can be similar to ``i``: sizes and sketches differ by no more than
         similar sets may differ."""
+        others = others[self.similar.may_differ_by(np.abs(self.size[others] - self.size[i]), self.size[others] + self.size[i])]
         near = np.zeros(len(others), dtype=bool)
-        shared = np.minimum(self.bins[others], self.bins[i])
-        for b in np.unique(shared):
-            at = np.flatnonzero(shared == b)
-            apart = np.abs(self.folded[b][others[at]] - self.folded[b][i]).sum(1)
-            near[at] = apart * (100 + self.percent) <= (self.size[others[at]] + self.size[i]) * (100 - self.percent)
+        shared = np.minimum(self.words[others], self.words[i])
+        for words in np.unique(shared):
+            at = np.flatnonzero(shared == words)
+            place, sketches = self.folded[words]
+            apart = np.bitwise_count(sketches[place[others[at]]] ^ sketches[place[i]]).sum(1, dtype=np.int64)
+            near[at] = self.similar.may_differ_by(apart, self.size[others[at]] + self.size[i])
         return others[near]
 
     def tree(self) -> Iterator[tuple[int, int]]:
@@ -209,7 +216,7 @@ def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: s
                     a, b = filed.node[pairs[:, 0]], filed.node[pairs[:, 1]]
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    member = F.struct("node", "n_shingles", "histogram", "component")
+    member = F.struct("node", "n_shingles", "sketch", "component")
     filed = (lists.select("list", F.explode("nodes").alias("node")).join(nodes, "node")
              .groupBy("list").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("members"))
@@ -237,7 +244,16 @@ def _with_hubs(lists: DataFrame, turn: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """Pairs whose full sets are similar enough."""
+    """Pairs whose full sets are similar enough; only those that fine sketches leave are sent with their sets."""
+    @F.pandas_udf("boolean")
+    def may_be_alike(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        def apart(x: bytes, y: bytes) -> int:
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            words = min(len(x), len(y))
+            return int(np.bitwise_count(_folded(x, words) ^ _folded(y, words)).sum(dtype=np.int64))
+        differences = np.array([apart(x, y) for x, y in zip(left, right)], dtype=np.int64)
+        return pd.Series(similar.may_differ_by(differences, sizes.to_numpy()))
+
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         def test(x: bytes, y: bytes) -> bool:
@@ -246,9 +262,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame
             return 100 * common >= similar.percent * (len(x) + len(y) - common)
         return pd.Series([test(x, y) for x, y in zip(left, right)], dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").filter(alike("left", "right")).select("a", "b")
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        left = sets.select(F.col("node").alias("a"), F.col(column).alias("left"), F.col("n").alias("n_left"))
+        right = sets.select(F.col("node").alias("b"), F.col(column).alias("right"), F.col("n").alias("n_right"))
+        return pairs.join(left, "a").join(right, "b")
+
+    near = with_both(pairs, "fine").filter(may_be_alike("left", "right", F.col("n_left") + F.col("n_right")))
+    return with_both(near.select("a", "b"), "shingles").filter(alike("left", "right")).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
@@ -279,15 +299,18 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
 
     entries = work.save(texts.mapInArrow(
         _entries(similar, small, common[order], rank[order]),
-        "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, histogram binary"), "entries")
+        "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, sketch binary"), "entries")
     nodes = (entries.filter("node is not null").groupBy("node")
              .agg(F.first("keys").alias("keys")))
     lists = _lists(nodes.select("node", F.explode("keys").alias("key")))
     lists = work.save(lists.withColumn("list", F.monotonically_increasing_id()), "lists")
     known = (entries.filter("node is not null").groupBy("node")
              .agg(F.max(F.struct("doc_id", "text_hash")).alias("held_by"), F.first("n_shingles").alias("n_shingles"),
-                  F.first("histogram").alias("histogram")))
+                  F.first("sketch").alias("sketch")))
     known = work.save(known.join(lists.select(F.explode("nodes").alias("node")).distinct(), "node"), "nodes")
+    rows = work.save(entries.select("doc_id", "text_hash", "n_shingles", "node"), "rows")
+    work.drop("entries")
+    work.drop("repeats")
 
     parts, links = known.select("node", F.col("node").alias("component")), None
     for turn in range(TREE_TURNS + 1):
@@ -305,12 +328,13 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
         wanted = work.save(wanted.select("node", "held_by.*"), f"wanted-{turn}")
         sets = work.save(_shingles_of(texts, wanted, similar), f"sets-{turn}")
         found = work.save(_linked(pairs, sets, similar), f"links-{turn}")
-        work.drop(f"sets-{turn}")
+        for name in ("mixed", "pairs", "wanted", "sets"):
+            work.drop(f"{name}-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             parts = known.select("node").join(connected_components(links, work, f"parts-{turn}"), "node", "left").select(
                 "node", F.coalesce("component", "node").alias("component"))
-    grouped = entries.select("doc_id", "text_hash", "n_shingles", "node").join(parts, "node", "left").withColumn(
+    grouped = rows.join(parts, "node", "left").withColumn(
         "part", F.coalesce("component", "node"))
     smallest = grouped.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "part", "left").select(
@@ -318,17 +342,19 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
 
 
 def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> DataFrame:
-    """node and its full shingle set, for the wanted nodes, read again from a text of each."""
+    """node, its full shingle set, their number and a fine sketch, for the wanted nodes, read again from a text of each."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(node, shingles.tobytes()) for node, (_, shingles) in zip(
+            sets = [(node, shingles) for node, (_, shingles) in zip(
                 batch.column(0).to_pylist(), shingle_sets(batch.column(1), similar.words)) if _node(shingles) == node]
             yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in sets], pa.int64()),
-                                              "shingles": pa.array([s for _, s in sets], pa.binary())})
+                                              "n": pa.array([len(s) for _, s in sets], pa.int64()),
+                                              "shingles": pa.array([s.tobytes() for _, s in sets], pa.binary()),
+                                              "fine": pa.array([_sketch(s, FINE) for _, s in sets], pa.binary())})
 
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
     return (texts.join(wanted, same_row).select("node", "text")
-            .mapInArrow(read, "node long, shingles binary").dropDuplicates(["node"]))
+            .mapInArrow(read, "node long, n long, shingles binary, fine binary").dropDuplicates(["node"]))
 
 
 def one_of_each_group(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
