@@ -29,7 +29,11 @@ GRAM = 16
 SEGMENT = 2 * LENGTH - GRAM  # most bytes of a segment
 BUCKET_BYTES = 1 << 20  # of segments; their suffixes take some fifty times that while they are sorted
 TOGETHER = 500_000  # rows looked through for passages that earlier ones hold, before they are dealt by key
+BUCKET_TEXT = 1 << 23  # bytes of text whose segments, some twenty bytes apart, are looked up together
 CUT = "doc_id long, span long, key long, same long, busy boolean, held boolean"
+PACKED = "bucket int, doc_id binary, span binary, key binary, same binary"
+MET = "key long, same long, doc_id long, begin int, end int, gone boolean, crowded boolean"
+BUSY_BIT, HELD_BIT = 60, 61  # of a packed span
 SOME = 64  # one text in so many tells which keys are busy
 BUSY = 100_000  # most busy keys that are dealt apart
 CROWD = 5_000  # segments of a key beyond which it is cut again; both ways give the same spans
@@ -120,6 +124,54 @@ def _busy_keys(texts: DataFrame, crowd: int) -> np.ndarray:
     return np.sort(np.array([r.key for r in keys], dtype=np.int64))
 
 
+def _planes(column: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones: those that hardly change take little room once compressed."""
+    return column.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(packed: pa.ChunkedArray) -> np.ndarray:
+    """Numbers of all rows of a packed column."""
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.int64)[:, 0] for p in packed.to_pylist()])
+
+
+def _packed(cut, buckets: int):
+    """Segments as ``cut`` gives them, in one row for all that go to the same bucket of keys."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut(batches):
+            rows = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            rows["span"] = rows["span"] | rows["busy"].astype(np.int64) << BUSY_BIT | rows["held"].astype(np.int64) << HELD_BIT
+            bucket = (rows["key"] % buckets).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+            packed = {name: pa.array([_planes(part) for part in np.split(rows[name][order], starts[1:])], pa.binary())
+                      for name in ("doc_id", "span", "key", "same")}
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[order][starts])} | packed)
+    return pack
+
+
+def _met(crowd: int):
+    """Segments of a bucket that an earlier text holds (gone), or whose key has others to compare them with."""
+    def met(bucket: pa.Table) -> pa.Table:
+        key, same = _numbers(bucket["key"]), _numbers(bucket["same"])
+        order = np.lexsort((same, key))
+        key, same = key[order], same[order]
+        doc_id, span = _numbers(bucket["doc_id"])[order], _numbers(bucket["span"])[order]
+        busy, held = (span >> BUSY_BIT & 1).astype(bool), (span >> HELD_BIT & 1).astype(bool)
+        new_key = np.concatenate(([True], key[1:] != key[:-1]))
+        new_kind = new_key | np.concatenate(([True], same[1:] != same[:-1]))
+        first = np.minimum.reduceat(doc_id, np.flatnonzero(new_kind))[np.cumsum(new_kind) - 1]
+        keys, nth = np.flatnonzero(new_key), np.cumsum(new_key) - 1
+        alike = np.add.reduceat(new_kind.astype(np.int64), keys)[nth] == 1
+        crowded = busy | (np.add.reduceat((doc_id == first).astype(np.int64), keys)[nth] > crowd)
+        gone = held | (doc_id > first)
+        begin = (span & (1 << BUSY_BIT) - 1) >> 8
+        rows = {"key": key, "same": same, "doc_id": doc_id, "begin": begin.astype(np.int32),
+                "end": (begin + (span & 255)).astype(np.int32), "gone": gone, "crowded": crowded}
+        kept = gone | busy | ~alike
+        return pa.table({name: column[kept] for name, column in rows.items()})
+    return met
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted segments of each text."""
     for batch in batches:
@@ -199,18 +251,11 @@ def repeats(bucket: pd.DataFrame) -> pd.DataFrame:
 
 def _repeated_spans(texts: DataFrame, work: Workspace, crowd: int) -> DataFrame:
     """doc_id, begin and end of spans that cover all bytes to remove; they may overlap."""
-    key, same = Window.partitionBy("key"), Window.partitionBy("key", "same")
-    met = (texts.mapInArrow(_cut(_busy_keys(texts, crowd)), CUT).repartition("key")
-           .withColumn("first", F.min("doc_id").over(same))
-           .withColumn("kinds", F.count(F.when(F.col("doc_id") == F.col("first"), 1)).over(key))
-           .withColumn("alike", F.min("same").over(key) == F.max("same").over(key))
-           .withColumn("gone", F.expr("held or doc_id > first")).filter("gone or busy or not alike"))
-    begin = F.shiftright("span", 8).cast("int")
-    end = begin + F.col("span").bitwiseAND(255).cast("int")
-    met = work.save(met.select("key", "same", "doc_id", begin.alias("begin"), end.alias("end"), "gone",
-                               (F.col("busy") | (F.col("kinds") > crowd)).alias("crowded")), "segments")
-    wanted = work.save(met.filter("not gone").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "same", "crowded", "begin", "end")).alias("wanted")), "wanted")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    cut = _packed(_cut(_busy_keys(texts, crowd)), size // BUCKET_TEXT + 1)
+    met = work.save(texts.mapInArrow(cut, PACKED).groupBy("bucket").applyInArrow(_met(crowd), MET), "segments")
+    wanted = met.filter("not gone").groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "same", "crowded", "begin", "end")).alias("wanted"))
     read = work.save(texts.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         _read, "key long, same long, crowded boolean, begin int, doc_id long, segment binary"), "read")
 
@@ -237,6 +282,8 @@ def without_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     work = Workspace(docs.sparkSession, "repeated_passages")
     spans = work.save(_repeated_spans(long_enough, work, crowd).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), "spans")
+    work.drop("segments")
+    work.drop("read")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def remaining(text: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:

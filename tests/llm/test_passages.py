@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from salesmart.llm import repeated_passages
 from salesmart.llm.repeated_passages import LENGTH, maximal_repeats, without_repeated_passages
+from salesmart.llm.workspace import Workspace
 
 
 def removed(rows):
@@ -54,6 +56,19 @@ def test_a_passage_of_all_texts_is_dealt_to_many_tasks(spark):
         assert np.unique(keys, return_counts=True)[1].max() < 500
 
 
+def test_a_saved_table_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    saved = Workspace(spark, "test").save(spark.range(1000).repartition(3), "rows")
+    until = time.monotonic() + 20
+    while (left := shuffles() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left and saved.count() == 1000
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
