@@ -16,13 +16,13 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.llm.byte_level import Vocabulary
 
@@ -39,6 +39,7 @@ END = b"\xff"  # occurs in no UTF-8 text
 SPLIT = "block long, doc_id long, places binary, bucket int, words binary"
 _SPLIT = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("places", pa.binary()), ("bucket", pa.int32()),
                     ("words", pa.binary())])
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("n_tokens", pa.int64())])
 
 
 _COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
@@ -110,7 +111,7 @@ class _Block:
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = _Block(TaskContext.get().partitionId() << 32)
-    for some in (batch.slice(i, TEXTS_SENT) for batch in batches for i in range(0, batch.num_rows, TEXTS_SENT)):
+    for some in _few(batches):
         for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
             block.add(doc_id, text or "")
             if block.size >= BLOCK_CHARS:
@@ -166,10 +167,21 @@ def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
         lengths.append(answer[:n])
         data.append(answer[n:])
     ids = _Pieces(np.concatenate(data), np.concatenate(lengths))
-    texts = texts.filter(pc.is_valid(texts["places"]))
-    encoded = [ids.join(np.frombuffer(_unpack(p), dtype="<u4")) for p in texts["places"].to_pylist()]
-    return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(encoded, pa.binary()),
-                     "n_tokens": pa.array([len(i) // 4 for i in encoded], pa.int64())})
+    texts = texts.filter(pc.is_valid(texts["places"])).select(["doc_id", "places"])
+    return pa.Table.from_batches((_encoded(some, ids) for some in _few(texts.to_batches())), ENCODED)
+
+
+def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that no task holds all that it makes of a large batch twice."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, TEXTS_SENT):
+            yield batch.slice(i, TEXTS_SENT)
+
+
+def _encoded(texts: pa.RecordBatch, ids: _Pieces) -> pa.RecordBatch:
+    found = [ids.join(np.frombuffer(_unpack(p), dtype="<u4")) for p in texts["places"].to_pylist()]
+    return pa.record_batch([texts["doc_id"], pa.array(found, pa.binary()), pa.array([len(i) // 4 for i in found], pa.int64())],
+                           schema=ENCODED)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -212,8 +224,10 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_Pieces(
         np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])))
 
-    @F.pandas_udf("binary")
-    def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: shared.value.join(np.frombuffer(i, dtype="<u4")))
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _few(batches):
+            found = [None if i is None else shared.value.join(np.frombuffer(i, dtype="<u4")) for i in some["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(found, pa.binary())], [*some.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    columns = [f for f in encoded.schema if f.name != "decoded"]
+    return encoded.select(*[f.name for f in columns]).mapInArrow(decode, T.StructType([*columns, T.StructField("decoded", T.BinaryType())]))

@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -98,6 +99,14 @@ def test_many_blocks_share_words(spark):
         i: vocabulary.encoding.encode_ordinary(t) for i, t in enumerate(texts)}
 
 
+def test_a_block_of_texts_is_put_together_in_small_batches():
+    texts = pa.table({"doc_id": range(1000), "places": [byte_pairs._pack(np.zeros(2, "<u4").tobytes())] * 1000})
+    answers = pa.table({"bucket": [0], "ids": [byte_pairs._pack(np.array([1, 7], "<u4").tobytes())], "n_words": [1]})
+    encoded = byte_pairs._reassembled(texts, answers)
+    assert encoded["ids"].to_pylist() == [np.array([7, 7], "<u4").tobytes()] * 1000
+    assert max(b.num_rows for b in encoded.to_batches()) <= byte_pairs.TEXTS_SENT
+
+
 def test_white_space_of_any_length_is_encoded():
     folder = os.environ["TOKENIZER_DIR"]
     library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
