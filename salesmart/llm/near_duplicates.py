@@ -30,6 +30,7 @@ BUFFER = 2_000_000
 TREE_TURNS = 3  # searches for spanning trees, the last one through all lists; they affect speed only
 CELL = 1024  # longer lists are split into pairs of cells
 LEAST_BINS, MOST_BINS = 2048, 65536  # of the sketches in lists; they affect speed only
+SLOTS = 1 << 21  # that wanted rows fall into; other texts mostly stay where they are, and no more slots than these are sent
 FINE = 8  # bins per shingle of the sketches that pairs are compared by
 
 
@@ -139,12 +140,13 @@ def _entries(similar: Similarity, small: int, common: np.ndarray, rank: np.ndarr
 
 
 class _Filed:
-    """Sets filed together, with their sketches folded to each number of bins."""
+    """Sets filed together in a list, with their sketches folded to each number of bins."""
 
-    def __init__(self, members, similar: Similarity):
+    def __init__(self, number: int, members, similar: Similarity):
         self.node = np.array([m["node"] for m in members], dtype=np.int64)
         self.size = np.array([m["n_shingles"] for m in members], dtype=np.int64)
         self.component = np.array([m["component"] for m in members], dtype=np.int64)
+        self.earlier = [{other for other in m["lists"].tolist() if other < number} for m in members]
         sketches = [np.frombuffer(m["sketch"], dtype=np.uint64) for m in members]
         self.words = np.array([len(s) for s in sketches])
         self.folded = {}
@@ -190,6 +192,13 @@ class _Filed:
             others = others[self.component[others] != self.component[i]]
             yield from ((i, j) for j in self.close(i, others))
 
+    def first_met(self, pairs: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Those pairs that share no earlier list, so each pair comes from one list only.
+
+        Trees stay whole: where a link is left out, the earlier list joins both ends in its own tree.
+        """
+        return ((i, j) for i, j in pairs if self.earlier[i].isdisjoint(self.earlier[j]))
+
 
 def _lists(filed: DataFrame, cell: int = CELL) -> DataFrame:
     """The nodes filed (node, key) under each key that several share, long lists as pairs of cells.
@@ -207,20 +216,23 @@ def _lists(filed: DataFrame, cell: int = CELL) -> DataFrame:
 
 
 def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: str) -> DataFrame:
+    """Different pairs (a, b) of sets that share a list and can be similar."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for members in batch["members"]:
-                filed = _Filed(members, similar)
-                pairs = np.array(list(getattr(filed, mode)()), dtype=np.int64).reshape(-1, 2)
+            for number, members in zip(batch["list"], batch["members"]):
+                filed = _Filed(number, members, similar)
+                pairs = np.array(list(filed.first_met(getattr(filed, mode)())), dtype=np.int64).reshape(-1, 2)
                 if len(pairs):
                     a, b = filed.node[pairs[:, 0]], filed.node[pairs[:, 1]]
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    member = F.struct("node", "n_shingles", "sketch", "component")
-    filed = (lists.select("list", F.explode("nodes").alias("node")).join(nodes, "node")
-             .groupBy("list").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("members"))
-    return filed.mapInPandas(compare, "a long, b long").distinct()
+    member = F.struct("node", "n_shingles", "sketch", "component", "lists")
+    filed = (lists.select("list", F.explode("nodes").alias("node")).groupBy("node").agg(F.collect_list("list").alias("lists"))
+             .join(nodes, "node").select(F.explode("lists").alias("list"), member.alias("member"))
+             .groupBy("list").agg(F.collect_list("member").alias("members"), F.min("member.component").alias("low"),
+                                  F.max("member.component").alias("high"))
+             .filter("low < high").select("list", "members"))
+    return filed.mapInPandas(compare, "a long, b long")
 
 
 def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
@@ -352,6 +364,8 @@ def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> Da
                                               "shingles": pa.array([s.tobytes() for _, s in sets], pa.binary()),
                                               "fine": pa.array([_sketch(s, FINE) for _, s in sets], pa.binary())})
 
+    slot = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SLOTS))
+    texts = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
     return (texts.join(wanted, same_row).select("node", "text")
             .mapInArrow(read, "node long, n long, shingles binary, fine binary").dropDuplicates(["node"]))

@@ -237,6 +237,22 @@ def test_near_duplicate_groups_equal_all_pairs(spark, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("mode, pairs", [("across", 15), ("tree", 5)])
+def test_sets_that_share_many_lists_are_paired_once(mode, pairs):
+    lists = np.arange(20)
+    members = [{"node": n, "n_shingles": 9, "component": n, "sketch": bytes(256), "lists": lists} for n in range(6)]
+    filed = [near_duplicates._Filed(number, members, near_duplicates.Similarity()) for number in lists]
+    assert len([pair for f in filed for pair in f.first_met(getattr(f, mode)())]) == pairs
+
+
+def test_wanted_texts_are_found_even_if_all_share_a_slot(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLOTS", 1)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), "some other text of a few words", None]
+    groups = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_near_duplicates_are_linked_whatever_their_doc_ids(spark):
     words = [[f"{group}{i}" for i in range(60)] for group in "abc"]
     texts = [" ".join(w) for w in words] + [" ".join([*w[:-1], "end"]) for w in words]
