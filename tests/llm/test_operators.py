@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from salesmart.llm import (
-    byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, token_counts, vector_search)
+    byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, shingles, token_counts,
+    vector_search)
 from salesmart.llm.byte_level import Vocabulary
 from salesmart.llm.workspace import temporary_tables
 
@@ -245,6 +247,16 @@ def test_sets_that_share_many_lists_are_paired_once(mode, pairs):
     assert len([pair for f in filed for pair in f.first_met(getattr(f, mode)())]) == pairs
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array(["some words of a text " * 50] * 10_000)
+    tracemalloc.start()
+    for _ in shingles.shingle_sets(texts, 5):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20
+
+
 def test_wanted_texts_are_found_even_if_all_share_a_slot(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SLOTS", 1)
     words = [f"w{i}" for i in range(60)]
