@@ -88,8 +88,10 @@ class _Block:
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         """The texts, then the distinct words for each bucket; places are in order of the buckets."""
-        words = [w.encode() for w in self.place]
+        words = list(self.place)
         self.place.clear()
+        for i, word in enumerate(words):    # one by one, so that they aren't all there twice
+            words[i] = word.encode()
         buckets = np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words)) % BUCKETS
         # Words with a common beginning lie side by side, which packs well.
         order = np.lexsort((np.array(words, dtype="S8").view(">u8") if words else [], buckets))

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ DIMENSIONS = 1024
 LETTERS = 4096  # letter vectors; code points beyond share them
 UNKNOWN = "und"
 _CHUNK = 4096
+_AT_ONCE = 64  # texts that a task holds as Python strings; a whole batch of them would take several times its size
 
 _codebook: np.ndarray | None = None
 _letter: np.ndarray | None = None
@@ -77,24 +78,31 @@ class LanguageProfiles:
         return self.languages[best], float(min(max(cosines[best], 0.0), 1.0))
 
 
+def _values(column: pa.Array) -> Iterator[str | None]:
+    """All values of a column, of which only few are Python strings at a time."""
+    for i in range(0, len(column), _AT_ONCE):
+        yield from column.slice(i, _AT_ONCE).to_pylist()
+
+
 def learn_profiles(labelled: DataFrame) -> LanguageProfiles:
     """Prototypes from all rows of ``labelled`` (text, lang) with a language and a letter.
 
     Each text counts by its direction, whatever its length.  Tasks send one sum per language; only
     the prototypes themselves reach the driver.
     """
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
+            for text, lang in zip(_values(batch["text"]), _values(batch["lang"])):
                 vector = text_vector(text)
                 if vector is not None and (length := np.linalg.norm(vector)):
                     total[lang] = total.get(lang, 0) + (vector / length).astype(np.float64)
         if total:
-            yield pd.DataFrame({"lang": list(total), "total": [v.tolist() for v in total.values()]})
+            yield pa.record_batch([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.list_(pa.float64()))],
+                                  ["lang", "total"])
 
     usable = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    rows = (usable.mapInPandas(sums, "lang string, total array<double>")
+    rows = (usable.mapInArrow(sums, "lang string, total array<double>")
             .select("lang", F.posexplode("total").alias("i", "x"))
             .groupBy("lang", "i").agg(F.sum("x").alias("x"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v"))
@@ -112,9 +120,11 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.closest(t) for t in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        found = [shared.value.closest(t) for t in _values(texts)]
+        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                           pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(F.struct("*").alias("doc"), predicted("text").alias("found")).select(*kept, "found.*")

@@ -129,6 +129,27 @@ def test_languages_are_told_apart_on_held_out_texts(spark, root_dir):
     assert language.learn_profiles(docs.limit(0)).closest("text") == ("und", 0.0)
 
 
+class Measured:
+    """Gives as a text's score the bytes that Python has taken since the first one."""
+
+    def closest(self, text):
+        if not tracemalloc.is_tracing():
+            tracemalloc.start()
+        held = tracemalloc.get_traced_memory()[0]
+        if text.startswith("3999"):
+            tracemalloc.stop()
+        return "en", float(held)
+
+
+def test_few_texts_at_a_time_are_python_strings(spark):
+    docs = spark.range(0, 4000, 1, 1).selectExpr("repeat(id, 2000) as text")   # each batch of 1000 takes 8 MB itself
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        assert language.identify(docs, Measured()).agg(F.max("score")).first()[0] < 12e6
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_highest_inner_products_with_ties(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.integers(-3, 4, 4) / 2]) for i in range(300)]
