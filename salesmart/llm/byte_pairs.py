@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.byte_level import Vocabulary
+from salesmart.llm.workers import few, release_memory, releasing
 
-BLOCK_CHARS = 20 << 20
+BLOCK_CHARS = 10 << 20
 BUCKETS = 256           # whatever the size of the corpus, so messages grow with the number of blocks only
 TEXTS_SENT = 64
 KNOWN_WORDS = 1 << 19   # encoded words of a bucket that a task remembers; it forgets them all when full
@@ -113,7 +114,7 @@ class _Block:
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = _Block(TaskContext.get().partitionId() << 32)
-    for some in _few(batches):
+    for some in few(batches, TEXTS_SENT):
         for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
             block.add(doc_id, text or "")
             if block.size >= BLOCK_CHARS:
@@ -163,6 +164,7 @@ def _words_only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Ids of every text of a block: answers in order of their buckets follow the places."""
+    release_memory()
     lengths, data = [np.empty(0, "<u4")], [np.empty(0, "<u4")]
     for packed, n in zip(*(answers.sort_by("bucket")[c].to_pylist() for c in ("ids", "n_words"))):
         answer = np.frombuffer(_unpack(packed), dtype="<u4")
@@ -170,14 +172,7 @@ def _reassembled(texts: pa.Table, answers: pa.Table) -> pa.Table:
         data.append(answer[n:])
     ids = _Pieces(np.concatenate(data), np.concatenate(lengths))
     texts = texts.filter(pc.is_valid(texts["places"])).select(["doc_id", "places"])
-    return pa.Table.from_batches((_encoded(some, ids) for some in _few(texts.to_batches())), ENCODED)
-
-
-def _few(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, few at a time, so that no task holds all that it makes of a large batch twice."""
-    for batch in batches:
-        for i in range(0, batch.num_rows, TEXTS_SENT):
-            yield batch.slice(i, TEXTS_SENT)
+    return pa.Table.from_batches((_encoded(some, ids) for some in few(texts.to_batches(), TEXTS_SENT)), ENCODED)
 
 
 def _encoded(texts: pa.RecordBatch, ids: _Pieces) -> pa.RecordBatch:
@@ -212,9 +207,9 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ["block", "bucket", "ids", "n_words"])
 
     # Both consumers take whole rows of one exchange, so Spark makes it, and splits the texts, only once.
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split, SPLIT).repartition("block")
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(releasing(_split), SPLIT).repartition("block")
     answers = (split.mapInArrow(_words_only, SPLIT).repartition("bucket").sortWithinPartitions("bucket")
-               .mapInArrow(answer, "block long, bucket int, ids binary, n_words int"))
+               .mapInArrow(releasing(answer), "block long, bucket int, ids binary, n_words int"))
     return split.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _reassembled, "doc_id long, ids binary, n_tokens long")
 
@@ -227,9 +222,9 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _few(batches):
+        for some in few(batches, TEXTS_SENT):
             found = [None if i is None else shared.value.join(np.frombuffer(i, dtype="<u4")) for i in some["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*some.columns, pa.array(found, pa.binary())], [*some.schema.names, "decoded"])
 
     columns = [f for f in encoded.schema if f.name != "decoded"]
-    return encoded.select(*[f.name for f in columns]).mapInArrow(decode, T.StructType([*columns, T.StructField("decoded", T.BinaryType())]))
+    return encoded.select(*[f.name for f in columns]).mapInArrow(releasing(decode), T.StructType([*columns, T.StructField("decoded", T.BinaryType())]))

@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.workers import releasing
+
 DIMENSIONS = 1024
 LETTERS = 4096  # letter vectors; code points beyond share them
 UNKNOWN = "und"
-_CHUNK = 4096
+_CHUNK = 1024
 _AT_ONCE = 64  # texts that a task holds as Python strings; a whole batch of them would take several times its size
 
 _codebook: np.ndarray | None = None
@@ -40,7 +42,7 @@ def _letter_of() -> np.ndarray:
     global _letter
     if _letter is None:
         known = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
-        _letter = np.where(known, np.arange(0x110000) % (LETTERS - 1) + 1, 0).astype(np.int64)
+        _letter = np.where(known, np.arange(0x110000) % (LETTERS - 1) + 1, 0).astype(np.int16)
     return _letter
 
 
@@ -49,7 +51,7 @@ def text_vector(text: str) -> np.ndarray | None:
     codes = _letter_of()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     if not codes.any():
         return None
-    codes = np.concatenate(([0], codes, [0]))
+    codes = np.concatenate(([0], codes, [0])).astype(np.int64)
     codes = codes[(codes > 0) | np.concatenate(([True], codes[:-1] > 0))]  # one boundary between words
     grams, counts = np.unique((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True)
     first, second, third = _letters()
@@ -102,7 +104,7 @@ def learn_profiles(labelled: DataFrame) -> LanguageProfiles:
                                   ["lang", "total"])
 
     usable = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    rows = (usable.mapInArrow(sums, "lang string, total array<double>")
+    rows = (usable.mapInArrow(releasing(sums), "lang string, total array<double>")
             .select("lang", F.posexplode("total").alias("i", "x"))
             .groupBy("lang", "i").agg(F.sum("x").alias("x"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v"))
@@ -121,10 +123,13 @@ def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     @F.arrow_udf("lang_pred string, score double")
-    def predicted(texts: pa.Array) -> pa.Array:
-        found = [shared.value.closest(t) for t in _values(texts)]
-        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
-                                           pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                found = [shared.value.closest(t) for t in _values(texts)]
+                yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
+                                                  pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
+        return releasing(identified)(batches)
 
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(F.struct("*").alias("doc"), predicted("text").alias("found")).select(*kept, "found.*")

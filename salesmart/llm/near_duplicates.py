@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
 from salesmart.llm.shingles import mix, shingle_sets
+from salesmart.llm.workers import few, releasing
 from salesmart.llm.workspace import Workspace
 
 COMMON = 100_000  # most common shingles that go last in the order; it affects speed, never results
@@ -31,6 +32,7 @@ TREE_TURNS = 3  # searches for spanning trees, the last one through all lists; t
 CELL = 1024  # longer lists are split into pairs of cells
 LEAST_BINS, MOST_BINS = 2048, 65536  # of the sketches in lists; they affect speed only
 SLOTS = 1 << 21  # that wanted rows fall into; other texts mostly stay where they are, and no more slots than these are sent
+AT_ONCE = 1024  # texts whose sets a task holds
 FINE = 8  # bins per shingle of the sketches that pairs are compared by
 
 
@@ -62,7 +64,11 @@ class Similarity:
 def _repeats(words: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-            shingle, n = np.unique(np.concatenate(held), return_counts=True)
+            shingle = np.concatenate(held)
+            held.clear()
+            shingle.sort()
+            begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            n, shingle = np.diff(begins, append=len(shingle)), shingle[begins]
             often = n >= COMMON_SEEN
             rows = {"shingle": np.append(shingle[often].view(np.int64), 0), "n": np.append(n[often], 0),
                     "seen": np.append(np.zeros(often.sum(), np.int64), n.sum()),
@@ -76,7 +82,7 @@ def _repeats(words: int):
                 size += len(shingles)
                 if size >= BUFFER:
                     yield counted(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield counted(held)
     return count
@@ -126,7 +132,7 @@ def _node(shingles: np.ndarray) -> int:
 
 def _entries(similar: Similarity, small: int, common: np.ndarray, rank: np.ndarray):
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few(batches, AT_ONCE):
             sizes, nodes, keys, sketches = [], [], [], []
             for _, shingles in shingle_sets(batch.column(1), similar.words):
                 sizes.append(len(shingles))
@@ -232,7 +238,7 @@ def _candidates(lists: DataFrame, nodes: DataFrame, similar: Similarity, mode: s
              .groupBy("list").agg(F.collect_list("member").alias("members"), F.min("member.component").alias("low"),
                                   F.max("member.component").alias("high"))
              .filter("low < high").select("list", "members"))
-    return filed.mapInPandas(compare, "a long, b long")
+    return filed.mapInPandas(releasing(compare), "a long, b long")
 
 
 def _mixed(lists: DataFrame, parts: DataFrame) -> DataFrame:
@@ -300,7 +306,7 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
     work = Workspace(spark, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     repeats = work.save(docs.select("text").mapInArrow(
-        _repeats(similar.words), "shingle long, n long, seen long, again long"), "repeats")
+        releasing(_repeats(similar.words)), "shingle long, n long, seen long, again long"), "repeats")
     common_rows = (repeats.filter("n > 0").groupBy("shingle").agg(F.sum("n").alias("n"))
                    .orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
     common = np.array([r.shingle for r in common_rows], dtype=np.int64).view(np.uint64)
@@ -310,7 +316,7 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
     small = similar.small_up_to(again / max(seen, 1))
 
     entries = work.save(texts.mapInArrow(
-        _entries(similar, small, common[order], rank[order]),
+        releasing(_entries(similar, small, common[order], rank[order])),
         "doc_id long, text_hash long, n_shingles long, node long, keys array<long>, sketch binary"), "entries")
     nodes = (entries.filter("node is not null").groupBy("node")
              .agg(F.first("keys").alias("keys")))
@@ -356,7 +362,7 @@ def _groups(docs: DataFrame, similar: Similarity) -> DataFrame:
 def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> DataFrame:
     """node, its full shingle set, their number and a fine sketch, for the wanted nodes, read again from a text of each."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few(batches, AT_ONCE):
             sets = [(node, shingles) for node, (_, shingles) in zip(
                 batch.column(0).to_pylist(), shingle_sets(batch.column(1), similar.words)) if _node(shingles) == node]
             yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in sets], pa.int64()),
@@ -368,7 +374,7 @@ def _shingles_of(texts: DataFrame, wanted: DataFrame, similar: Similarity) -> Da
     texts = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     same_row = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
     return (texts.join(wanted, same_row).select("node", "text")
-            .mapInArrow(read, "node long, n long, shingles binary, fine binary").dropDuplicates(["node"]))
+            .mapInArrow(releasing(read), "node long, n long, shingles binary, fine binary").dropDuplicates(["node"]))
 
 
 def one_of_each_group(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:

@@ -19,7 +19,7 @@ from salesmart.llm import (
     byte_pairs, exact_dedup, language, main_text, mixing, near_duplicates, private_data, shingles, token_counts,
     vector_search)
 from salesmart.llm.byte_level import Vocabulary
-from salesmart.llm.workspace import temporary_tables
+from salesmart.llm.workspace import Workspace, temporary_tables
 
 TEXTS = "doc_id long, text string, source string"
 
@@ -150,6 +150,21 @@ def test_few_texts_at_a_time_are_python_strings(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_tables_are_saved_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('made up ', 1000) as text")   # 32 MB in one task
+    with temporary_tables():
+        saved = Workspace(spark, "batches").save(texts.mapInArrow(sizes, "size long"), "sizes")
+        total, largest = saved.agg(F.sum("size"), F.max("size")).first()
+    assert total >= 32e6 and largest < 6e6
+    assert spark.conf.get(setting) == before
+
+
 def test_highest_inner_products_with_ties(spark):
     draw = np.random.default_rng(3)
     rows = [(i, [float(x) for x in draw.integers(-3, 4, 4) / 2]) for i in range(300)]
